@@ -36,6 +36,11 @@ def w_player_all():
     return Window.partitionBy("personId")
 
 
+def _exact(fraction: float) -> F.Column:
+    """A fraction as an exact decimal, so ``ceil(0.2 * 15)`` is 3, not 4."""
+    return F.lit(str(fraction)).cast("decimal(12,9)")
+
+
 def lag_feature_names(lags=(1, 2, 3)) -> list[str]:
     return [f"{short}_{k}" for _, short in LAG_STATS for k in lags]
 
@@ -185,7 +190,7 @@ def chronological_split(rows: DataFrame, test: float = 0.2, min_rows: int = 5, f
     n = F.count(F.lit(1)).over(w_player_all())
     df = rows.select("*", F.row_number().over(w_player()).alias("_i"), n.alias("_n"))
     df = df.filter(F.col("_n") >= min_rows)
-    n_test = F.ceil(F.col("_n") * F.lit(test)).cast("long")
+    n_test = F.ceil(F.col("_n") * _exact(test)).cast("long")
     t = F.col("_n") - n_test
     is_test = F.col("_i") > t
     weight = F.when(is_test, F.lit(None).cast("double")).when(t == 1, F.lit(1.0)).otherwise(
@@ -206,7 +211,7 @@ def positional_split(samples: DataFrame, train: float = 0.8) -> DataFrame:
                             .alias("_off"))
     df = samples.withColumn("_i", F.row_number().over(w_player())).join(offsets, "personId")
     pos = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_i") - 1
-    return df.withColumn("is_train", pos < F.floor(total * F.lit(train))).drop("_i", "_off")
+    return df.withColumn("is_train", pos < F.floor(total * _exact(train))).drop("_i", "_off")
 
 
 def standardize_stats(sequences: DataFrame, features=SEQUENCE_FEATURES) -> DataFrame:
