@@ -44,11 +44,21 @@ def clean_game_log(games: DataFrame, excluded=EXCLUDED_TYPES) -> DataFrame:
         "personId", "gameId", "gameDate", "gameType", "points", "recordedAt")
 
 
+def filled_count(cols) -> F.Column:
+    """Number of non-null values among ``cols``."""
+    total = F.lit(0)
+    for c in cols:
+        total = total + F.col(c).isNotNull().cast("int")
+    return total
+
+
 def _version_order(df: DataFrame):
     """Total order of the versions of one box-score row: newest load first,
-    then more points; a hash of the whole row breaks any remaining tie so the
-    choice never depends on partitioning."""
-    return F.struct(F.col("recordedAt"), F.col("points"), F.xxhash64(*[F.col(c) for c in df.columns]))
+    then more points, then the more complete row (a repeat that lost its team
+    name loses to the full copy); a hash of the whole row breaks any remaining
+    tie so the choice never depends on partitioning."""
+    return F.struct(F.col("recordedAt"), F.col("points"), filled_count(df.columns),
+                    F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
 def latest_rows(df: DataFrame, keys=("personId", "gameId"), with_versions: bool = False) -> DataFrame:

@@ -1,6 +1,14 @@
 """Reference SQL (DuckDB dialect) for the cleaning jobs, over views named after
 the landed tables.  Tests run these against the same files and compare."""
 
+_RAW_COLUMNS = ("personId", "gameId", "firstName", "lastName", "gameDateTimeEst", "gameType", "gameLabel",
+                "gameSubLabel", "playerteamCity", "playerteamName", "opponentteamCity", "opponentteamName", "home",
+                "win", "numMinutes", "points", "assists", "reboundsTotal", "fieldGoalsAttempted",
+                "fieldGoalsPercentage", "threePointersAttempted", "threePointersPercentage", "freeThrowsAttempted",
+                "freeThrowsPercentage", "turnovers", "plusMinusPoints", "recordedAt")
+# Number of non-null raw columns: among versions tied on load time and points, the fuller row wins.
+FILLED = "(" + " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _RAW_COLUMNS) + ")"
+
 CLEAN_LOG_CTE = """
 dated AS (
   SELECT *, CAST(try_strptime(substr(gameDateTimeEst, 1, 10), '%Y-%m-%d') AS DATE) AS gameDate
@@ -12,7 +20,7 @@ kept AS (
 latest AS (
   SELECT * FROM kept
   QUALIFY row_number() OVER (PARTITION BY personId, gameId
-                             ORDER BY recordedAt DESC, points DESC NULLS LAST) = 1),
+                             ORDER BY recordedAt DESC, points DESC NULLS LAST, {FILLED} DESC) = 1),
 ratings AS (
   SELECT upper(substr(teamName, 1, 3)) AS code, avg(eOffRating) AS off, avg(eDefRating) AS def,
          avg(eNetRating) AS net, avg(ePace) AS pace, count(*) AS games
@@ -30,7 +38,7 @@ log AS (
          coalesce(r_pace, avg(r_pace) OVER ()) AS opp_pace,
          (r_off IS NULL OR r_def IS NULL OR r_net IS NULL OR r_pace IS NULL) AS imputed
   FROM joined)
-"""
+""".replace("{FILLED}", FILLED)
 
 CLEAN_GAME_LOG_SQL = """
 SELECT personId, gameId, CAST(try_strptime(substr(gameDateTimeEst, 1, 10), '%Y-%m-%d') AS DATE) AS gameDate,
@@ -44,10 +52,11 @@ LATEST_BOX_SCORES_SQL = """
 WITH v AS (SELECT DISTINCT * FROM player_games),
 r AS (
   SELECT *, count(*) OVER (PARTITION BY personId, gameId) AS versions,
-         row_number() OVER (PARTITION BY personId, gameId ORDER BY recordedAt DESC, points DESC NULLS LAST) AS rn
+         row_number() OVER (PARTITION BY personId, gameId
+                            ORDER BY recordedAt DESC, points DESC NULLS LAST, {FILLED} DESC) AS rn
   FROM v)
 SELECT personId, gameId, points, reboundsTotal, assists, numMinutes, recordedAt, versions FROM r WHERE rn = 1
-"""
+""".replace("{FILLED}", FILLED)
 
 BUILD_CLEAN_GAME_LOG_SQL = f"""
 WITH {CLEAN_LOG_CTE}
