@@ -1,6 +1,16 @@
 """Reference SQL (DuckDB dialect) for the feature jobs, over the landed tables."""
 
 from courtline.operators.cleaning_sql import CLEAN_LOG_CTE
+from courtline.operators.markets_sql import OUTCOMES_CTE
+
+# Each lower-cased player's first points line, as first_points_line computes it.
+_ODDS_LINES = f"""{OUTCOMES_CTE},
+fl AS (
+  SELECT lower(coalesce(description, name)) AS player_key,
+         arg_min(line, (fetchedAt, payloadId, bm_pos, mk_pos, pos)) AS line
+  FROM outcomes
+  WHERE contains(market, 'player_points') AND line IS NOT NULL AND coalesce(description, name) IS NOT NULL
+  GROUP BY 1)"""
 
 _LAGS = [("points", "points"), ("reboundsTotal", "rebounds"), ("assists", "assists"),
          ("numMinutes", "minutes"), ("fieldGoalsAttempted", "fga")]
@@ -156,3 +166,28 @@ SELECT personId, gameId, i > t AS is_test,
        CASE WHEN i > t THEN NULL WHEN t = 1 THEN 1.0 ELSE 0.3 + 0.7 * (i - 1) / (t - 1) END AS weight
 FROM t
 """
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH {CLEAN_LOG_CTE}, {_TRAIN_ROWS},
+train AS (SELECT seq FROM ordered WHERE pos < floor(0.8 * total)),
+steps AS (SELECT unnest(seq) AS v FROM train),
+vals AS (SELECT i - 1 AS position, v[i] AS x FROM steps, range(1, 10) t(i))
+SELECT CAST(position AS INTEGER) AS position,
+       (['points', 'reboundsTotal', 'assists', 'numMinutes', 'fieldGoalsAttempted', 'opp_off', 'opp_def',
+         'opp_pace', 'home'])[position + 1] AS feature,
+       avg(x) AS mean, CASE WHEN stddev_pop(x) = 0 THEN 1.0 ELSE stddev_pop(x) END AS scale
+FROM vals GROUP BY position
+"""
+
+LABEL_OVER_UNDER_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+f AS (
+  SELECT personId, gameId, firstName, lastName, points AS target, {_LAG_EXPRS},
+         CAST(home AS INTEGER) AS home, opp_off, opp_def, opp_net, opp_pace
+  FROM log WINDOW w AS (PARTITION BY personId ORDER BY gameDate, gameId)),
+k AS (SELECT * FROM f WHERE {_NOT_NULL}),
+{_ODDS_LINES},
+j AS (SELECT k.personId, k.gameId, k.target, fl.line, count(*) OVER (PARTITION BY k.personId) AS n
+      FROM k JOIN fl ON lower(k.firstName || ' ' || k.lastName) = fl.player_key)
+SELECT personId, gameId, line, CAST(target > line AS INTEGER) AS label FROM j WHERE n >= 10
+"""

@@ -93,3 +93,95 @@ out_names AS (SELECT DISTINCT name FROM inj WHERE currentStatus = 'Out')
 SELECT model, Name, Team, Opp, Game_Date, Proj_PTS, createdAt FROM model_boards
 WHERE Name IS NULL OR Name NOT IN (SELECT name FROM out_names)
 """
+
+_ALL_SIDES = f"""
+{_LOCAL}, {_ALIASES},
+sides_all AS (
+  SELECT scheduleId, 0 AS home, awayTeamName AS team, homeTeamName AS opponent, tipoff_et FROM local
+  WHERE tipoff_et IS NOT NULL
+  UNION ALL
+  SELECT scheduleId, 1, homeTeamName, awayTeamName, tipoff_et FROM local WHERE tipoff_et IS NOT NULL),
+named_all AS (
+  SELECT s.*, CAST(s.tipoff_et AS DATE) AS game_date,
+         coalesce(a1.nickname, split_part(trim(s.team), ' ', -1)) AS team_nick,
+         coalesce(a2.nickname, split_part(trim(s.opponent), ' ', -1)) AS opp_nick
+  FROM sides_all s LEFT JOIN aliases a1 ON lower(trim(s.team)) = a1.alias
+  LEFT JOIN aliases a2 ON lower(trim(s.opponent)) = a2.alias)
+"""
+
+_NEXT_GAME = f"""
+{CLEAN_LOG_CTE}, {_ALL_SIDES},
+as_of AS (SELECT CAST(max(gameDate) + INTERVAL 1 DAY AS DATE) AS d FROM log),
+last_team AS (SELECT personId, arg_max(playerteamName, (gameDate, gameId)) AS team FROM log GROUP BY personId),
+per_team AS (
+  SELECT * FROM named_all WHERE game_date >= (SELECT d FROM as_of)
+  QUALIFY row_number() OVER (PARTITION BY team_nick ORDER BY tipoff_et, scheduleId) = 1),
+next_game AS (
+  SELECT t.personId, t.team, p.scheduleId, p.game_date, p.opp_nick AS opponent, p.home
+  FROM last_team t JOIN per_team p ON t.team = p.team_nick),
+newest_vs AS (
+  SELECT opponentteamName, opp_off, opp_def, opp_net, opp_pace FROM log WHERE opponentteamName IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY opponentteamName
+                             ORDER BY gameDate DESC, gameId DESC, personId DESC) = 1),
+context AS (
+  SELECT g.personId, g.opponent, g.home, coalesce(n.opp_off, 0) AS opp_off, coalesce(n.opp_def, 0) AS opp_def,
+         coalesce(n.opp_net, 0) AS opp_net, coalesce(n.opp_pace, 0) AS opp_pace
+  FROM next_game g JOIN newest_vs n ON g.opponent = n.opponentteamName)
+"""
+
+NEXT_GAME_SQL = f"WITH {_NEXT_GAME} SELECT * FROM next_game"
+
+NEXT_OPPONENT_CONTEXT_SQL = f"WITH {_NEXT_GAME} SELECT * FROM context"
+
+_VEC = [("points", "points"), ("reboundsTotal", "rebounds"), ("assists", "assists"), ("numMinutes", "minutes"),
+        ("fieldGoalsAttempted", "fga")]
+NEXT_GAME_VECTOR_SQL = f"""
+WITH {_NEXT_GAME},
+r AS (SELECT *, row_number() OVER (PARTITION BY personId ORDER BY gameDate DESC, gameId DESC) AS rn,
+             count(*) OVER (PARTITION BY personId) AS cnt FROM log),
+v AS (SELECT personId,
+             {", ".join(f"max(coalesce({s}, 0)) FILTER (WHERE rn = {k}) AS {o}_{k}" for s, o in _VEC for k in (1, 2, 3))}
+      FROM r WHERE cnt >= 3 AND rn <= 3 GROUP BY personId)
+SELECT v.*, CAST(c.home AS INTEGER) AS home, c.opp_off, c.opp_def, c.opp_net, c.opp_pace
+FROM v JOIN context c USING (personId)
+"""
+
+SLATE_ROSTER_CONTAINS_SQL = f"""
+WITH {_ROSTER},
+sides_word AS (
+  SELECT split_part(trim(team), ' ', -1) AS side, split_part(trim(opponent), ' ', -1) AS opponent, home FROM sides),
+past AS (SELECT DISTINCT personId, playerteamName AS past_team FROM log
+         WHERE playerteamName IS NOT NULL AND personId IN (SELECT personId FROM active))
+SELECT p.personId, p.past_team, s.side, s.opponent, s.home
+FROM past p JOIN sides_word s ON contains(lower(p.past_team), lower(s.side))
+"""
+
+MATCHUP_FEATURES_SQL = f"""
+WITH {_ROSTER},
+f AS (
+  SELECT personId, gameId, gameDate,
+         avg(points) OVER w AS avg_points, count(points) OVER w AS n1,
+         avg(reboundsTotal) OVER w AS avg_rebounds, count(reboundsTotal) OVER w AS n2,
+         avg(assists) OVER w AS avg_assists, count(assists) OVER w AS n3,
+         avg(numMinutes) OVER w AS avg_minutes, count(numMinutes) OVER w AS n4,
+         avg(fieldGoalsAttempted) OVER w AS avg_fga, count(fieldGoalsAttempted) OVER w AS n5
+  FROM log WINDOW w AS (PARTITION BY personId ORDER BY gameDate, gameId ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+newest AS (
+  SELECT * FROM f WHERE n1 = 5 AND n2 = 5 AND n3 = 5 AND n4 = 5 AND n5 = 5
+  QUALIFY row_number() OVER (PARTITION BY personId ORDER BY gameDate DESC, gameId DESC) = 1),
+m AS (SELECT personId, avg(reboundsTotal) AS reb, avg(assists) AS ast FROM log GROUP BY personId),
+roles AS (SELECT personId, CASE WHEN reb IS NULL THEN 'F' WHEN reb > 6.5 THEN 'C' WHEN ast > 4.5 THEN 'G' ELSE 'F' END
+                 AS role FROM m),
+fr AS (SELECT opp_code, opp_pace, opp_def, opp_off,
+              row_number() OVER (PARTITION BY opp_code ORDER BY gameDate DESC, gameId DESC, personId DESC) AS rn
+       FROM log WHERE opp_code IS NOT NULL),
+form AS (SELECT opp_code, avg(opp_pace) AS pace, avg(opp_def) AS def, avg(opp_off) AS off FROM fr WHERE rn <= 10
+         GROUP BY opp_code)
+SELECT r.personId, r.opponent, n.avg_points, n.avg_rebounds, n.avg_assists, n.avg_minutes, n.avg_fga,
+       CAST(ro.role = 'C' AS INTEGER) AS role_C, CAST(ro.role = 'F' AS INTEGER) AS role_F,
+       CAST(ro.role = 'G' AS INTEGER) AS role_G, CAST(r.home AS INTEGER) AS home,
+       coalesce(fo.off, 112.0) AS opp_off, coalesce(fo.def, 112.0) AS opp_def,
+       coalesce(fo.off, 112.0) - coalesce(fo.def, 112.0) AS opp_net, coalesce(fo.pace, 100.0) AS opp_pace
+FROM roster r JOIN newest n USING (personId) LEFT JOIN roles ro USING (personId)
+LEFT JOIN form fo ON upper(substr(r.opponent, 1, 3)) = fo.opp_code
+"""
