@@ -16,7 +16,7 @@ broadcast safe at any log size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import excluded_type, log_date, team_code
@@ -52,27 +52,35 @@ def filled_count(cols) -> F.Column:
     return total
 
 
-def _version_order(df: DataFrame):
-    """Total order of the versions of one box-score row: newest load first,
-    then more points, then the more complete row (a repeat that lost its team
+def _version_keys(df: DataFrame) -> list:
+    """Total order of the versions of one box-score row, most preferred last:
+    load time, then points, then completeness (a repeat that lost its team
     name loses to the full copy); a hash of the whole row breaks any remaining
     tie so the choice never depends on partitioning."""
-    return F.struct(F.col("recordedAt"), F.col("points"), filled_count(df.columns),
-                    F.xxhash64(*[F.col(c) for c in df.columns]))
+    return [F.col("recordedAt"), F.col("points"), filled_count(df.columns),
+            F.xxhash64(*[F.col(c) for c in df.columns])]
+
+
+def _version_order(df: DataFrame):
+    return F.struct(*_version_keys(df))
 
 
 def latest_rows(df: DataFrame, keys=("personId", "gameId"), with_versions: bool = False) -> DataFrame:
-    """One row per key: the latest ``recordedAt``, ties to more points.
+    """One row per key: the latest ``recordedAt``, ties to more points, then the fuller row.
 
-    A grouped ``max_by`` rather than a window: it runs as a partial plus final
-    hash aggregate, so repeats are merged map-side before the shuffle.
+    Without version counts this is ``row_number() = 1`` over the key, which
+    Spark plans as a window group limit: only the winning row of each key
+    leaves the sort, and hash partitioning on the key's first column (the
+    player) already satisfies the window, so it adds no exchange.  With
+    version counts it is a grouped ``max_by`` plus a distinct count.
     """
     cols = df.columns
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), _version_order(df)).alias("_row")]
-    if with_versions:
-        aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("versions"))
-    out = df.groupBy(*keys).agg(*aggs).select("_row.*", *(["versions"] if with_versions else []))
-    return out
+    if not with_versions:
+        w = Window.partitionBy(*keys).orderBy(*[k.desc() for k in _version_keys(df)])
+        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), _version_order(df)).alias("_row"),
+            F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("versions")]
+    return df.groupBy(*keys).agg(*aggs).select("_row.*", "versions")
 
 
 def latest_box_scores(games: DataFrame) -> DataFrame:
@@ -149,21 +157,15 @@ def build_clean_game_log(games: DataFrame, team_games: DataFrame) -> DataFrame:
     return clean_log(games, team_games).select(*CLEAN_LOG_COLUMNS)
 
 
-def write_clean_log(games: DataFrame, team_games: DataFrame, path: str, buckets: int | None = None):
-    """Write the clean log as Parquet and return the data-quality counts seen while writing.
-
-    ``df.observe`` collects the counts in the same pass as the write, so the
-    report costs no extra scan.  The output is partitioned by nothing and
-    sorted within files by player, which keeps per-player reads compact.
-    """
-    log = clean_log(games, team_games)
+def observe_clean_log(log: DataFrame):
+    """Wrap the clean log with data-quality counts gathered in the same pass
+    as its write (``DataFrame.observe``); returns the wrapped plan and a
+    function that reads the counts once the write has finished."""
     obs = Observation("clean_log")
     observed = log.observe(obs, F.count(F.lit(1)).alias("clean_rows"),
                            F.count_if(F.col("playerteamName").isNull()).alias("null_team"),
                            F.count_if(F.col("imputed")).alias("imputed_rating"))
-    (observed.repartition("personId").sortWithinPartitions("personId", "gameDate", "gameId")
-     .write.mode("overwrite").parquet(path))
-    return obs.get
+    return observed, lambda: obs.get
 
 
 def coverage_report(games: DataFrame, team_games: DataFrame, excluded=EXCLUDED_TYPES) -> DataFrame:

@@ -25,14 +25,33 @@ def _t(spark, data_dir) -> Tables:
 
 
 def _log(t: Tables, ratings: bool = True) -> DataFrame:
-    return C.clean_log(t.player_games, t.team_games if ratings else None)
+    """The enriched clean log of ``t``'s landed folder.
+
+    Materialised once per input version in the shared folder (when one is
+    set) and read back by every later job; the table carries the opponent
+    ratings, which jobs that do not need them simply leave unread.
+    """
+    return clean_log_table(t)
+
+
+def clean_log_table(t: Tables) -> DataFrame:
+    from courtline.plans.store import materialize
+    from courtline.sources.tables import table_path
+    inputs = [table_path(t.data_dir, "player_games"), table_path(t.data_dir, "team_games")]
+
+    def build():
+        return (C.clean_log(t.player_games, t.team_games)
+                .repartition("personId").sortWithinPartitions("personId", "gameDate", "gameId"))
+
+    return materialize(t.spark, "clean_log", inputs, build, metrics=C.observe_clean_log)
 
 
 # --- cleaning -------------------------------------------------------------
 
 def build_clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
-    return C.build_clean_game_log(t.player_games, t.team_games)
+    """The enriched clean log, written once as a table (with its data-quality
+    counts) and returned with its published columns."""
+    return clean_log_table(_t(spark, data_dir)).select(*C.CLEAN_LOG_COLUMNS)
 
 
 def clean_game_log(spark, data_dir):
