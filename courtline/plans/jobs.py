@@ -384,3 +384,47 @@ def tonight_line_edges(spark, data_dir):
         "model", F.lit("baseline")).withColumn("createdAt", F.current_timestamp())
     edges = M.line_edges(board, t.odds_payloads, model="baseline")
     return edges.orderBy(F.desc(F.abs("difference")), "player", "bookmaker")
+
+
+# --- stored tables: ledger snapshots and serving tables ----------------------
+
+def _store(spark, data_dir, name):
+    """Snapshot store for ``name`` in the shared folder, one per landed folder."""
+    import hashlib
+    from courtline.session import shared_dir
+    from courtline.sources.snapshots import SnapshotStore
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return SnapshotStore(spark, f"{shared_dir(spark).rstrip('/')}/{name}/{key}")
+
+
+def update_accuracy_ledger(spark, data_dir):
+    """Fold the latest boards and actual results into the stored ledger and
+    publish the result as a new ledger snapshot (never in place)."""
+    t = _t(spark, data_dir)
+    return TR.write_ledger_snapshot(_store(spark, data_dir, "ledger"), t.projection_ledger, t.model_boards,
+                                    _log(t))
+
+
+def serving_tables(t: Tables) -> dict[str, DataFrame]:
+    """The four serving tables of one day, before ids and load time."""
+    from courtline.sources import serving as SV
+    key = [F.col("name"), F.col("team"), F.col("opp"), F.col("game_time"), F.col("proj_pts")]
+    boards = t.model_boards.dropDuplicates()
+    return {
+        "projections": SV.serving_frame(M.latest_board(boards, "lstm"), SV.BOARD_COLUMNS, key),
+        "xgb_projections": SV.serving_frame(M.latest_board(boards, "xgb"), SV.BOARD_COLUMNS, key),
+        "tracking": SV.serving_frame(R.daily_error_report(t.projection_ledger), SV.TRACKING_COLUMNS,
+                                     [F.col("Game_Date")]),
+        "differences": SV.serving_frame(M.line_edges(t.model_boards, t.odds_payloads), SV.DIFFERENCE_COLUMNS,
+                                        [F.col("player"), F.col("bookmaker")]),
+    }
+
+
+def publish_serving_tables(spark, data_dir, created_at=None):
+    """Replace all four serving tables in one release and return the projections table."""
+    import datetime as dt
+    from courtline.sources import serving as SV
+    store = _store(spark, data_dir, "serving")
+    created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    release = SV.publish(store, serving_tables(_t(spark, data_dir)), created_at)
+    return store.read("projections", release)
