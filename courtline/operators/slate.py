@@ -118,12 +118,18 @@ def slate_roster_contains(log: DataFrame, schedule: DataFrame, slate_date=None)
     return joined.select("personId", "past_team", "side", "opponent", "home")
 
 
-def normalize_injuries(report: DataFrame) -> DataFrame:
-    """One ``(name, game_date, currentStatus)`` row per listed player in First Last form."""
-    name = F.trim("playerName")
+def injury_name(col: str) -> F.Column:
+    """``Last, First`` as ``First Last`` when the trimmed text holds exactly one
+    comma; any other text (``Doe, Sam, Jr.``) stays as it is, trimmed."""
+    name = F.trim(F.col(col))
     parts = F.split(name, ",", -1)
     swapped = F.concat(F.trim(parts[1]), F.lit(" "), F.trim(parts[0]))
-    formatted = F.when(F.size(parts) == 2, swapped).otherwise(name)
+    return F.when(F.size(parts) == 2, swapped).otherwise(name)
+
+
+def normalize_injuries(report: DataFrame) -> DataFrame:
+    """One ``(name, game_date, currentStatus)`` row per listed player in First Last form."""
+    formatted = injury_name("playerName")
     group = (F.when(F.col("currentStatus") == "Out", "out")
              .when(F.col("currentStatus").isin("Questionable", "Doubtful"), "doubtful"))
     return (report.filter(F.col("playerName").isNotNull() & F.col("currentStatus").isNotNull())

@@ -428,3 +428,36 @@ def publish_serving_tables(spark, data_dir, created_at=None):
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     release = SV.publish(store, serving_tables(_t(spark, data_dir)), created_at)
     return store.read("projections", release)
+
+
+# --- streams ------------------------------------------------------------------
+
+def _stream_root(spark, data_dir, name):
+    import hashlib
+    from courtline.session import shared_dir
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/streams/{name}/{key}"
+
+
+def stream_box_scores(spark, data_dir):
+    """Box scores ingested as a stream into the current row per player and game."""
+    from courtline.sources.tables import read_stream
+    from courtline.streaming.feeds import stream_box_scores as run
+    return run(read_stream(spark, data_dir, "player_games", files_per_trigger=1),
+               _stream_root(spark, data_dir, "box_scores"))
+
+
+def stream_odds_props(spark, data_dir):
+    """Odds documents ingested as a stream into the current prop table."""
+    from courtline.sources.tables import read_stream
+    from courtline.streaming.feeds import stream_odds_props as run
+    return run(read_stream(spark, data_dir, "odds_payloads", files_per_trigger=1),
+               _stream_root(spark, data_dir, "odds_props"))
+
+
+def stream_injury_status(spark, data_dir):
+    """Injury reports ingested as a stream into each player's latest status."""
+    from courtline.sources.tables import read_stream
+    from courtline.streaming.feeds import stream_injury_status as run
+    return run(read_stream(spark, data_dir, "injury_reports", files_per_trigger=1),
+               _stream_root(spark, data_dir, "injury_status"))

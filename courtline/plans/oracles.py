@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from courtline.operators import (cleaning_sql, features_sql, markets_sql, reports_sql, slate_sql,
                                  tracking_sql)
+from courtline.streaming import feeds_sql
 
 
 def _collect(*modules) -> dict[str, str]:
@@ -19,4 +20,5 @@ def _collect(*modules) -> dict[str, str]:
     return out
 
 
-ORACLES: dict[str, str] = _collect(cleaning_sql, features_sql, slate_sql, markets_sql, tracking_sql, reports_sql)
+ORACLES: dict[str, str] = _collect(cleaning_sql, features_sql, slate_sql, markets_sql, tracking_sql, reports_sql,
+                                     feeds_sql)

@@ -107,3 +107,21 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Read one landed table as a file stream with its declared schema.
+
+    A table landed as a folder of files is streamed as that folder; a table
+    landed as a single file is streamed from its folder with a file-name
+    filter, since a file stream source watches folders."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
