@@ -461,3 +461,27 @@ def stream_injury_status(spark, data_dir):
     from courtline.streaming.feeds import stream_injury_status as run
     return run(read_stream(spark, data_dir, "injury_reports", files_per_trigger=1),
                _stream_root(spark, data_dir, "injury_status"))
+
+
+
+# --- per-player models ----------------------------------------------------------
+
+def _per_player_inputs(t: Tables):
+    log = _log(t)
+    rows = FT.chronological_split(FT.lag_features(log, keep_date=True))
+    ctx = SL.next_opponent_context(SL.next_game(log, t.league_schedule, t.teams), log)
+    return rows, SL.next_game_vector(log, ctx)
+
+
+def per_player_linear(spark, data_dir):
+    """One recency-weighted linear model per player predicting next-game points."""
+    from courtline.models import per_player as PP
+    rows, nxt = _per_player_inputs(_t(spark, data_dir))
+    return PP.per_player_linear(rows, nxt)
+
+
+def per_player_forest(spark, data_dir, n_trees=200):
+    """One seeded forest per player predicting next-game points with error and confidence."""
+    from courtline.models import per_player as PP
+    rows, nxt = _per_player_inputs(_t(spark, data_dir))
+    return PP.per_player_forest(rows, nxt, n_trees=n_trees)

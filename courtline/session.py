@@ -55,3 +55,41 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     base = shared_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Pandas UDFs).
+
+    The package is zipped once per session into the shared folder and added
+    with ``addPyFile``, which is how code reaches executors on a cluster
+    where it is not installed.  Without a shared folder the workers are
+    assumed to have the package installed already.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    if spark.conf.get("courtline.package.shipped", "false") == "true":
+        return
+    base = shared_dir(spark, required=False)
+    if not base:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(os.path.join(root, "courtline")):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    data = buf.getvalue()
+    path = f"{base.rstrip('/')}/packages/courtline-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        out.write(bytearray(data))
+        out.close()
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set("courtline.package.shipped", "true")
