@@ -52,35 +52,35 @@ def filled_count(cols) -> F.Column:
     return total
 
 
-def _version_keys(df: DataFrame) -> list:
-    """Total order of the versions of one box-score row, most preferred last:
-    load time, then points, then completeness (a repeat that lost its team
-    name loses to the full copy); a hash of the whole row breaks any remaining
-    tie so the choice never depends on partitioning."""
-    return [F.col("recordedAt"), F.col("points"), filled_count(df.columns),
-            F.xxhash64(*[F.col(c) for c in df.columns])]
-
-
-def _version_order(df: DataFrame):
-    return F.struct(*_version_keys(df))
+def version_rank(df: DataFrame) -> F.Column:
+    """Sort key of the versions of one box-score row, smallest first: latest
+    load, then more points (a null counts as least), then the fuller row (a
+    repeat that lost its team name loses to the full copy), then the column
+    values themselves in schema order, nulls last.  The order is total, so the
+    chosen version never depends on partitioning or arrival order."""
+    parts = [-F.unix_micros(F.col("recordedAt")), F.col("points").isNull(), -F.col("points"),
+             -filled_count(df.columns)]
+    for c in df.columns:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
 
 
 def latest_rows(df: DataFrame, keys=("personId", "gameId"), with_versions: bool = False) -> DataFrame:
-    """One row per key: the latest ``recordedAt``, ties to more points, then the fuller row.
+    """One row per key: the best version by ``version_rank``.
 
-    Without version counts this is ``row_number() = 1`` over the key, which
-    Spark plans as a window group limit: only the winning row of each key
-    leaves the sort, and hash partitioning on the key's first column (the
-    player) already satisfies the window, so it adds no exchange.  With
-    version counts it is a grouped ``max_by`` plus a distinct count.
+    ``row_number() = 1`` over the key is planned as a window group limit:
+    only the winning row of each key leaves the sort, and hash partitioning
+    on the key's first column (the player) already satisfies the window, so
+    it adds no exchange.  ``versions`` (the number of distinct rows of the
+    key) comes from the same window.
     """
     cols = df.columns
-    if not with_versions:
-        w = Window.partitionBy(*keys).orderBy(*[k.desc() for k in _version_keys(df)])
-        return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), _version_order(df)).alias("_row"),
-            F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("versions")]
-    return df.groupBy(*keys).agg(*aggs).select("_row.*", "versions")
+    w = Window.partitionBy(*keys).orderBy(version_rank(df))
+    out = df.withColumn("_rn", F.row_number().over(w))
+    if with_versions:
+        out = out.withColumn("versions", F.size(F.collect_set(F.struct(*[F.col(c) for c in cols])).over(
+            Window.partitionBy(*keys))).cast("long"))
+    return out.filter(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_box_scores(games: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ _RAW_COLUMNS = ("personId", "gameId", "firstName", "lastName", "gameDateTimeEst"
                 "freeThrowsPercentage", "turnovers", "plusMinusPoints", "recordedAt")
 # Number of non-null raw columns: among versions tied on load time and points, the fuller row wins.
 FILLED = "(" + " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _RAW_COLUMNS) + ")"
+# The full preference order among versions of one player-game, best first.
+VERSION_ORDER = ("recordedAt DESC, points DESC NULLS LAST, " + FILLED + " DESC, "
+                 + ", ".join(f"{c} ASC NULLS LAST" for c in _RAW_COLUMNS))
 
 CLEAN_LOG_CTE = """
 dated AS (
@@ -20,7 +23,7 @@ kept AS (
 latest AS (
   SELECT * FROM kept
   QUALIFY row_number() OVER (PARTITION BY personId, gameId
-                             ORDER BY recordedAt DESC, points DESC NULLS LAST, {FILLED} DESC) = 1),
+                             ORDER BY {VERSION_ORDER}) = 1),
 ratings AS (
   SELECT upper(substr(teamName, 1, 3)) AS code, avg(eOffRating) AS off, avg(eDefRating) AS def,
          avg(eNetRating) AS net, avg(ePace) AS pace, count(*) AS games
@@ -38,7 +41,7 @@ log AS (
          coalesce(r_pace, avg(r_pace) OVER ()) AS opp_pace,
          (r_off IS NULL OR r_def IS NULL OR r_net IS NULL OR r_pace IS NULL) AS imputed
   FROM joined)
-""".replace("{FILLED}", FILLED)
+""".replace("{VERSION_ORDER}", VERSION_ORDER)
 
 CLEAN_GAME_LOG_SQL = """
 SELECT personId, gameId, CAST(try_strptime(substr(gameDateTimeEst, 1, 10), '%Y-%m-%d') AS DATE) AS gameDate,
@@ -53,10 +56,10 @@ WITH v AS (SELECT DISTINCT * FROM player_games),
 r AS (
   SELECT *, count(*) OVER (PARTITION BY personId, gameId) AS versions,
          row_number() OVER (PARTITION BY personId, gameId
-                            ORDER BY recordedAt DESC, points DESC NULLS LAST, {FILLED} DESC) AS rn
+                            ORDER BY {VERSION_ORDER}) AS rn
   FROM v)
 SELECT personId, gameId, points, reboundsTotal, assists, numMinutes, recordedAt, versions FROM r WHERE rn = 1
-""".replace("{FILLED}", FILLED)
+""".replace("{VERSION_ORDER}", VERSION_ORDER)
 
 BUILD_CLEAN_GAME_LOG_SQL = f"""
 WITH {CLEAN_LOG_CTE}
