@@ -485,3 +485,49 @@ def per_player_forest(spark, data_dir, n_trees=200):
     from courtline.models import per_player as PP
     rows, nxt = _per_player_inputs(_t(spark, data_dir))
     return PP.per_player_forest(rows, nxt, n_trees=n_trees)
+
+
+# --- pooled models ------------------------------------------------------------
+
+def _split_sequences(t: Tables) -> DataFrame:
+    return FT.positional_split(FT.training_sequences(_log(t), keep_date=True))
+
+
+def train_boosted_models(spark, data_dir, rounds=20):
+    """Three boosted-tree regressors on flattened ten-game sequences, with
+    their train and hold-out error.  ``rounds`` is the boosting budget per
+    target (the production setting is 300)."""
+    from courtline.models import boosted as B
+    _, _, scored = B.train_boosted(_split_sequences(_t(spark, data_dir)), rounds=rounds)
+    return B.holdout_report(scored).withColumn("rounds", F.lit(rounds))
+
+
+def model_roundtrip(spark, data_dir, rounds=10):
+    """Train the boosted models, save them with their scaler in the shared
+    folder, reload them and score tonight's sequences with both copies; the
+    reloaded predictions must equal the in-memory ones."""
+    import uuid
+    from courtline.models import boosted as B
+    from courtline.session import shared_dir
+    t = _t(spark, data_dir)
+    scaler, models, _ = B.train_boosted(_split_sequences(t), rounds=rounds)
+    path = f"{shared_dir(spark).rstrip('/')}/models/boosted-{uuid.uuid4().hex[:12]}"
+    B.save(models, scaler, spark, path)
+    scaler2, models2 = B.load(spark, path)
+    log = _log(t)
+    seqs = FT.latest_sequence(log, FT.eligible_players(log))
+    before = B.score(models, scaler, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"saved_{x}")
+                                                               for _, x in B.TARGETS])
+    after = B.score(models2, scaler2, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"loaded_{x}")
+                                                                for _, x in B.TARGETS])
+    same = F.lit(True)
+    for _, x in B.TARGETS:
+        same = same & (F.col(f"saved_{x}") == F.col(f"loaded_{x}"))
+    return before.join(after, "personId").withColumn("identical", same)
+
+
+def reduce_dimensions(spark, data_dir):
+    """Complete box-score rows on their first two centred principal components."""
+    from courtline.models.pca import reduce_dimensions as pca
+    rows = C.latest_box_scores(_t(spark, data_dir).player_games)
+    return pca(rows, ["points", "reboundsTotal", "assists", "numMinutes"], ["personId", "gameId"])
