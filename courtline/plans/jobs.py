@@ -531,3 +531,59 @@ def reduce_dimensions(spark, data_dir):
     from courtline.models.pca import reduce_dimensions as pca
     rows = C.latest_box_scores(_t(spark, data_dir).player_games)
     return pca(rows, ["points", "reboundsTotal", "assists", "numMinutes"], ["personId", "gameId"])
+
+
+def train_sequence_model(spark, data_dir, epochs=15):
+    """Train the two-layer LSTM on ten-game sequences; report hold-out error
+    per target.  ``epochs`` is the full-batch training budget (the production
+    setting is 200)."""
+    from courtline.models import sequence as SQ
+    split = _split_sequences(_t(spark, data_dir))
+    model = SQ.train_sequence_model(split, epochs=epochs)
+    return SQ.sequence_report(model, split)
+
+
+def pooled_training_rows(log: DataFrame) -> DataFrame:
+    """Per game: the previous five games' means, the player's role and the
+    game's own context, labelled with the game's points, rebounds and assists."""
+    means = FT.rolling_means(log)
+    roles = FT.player_roles(log)
+    ctx = log.select("personId", "gameId", F.col("home").cast("int").alias("home"), "opp_off", "opp_def", "opp_net",
+                     "opp_pace", F.col("points").alias("y_pts"), F.col("reboundsTotal").alias("y_reb"),
+                     F.col("assists").alias("y_ast"))
+    rows = means.join(ctx, ["personId", "gameId"]).join(roles, "personId")
+    return rows.na.drop()
+
+
+def train_pooled_network(spark, data_dir, epochs=60):
+    """Train one network for all players on rolling means, roles and matchup
+    context; report hold-out error per target.  ``epochs`` is the full-batch
+    budget (the production setting is 800)."""
+    from courtline.models import sequence as SQ
+    _, report = SQ.train_pooled_network(pooled_training_rows(_log(_t(spark, data_dir))), epochs=epochs)
+    return report
+
+
+def tonight_projection_board(spark, data_dir, epochs=15):
+    """Tonight's board from the sequence model: every slate player with a
+    complete ten-game window is scored, outputs are clamped, summed and
+    rounded, players ruled out are dropped and each player keeps one row."""
+    from courtline.models import sequence as SQ
+    t = _t(spark, data_dir)
+    log = _log(t)
+    model = SQ.train_sequence_model(_split_sequences(t), epochs=epochs)
+    roster = SL.slate_roster(log, t.league_schedule, t.teams)
+    seqs = FT.latest_sequence(log, FT.eligible_players(log)).filter("complete").join(
+        roster.select("personId"), "personId", "left_semi")
+    raw = SQ.score_sequences(model, seqs)
+    board = R.finalize_projections(roster.join(raw, "personId").select(
+        "personId", F.col("name").alias("Name"), F.col("team").alias("Team"), F.col("opponent").alias("Opp"),
+        FT.target_date(log).select("target").scalar().alias("Game_Date"), F.col("game_time").alias("Game_Time"),
+        "raw_PTS", "raw_REB", "raw_AST"))
+    board = board.select("Name", "Team", "Opp", "Game_Date", "Game_Time", F.col("PTS").alias("Proj_PTS"),
+                         F.col("REB").alias("Proj_REB"), F.col("AST").alias("Proj_AST"),
+                         F.col("PRA").alias("Total_PRA"), F.lit("lstm").alias("model"),
+                         F.current_timestamp().alias("createdAt"))
+    board = SL.drop_ruled_out(board, t.injury_reports)
+    return R.dedupe_board(board).select("Name", "Team", "Opp", "Game_Date", "Game_Time", "Proj_PTS", "Proj_REB",
+                                        "Proj_AST", "Total_PRA")
