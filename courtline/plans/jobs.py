@@ -587,3 +587,33 @@ def tonight_projection_board(spark, data_dir, epochs=15):
     board = SL.drop_ruled_out(board, t.injury_reports)
     return R.dedupe_board(board).select("Name", "Team", "Opp", "Game_Date", "Game_Time", "Proj_PTS", "Proj_REB",
                                         "Proj_AST", "Total_PRA")
+
+
+# --- the nightly run ------------------------------------------------------------
+
+def _run_root(spark, data_dir, run_id):
+    import hashlib
+    from courtline.session import shared_dir
+    key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/daily/{key}/{run_id}"
+
+
+def daily_run(spark, data_dir, run_id=None):
+    """The whole nightly run (clean log, both boards, ledger, edges, daily
+    errors, publication) as resumable stages; one row per stage."""
+    import uuid
+    from courtline.plans import daily
+    return daily.run(spark, data_dir, _run_root(spark, data_dir, run_id or uuid.uuid4().hex[:12]))
+
+
+def restart_daily_run(spark, data_dir, stop_after="ledger"):
+    """A nightly run interrupted after ``stop_after`` and then resumed: the
+    stages finished before the stop are reused, the rest run once."""
+    import uuid
+    from courtline.plans import daily
+    root = _run_root(spark, data_dir, uuid.uuid4().hex[:12])
+    try:
+        daily.run(spark, data_dir, root, stop_after=stop_after)
+    except daily.StageStop:
+        pass
+    return daily.run(spark, data_dir, root)
