@@ -617,3 +617,46 @@ def restart_daily_run(spark, data_dir, stop_after="ledger"):
     except daily.StageStop:
         pass
     return daily.run(spark, data_dir, root)
+
+
+def _over_under_predictions(t: Tables):
+    from courtline.models import per_player as PP
+    log = _log(t)
+    rows = FT.lag_features(log, keep_date=True)
+    labelled = FT.label_over_under(rows, M.first_points_line(t.odds_payloads))
+    split = FT.chronological_split(labelled)
+    ctx = SL.next_opponent_context(SL.next_game(log, t.league_schedule, t.teams), log)
+    return PP.per_player_over_under(split, SL.next_game_vector(log, ctx))
+
+
+def per_player_over_under(spark, data_dir):
+    """Next-game over/under call per player and line from a per-player classifier."""
+    preds = _over_under_predictions(_t(spark, data_dir))
+    return preds.filter(F.col("kind") == "next").select("personId", "line", "side", "prob_over", "prob_under",
+                                                       "confidence")
+
+
+def classification_report(spark, data_dir):
+    """Hold-out accuracy, class balance and confidence of the over/under classifiers per player."""
+    from courtline.models import per_player as PP
+    return PP.classification_report(_over_under_predictions(_t(spark, data_dir)))
+
+
+# --- landed folders and per-player output --------------------------------------
+
+def read_dataset_folder(spark, data_dir, tables=("player_games", "team_games", "players", "injury_reports")):
+    """Scan a landed folder: for each table, its row count and the id and date
+    columns picked from the candidate lists."""
+    from courtline.sources.folders import describe_folder
+    return describe_folder(spark, data_dir, include=tables)
+
+
+def write_per_player(spark, data_dir):
+    """Write the clean log as one folder per player (named from a slug of the
+    player's name) in the shared folder; one row per player with its folder
+    and row count."""
+    import uuid
+    from courtline.session import shared_dir
+    from courtline.sources.folders import write_per_player as write
+    out = f"{shared_dir(spark).rstrip('/')}/per_player/{uuid.uuid4().hex[:12]}"
+    return write(_log(_t(spark, data_dir)), out)
