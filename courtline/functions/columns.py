@@ -57,3 +57,15 @@ def hhmm_time(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     return F.when(c.rlike(r"^\d{1,2}:\d{2}$"), F.try_to_timestamp(F.concat(F.lit("2000-01-01 "), c),
                                                                    F.lit("yyyy-MM-dd H:mm")))
+
+
+# Timestamp layouts met in landed files, tried in order.
+EVENT_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm",
+                      "MM/dd/yyyy HH:mm", "yyyy-MM-dd")
+
+
+def event_time(text: Column | str, formats=EVENT_TIME_FORMATS) -> Column:
+    """A UTC timestamp from mixed-format text: offsets are converted, text
+    without one is read as UTC (the session zone), anything else is null."""
+    c = F.trim(F.col(text) if isinstance(text, str) else text)
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])

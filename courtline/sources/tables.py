@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, D, I = T.LongType(), T.StringType(), T.DoubleType(), T.IntegerType()
@@ -125,3 +126,27 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a headed CSV folder; ``append`` adds files, each with its own header."""
+    df.write.mode(mode).option("header", True).csv(path)
+
+
+def read_events(payloads: DataFrame, column: str = "body") -> DataFrame:
+    """One row per game of a landed JSON array of events (id, teams, start time)."""
+    schema = T.ArrayType(T.StructType([
+        T.StructField("id", T.StringType()), T.StructField("sport_key", T.StringType()),
+        T.StructField("commence_time", T.StringType()), T.StructField("home_team", T.StringType()),
+        T.StructField("away_team", T.StringType())]))
+    return payloads.select(F.inline(F.from_json(F.col(column), schema)))
+
+
+def union_by_name(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
+    """Stack differently shaped frames by column name, null-filling missing
+    columns and tagging each row with the key of its frame."""
+    out = None
+    for key, df in frames.items():
+        tagged = df.withColumn(tag, F.lit(key))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
