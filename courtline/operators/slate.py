@@ -207,3 +207,21 @@ def matchup_features(log: DataFrame, roster: DataFrame, defaults=(100.0, 112.0,
                     "role_C", "role_F", "role_G", F.col("home").cast("int").alias("home"),
                     off.alias("opp_off"), dfn.alias("opp_def"), (off - dfn).alias("opp_net"),
                     F.coalesce("pace", F.lit(pace0)).alias("opp_pace"))
+
+
+def name_schedule(games: DataFrame, teams: DataFrame, home_id: str = "homeTeamId", away_id: str = "awayTeamId",
+                  id_col: str = "teamId", name_col: str = "fullName") -> DataFrame:
+    """Schedule rows keyed by team ids with each side's name: the full name of
+    the id (``Unknown`` when the id is not listed) and its last word, the
+    nickname the boards use.  The team list is one row per team and is
+    broadcast."""
+    names = teams.select(F.col(id_col).alias("_id"), F.col(name_col).alias("_name"))
+    out = games
+    for side, col in (("home", home_id), ("away", away_id)):
+        n = names.select(F.col("_id").alias(f"_{side}_id"), F.col("_name").alias(f"_{side}_name"))
+        out = out.join(F.broadcast(n), out[col] == n[f"_{side}_id"], "left")
+        full = F.coalesce(F.col(f"_{side}_name"), F.lit("Unknown"))
+        out = (out.withColumn(f"{side}_name", full)
+               .withColumn(f"{side}_nickname", F.substring_index(full, " ", -1))
+               .drop(f"_{side}_id", f"_{side}_name"))
+    return out

@@ -163,3 +163,93 @@ def clean_scraped_log(raw: DataFrame, venue_col: str = "Unnamed: 5") -> DataFram
     if "Result" in df.columns:
         df = df.withColumn("result_win", F.col("Result").startswith("W").cast("double"))
     return df
+
+
+class _TablesParser(HTMLParser):
+    """Every ``<table>`` of a page as a list of rows of cell texts, with the header row's texts."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.tables = []
+        self._stack = []
+        self._row = None
+        self._cell = None
+        self._in_thead = False
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table":
+            self._stack.append({"header": None, "rows": []})
+        elif not self._stack:
+            return
+        elif tag == "thead":
+            self._in_thead = True
+        elif tag == "tr":
+            self._row = []
+        elif tag in ("td", "th") and self._row is not None:
+            self._cell = []
+
+    def handle_endtag(self, tag):
+        if not self._stack:
+            return
+        table = self._stack[-1]
+        if tag in ("td", "th") and self._cell is not None and self._row is not None:
+            self._row.append(" ".join("".join(self._cell).split()))
+            self._cell = None
+        elif tag == "tr" and self._row is not None:
+            if self._in_thead and table["header"] is None:
+                table["header"] = self._row
+            elif self._row:
+                table["rows"].append(self._row)
+            self._row = None
+        elif tag == "thead":
+            self._in_thead = False
+        elif tag == "table":
+            self.tables.append(self._stack.pop())
+
+    def handle_data(self, data):
+        if self._cell is not None:
+            self._cell.append(data)
+
+
+def largest_table(html: str):
+    """Header and body rows of the page's table with the most rows, dropping rows
+    whose first cell is empty (repeated headers and spacers); None when the page
+    has no table or cannot be parsed."""
+    parser = _TablesParser()
+    try:
+        parser.feed(html or "")
+        parser.close()
+    except Exception:  # a page the parser cannot read is skipped, as a failed fetch would be
+        return None
+    if not parser.tables:
+        return None
+    best = max(parser.tables, key=lambda t: len(t["rows"]))
+    rows = [r for r in best["rows"] if r and r[0].strip()]
+    width = max([len(best["header"] or [])] + [len(r) for r in rows]) if rows else 0
+    header = list(best["header"] or [])
+    header += [f"col_{i}" for i in range(len(header), width)]
+    return header, rows
+
+
+def extract_game_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
+                        season_col: str | None = None) -> DataFrame:
+    """One row per body row of each page's largest table, as a ``map<string,string>``
+    from header to cell text, tagged with the page (and its season, when given)."""
+    ship_package(pages.sparkSession)
+    keep = [id_col] + ([season_col] if season_col else [])
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for rec in pdf.to_dict("records"):
+                found = largest_table(rec[html_col])
+                if found is None:
+                    continue
+                header, rows = found
+                for i, row in enumerate(rows):
+                    out.append({**{k: rec[k] for k in keep}, "row": i, "cells": dict(zip(header, row))})
+            yield pd.DataFrame(out, columns=[*keep, "row", "cells"])
+
+    types = dict(pages.dtypes)
+    schema = ", ".join(f"{k} {types[k]}" for k in keep) + ", row int, cells map<string,string>"
+    return pages.select(*keep, html_col).mapInPandas(parse, schema)

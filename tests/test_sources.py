@@ -39,3 +39,27 @@ def test_events_and_union_by_name(spark):
     b = spark.createDataFrame([(3, "z")], "x int, w string")
     out = union_by_name({"s1": a, "s2": b}).orderBy("x").collect()
     assert [(r["x"], r["y"], r["w"], r["source"]) for r in out] == [(1, 2.0, None, "s1"), (3, None, "z", "s2")]
+
+
+def test_largest_table_rows_as_maps(spark):
+    from courtline.sources.scraped import extract_game_tables
+    # Made-up pages for the test: a small table, a larger game log with a repeated header, and junk.
+    page = ('<table><tr><td>x</td></tr></table>'
+            '<table><thead><tr><th>Date</th><th>PTS</th></tr></thead><tbody>'
+            '<tr><td>2026-01-02</td><td>12</td></tr><tr><td></td><td>Date</td></tr>'
+            '<tr><td>2026-01-04</td><td> 7 </td></tr></tbody></table>')
+    pages = spark.createDataFrame([(1, page, 2026), (2, "no tables here", 2026), (3, None, 2025)],
+                                  "page_id long, html string, season int")
+    rows = extract_game_tables(pages, season_col="season").orderBy("page_id", "row").collect()
+    assert [(r["page_id"], r["season"], r["row"], dict(r["cells"])) for r in rows] == [
+        (1, 2026, 0, {"Date": "2026-01-02", "PTS": "12"}), (1, 2026, 1, {"Date": "2026-01-04", "PTS": "7"})]
+
+
+def test_schedule_ids_become_names(spark):
+    from courtline.operators.slate import name_schedule
+    teams = spark.createDataFrame([(1, "Coast Trail Blazers"), (2, "River Hawks")], "teamId long, fullName string")
+    games = spark.createDataFrame([(10, 1, 2), (11, 2, 99)], "gameId long, homeTeamId long, awayTeamId long")
+    out = {r["gameId"]: r for r in name_schedule(games, teams).collect()}
+    assert (out[10]["home_name"], out[10]["home_nickname"], out[10]["away_nickname"]) == (
+        "Coast Trail Blazers", "Blazers", "Hawks")
+    assert (out[11]["away_name"], out[11]["away_nickname"]) == ("Unknown", "Unknown")
