@@ -198,19 +198,37 @@ def chronological_split(rows: DataFrame, test: float = 0.2, min_rows: int = 5, f
     return df.withColumn("is_test", is_test).withColumn("weight", weight).drop("_i", "_n")
 
 
+def running_offsets(counts: DataFrame, key: str, count: str, buckets: int = 4096) -> DataFrame:
+    """Exclusive running sum of ``count`` in ``key`` order, without a window over all rows.
+
+    Keys are cut into at most ``buckets`` contiguous ranges.  A window over the
+    bucket totals (one row per bucket) gives each bucket its starting offset,
+    and a window partitioned by bucket gives each key its offset inside the
+    bucket; the two add up to the global running sum."""
+    bounds = counts.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    lo = bounds.select("lo").scalar()
+    width = F.greatest(F.lit(1), F.ceil((bounds.select("hi").scalar() - lo + 1) / F.lit(buckets)))
+    keyed = counts.withColumn("_b", F.floor((F.col(key) - lo) / width))
+    starts = keyed.groupBy("_b").agg(F.sum(count).alias("_bt")).select(
+        "_b", F.coalesce(F.sum("_bt").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                         F.lit(0)).alias("_bstart"))
+    inside = F.coalesce(F.sum(count).over(Window.partitionBy("_b").orderBy(key)
+                                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (keyed.withColumn("_inside", inside).join(F.broadcast(starts), "_b")
+            .select(key, (F.col("_bstart") + F.col("_inside")).alias("_off")))
+
+
 def positional_split(samples: DataFrame, train: float = 0.8) -> DataFrame:
     """First ``floor(train * N)`` samples in player-then-time order are training.
 
-    The global position is a per-player offset (a running sum over one row per
-    player) plus the row number within the player, so no window ever spans all
-    samples."""
+    A sample's global position is its player's offset (a running sum of the
+    per-player counts, see ``running_offsets``) plus its row number within the
+    player, so no window ever spans all samples or all players."""
     counts = samples.groupBy("personId").agg(F.count(F.lit(1)).alias("_c"))
     total = counts.agg(F.sum("_c")).scalar()
-    offsets = counts.select("personId", (F.sum("_c").over(Window.orderBy("personId")
-                                                          .rowsBetween(Window.unboundedPreceding, -1)))
-                            .alias("_off"))
+    offsets = running_offsets(counts, "personId", "_c")
     df = samples.withColumn("_i", F.row_number().over(w_player())).join(offsets, "personId")
-    pos = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_i") - 1
+    pos = F.col("_off") + F.col("_i") - 1
     return df.withColumn("is_train", pos < F.floor(total * _exact(train))).drop("_i", "_off")
 
 

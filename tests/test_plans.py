@@ -43,3 +43,15 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     assert "IsNotNull(Actual_PTS)" in scan
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
     assert "XGB_PTS" not in read_schema and "Total_PRA" not in read_schema
+
+
+def test_running_offsets_equal_a_global_running_sum(spark):
+    from courtline.operators.features import running_offsets
+    rows = [(k * 7 + (k % 3), (k * 13) % 5 + 1) for k in range(300)]
+    counts = spark.createDataFrame(rows, "personId long, _c long")
+    got = {r["personId"]: r["_off"] for r in running_offsets(counts, "personId", "_c", buckets=16).collect()}
+    running, want = 0, {}
+    for key, c in sorted(rows):
+        want[key] = running
+        running += c
+    assert got == want
