@@ -76,3 +76,21 @@ def test_interrupted_run_resumes_to_the_same_tables(spark, data_root):
     assert set(again.values()) == {"reused"}
     for stage in ("ledger", "edges", "daily_errors"):
         assert spark.read.parquet(f"{root}/{stage}").count() >= 0
+
+
+def test_resumed_run_ends_with_the_tables_of_an_uninterrupted_run(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    whole, broken = _root(spark, "whole"), _root(spark, "broken")
+    daily.run(spark, folder, whole, epochs=2, rounds=2)
+    with pytest.raises(daily.StageStop):
+        daily.run(spark, folder, broken, epochs=2, rounds=2, stop_after="boards")
+    daily.run(spark, folder, broken, epochs=2, rounds=2)
+    for stage in ("boards", "ledger", "edges", "daily_errors"):
+        a = spark.read.parquet(f"{whole}/{stage}")
+        b = spark.read.parquet(f"{broken}/{stage}")
+        cols = [c for c in a.columns if c != "createdAt"]
+        assert diff(spark_rows(a.select(*cols)), spark_rows(b.select(*cols))) is None, stage
+    for table in ("projections", "differences", "tracking"):
+        a = SnapshotStore(spark, f"{whole}/serving").read(table).drop("created_at")
+        b = SnapshotStore(spark, f"{broken}/serving").read(table).drop("created_at")
+        assert diff(spark_rows(a), spark_rows(b)) is None, table
