@@ -256,7 +256,9 @@ def standardize(df: DataFrame, columns, by=None) -> tuple[DataFrame, DataFrame]:
         stats = stats.withColumn(f"{c}__scale", F.when(F.col(f"{c}__scale") == 0, 1.0).otherwise(
             F.col(f"{c}__scale")))
     if keys:
-        joined = df.join(F.broadcast(stats), keys)
+        # One statistics row per key grows with the keys, so the join strategy
+        # is left to adaptive execution rather than forced to a broadcast.
+        joined = df.join(stats, keys)
         mean = {c: F.col(f"{c}__mean") for c in columns}
         scale = {c: F.col(f"{c}__scale") for c in columns}
     else:
