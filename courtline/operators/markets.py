@@ -45,6 +45,14 @@ def parse_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def quarantine(payloads: DataFrame, path: str) -> int:
+    """Write the payloads whose body is not a valid odds document to the new
+    folder ``path``; returns how many."""
+    _, bad = parse_payloads(payloads)
+    bad.write.mode("errorifexists").parquet(path)
+    return payloads.sparkSession.read.parquet(path).count()
+
+
 def latest_payloads(payloads: DataFrame) -> DataFrame:
     """Per eventId the payload with the latest fetchedAt (ties: larger payloadId)."""
     keep = payloads.groupBy("eventId").agg(F.max_by("payloadId", F.struct("fetchedAt", "payloadId")).alias(

@@ -236,7 +236,17 @@ def matchup_features(spark, data_dir):
 # --- markets ----------------------------------------------------------------
 
 def flatten_odds(spark, data_dir):
-    return M.flatten_odds(_t(spark, data_dir).odds_payloads)
+    """Every outcome of every odds document; bodies that are not valid JSON are
+    written to a quarantine folder in the shared folder instead."""
+    from courtline.session import shared_dir
+    payloads = _t(spark, data_dir).odds_payloads
+    base = shared_dir(spark, required=False)
+    if base:
+        import hashlib
+        import uuid
+        key = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        M.quarantine(payloads, f"{base.rstrip('/')}/quarantine/odds/{key}/{uuid.uuid4().hex[:12]}")
+    return M.flatten_odds(payloads)
 
 
 def pivot_props(spark, data_dir):
@@ -309,9 +319,19 @@ def close_projections(spark, data_dir):
 
 
 def refresh_player_predictions(spark, data_dir):
-    return R.current_predictions(_t(spark, data_dir).player_predictions).select(
-        "model", "personId", "predictionId", "firstName", "lastName", "playerteamName", "opponentteamName",
-        "Date", "predictedPoints", "MSE", "confidence", "createdAt")
+    """One current prediction per model and player, upserted into the stored
+    prediction table (a new snapshot; players absent from newer runs keep
+    their stored row)."""
+    cols = ("model", "personId", "predictionId", "firstName", "lastName", "playerteamName", "opponentteamName",
+            "Date", "predictedPoints", "MSE", "confidence", "createdAt")
+    updates = R.current_predictions(_t(spark, data_dir).player_predictions).select(*cols)
+    store = _store(spark, data_dir, "predictions")
+    stored = store.read("current")
+    merged = updates if stored is None else R.upsert(stored.select(*cols), updates, ["model", "personId"])
+    release = store.new_release()
+    store.write(release, "current", merged)
+    store.commit(release)
+    return store.read("current", release)
 
 
 def blend_predictions(spark, data_dir):

@@ -2,9 +2,11 @@
 
 Spark cannot safely overwrite a path it is reading, and a failed overwrite
 would leave an empty table.  A snapshot store instead writes every new version
-into its own folder and records the current one in a small ``CURRENT`` file
-that is replaced by an atomic rename.  Readers resolve ``CURRENT`` once, so
-they see either the old or the new version, never a mix.  A release may hold
+into its own folder and then records it by creating one new, never-changed
+commit file in ``_commits``; commit names sort by time, and the newest names
+the current release.  Nothing is ever overwritten or deleted, readers resolve
+the current release once, and they see either the old or the new version,
+never a mix.  A release may hold
 several tables (the serving tables are published together), so either all of
 them change or none do.
 """
@@ -29,10 +31,14 @@ class SnapshotStore:
 
     # -- reading ------------------------------------------------------------
     def current_release(self) -> str | None:
-        marker = self._Path(f"{self.root}/CURRENT")
-        if not self._fs.exists(marker):
+        commits = self._Path(f"{self.root}/_commits")
+        if not self._fs.exists(commits):
             return None
-        stream = self._fs.open(marker)
+        names = sorted(st.getPath().getName() for st in self._fs.listStatus(commits)
+                       if not st.getPath().getName().startswith("."))
+        if not names:
+            return None
+        stream = self._fs.open(self._Path(f"{self.root}/_commits/{names[-1]}"))
         try:
             data = bytes(stream.readAllBytes()).decode("utf-8").strip()
         finally:
@@ -60,16 +66,9 @@ class SnapshotStore:
         return path
 
     def commit(self, release: str) -> None:
-        """Make ``release`` current with one atomic rename of the marker file."""
-        tmp = self._Path(f"{self.root}/_CURRENT-{uuid.uuid4().hex[:8]}")
-        out = self._fs.create(tmp, True)
+        """Make ``release`` current by creating a new commit file (create fails rather than overwrite)."""
+        import time
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out = self._fs.create(self._Path(f"{self.root}/_commits/{name}"), False)
         out.write(bytearray(release.encode("utf-8")))
         out.close()
-        marker = self._Path(f"{self.root}/CURRENT")
-        jvm = self.spark.sparkContext._jvm
-        rename = jvm.org.apache.hadoop.fs.Options.Rename
-        opts = self.spark.sparkContext._gateway.new_array(rename, 1)
-        opts[0] = rename.OVERWRITE
-        fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            marker.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
-        fc.rename(tmp, marker, opts)
