@@ -489,22 +489,37 @@ def stream_injury_status(spark, data_dir):
 def _per_player_inputs(t: Tables):
     log = _log(t)
     rows = FT.chronological_split(FT.lag_features(log, keep_date=True))
-    ctx = SL.next_opponent_context(SL.next_game(log, t.league_schedule, t.teams), log)
-    return rows, SL.next_game_vector(log, ctx)
+    games = SL.next_game(log, t.league_schedule, t.teams)
+    ctx = SL.next_opponent_context(games, log)
+    return rows, SL.next_game_vector(log, ctx), games, log
+
+
+def _as_prediction_table(preds: DataFrame, games: DataFrame, log: DataFrame) -> DataFrame:
+    """Model outputs in the shape of the stored prediction table: the player's
+    latest name, team, next opponent and tip-off beside the prediction."""
+    names = log.groupBy("personId").agg(F.max_by(F.struct("firstName", "lastName"),
+                                                  F.struct("gameDate", "gameId")).alias("n"))
+    g = games.select("personId", F.col("team").alias("playerteamName"),
+                     F.col("opponent").alias("opponentteamName"), F.col("tipoff_et").alias("Date"))
+    return (preds.join(names, "personId").join(g, "personId")
+            .select("model", "personId", "n.firstName", "n.lastName", "playerteamName", "opponentteamName", "Date",
+                    "predictedPoints", "MSE", "confidence", "spread", "n_train", "n_test"))
 
 
 def per_player_linear(spark, data_dir):
-    """One recency-weighted linear model per player predicting next-game points."""
+    """One recency-weighted linear model per player predicting next-game
+    points, in the shape of the stored prediction table."""
     from courtline.models import per_player as PP
-    rows, nxt = _per_player_inputs(_t(spark, data_dir))
-    return PP.per_player_linear(rows, nxt)
+    rows, nxt, games, log = _per_player_inputs(_t(spark, data_dir))
+    return _as_prediction_table(PP.per_player_linear(rows, nxt), games, log)
 
 
 def per_player_forest(spark, data_dir, n_trees=200):
-    """One seeded forest per player predicting next-game points with error and confidence."""
+    """One seeded forest per player predicting next-game points with error and
+    confidence, in the shape of the stored prediction table."""
     from courtline.models import per_player as PP
-    rows, nxt = _per_player_inputs(_t(spark, data_dir))
-    return PP.per_player_forest(rows, nxt, n_trees=n_trees)
+    rows, nxt, games, log = _per_player_inputs(_t(spark, data_dir))
+    return _as_prediction_table(PP.per_player_forest(rows, nxt, n_trees=n_trees), games, log)
 
 
 # --- pooled models ------------------------------------------------------------
