@@ -89,7 +89,12 @@ def stored_metrics(spark: SparkSession, table_path: str) -> dict | None:
     path = f"{table_path}/_metrics.json"
     if not exists(spark, path):
         return None
-    return json.loads("".join(r.value for r in spark.read.text(path).collect()))
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+    finally:
+        stream.close()
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -94,3 +94,18 @@ def test_resumed_run_ends_with_the_tables_of_an_uninterrupted_run(spark, data_ro
         a = SnapshotStore(spark, f"{whole}/serving").read(table).drop("created_at")
         b = SnapshotStore(spark, f"{broken}/serving").read(table).drop("created_at")
         assert diff(spark_rows(a), spark_rows(b)) is None, table
+
+
+def test_clean_log_is_written_once_with_its_quality_counts(spark, data_root):
+    from courtline.plans.store import stored_metrics
+    from courtline.sources.tables import Tables
+    folder = f"{data_root}/odd"
+    t = Tables(spark, folder)
+    first = jobs.clean_log_table(t)
+    path = first.inputFiles()[0].rsplit("/", 1)[0]
+    again = jobs.clean_log_table(Tables(spark, folder))
+    assert again.inputFiles() == first.inputFiles()
+    metrics = stored_metrics(spark, path)
+    report = {r["measure"]: r["n"] for r in jobs.coverage_report(spark, folder).collect()}
+    assert metrics["clean_rows"] == report["clean_rows"] == first.count()
+    assert metrics["null_team"] == report["null_team"]
