@@ -35,6 +35,7 @@ def _log(t: Tables, ratings: bool = True) -> DataFrame:
 
 
 def clean_log_table(t: Tables) -> DataFrame:
+    """The enriched clean log of a landed folder, materialised once per input version."""
     from courtline.plans.store import materialize
     from courtline.sources.tables import table_path
     inputs = [table_path(t.data_dir, "player_games"), table_path(t.data_dir, "team_games")]
@@ -55,27 +56,33 @@ def build_clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_game_log(spark, data_dir):
+    """Box-score rows with a usable date and an allowed game type (null types kept), repeats kept."""
     return C.clean_game_log(_t(spark, data_dir).player_games)
 
 
 def latest_box_scores(spark, data_dir):
+    """One current row per player and game, with the number of distinct versions seen."""
     return C.latest_box_scores(_t(spark, data_dir).player_games)
 
 
 def game_type_counts(spark, data_dir):
+    """Rows per exact game type, largest first."""
     return C.game_type_counts(_t(spark, data_dir).player_games)
 
 
 def team_ratings(spark, data_dir):
+    """Mean offence, defence, net rating and pace per three-letter team code."""
     return C.team_ratings(_t(spark, data_dir).team_games)
 
 
 def resolve_team_names(spark, data_dir):
+    """Canonical team for every distinct team text of the log, through the alias table."""
     t = _t(spark, data_dir)
     return C.resolve_team_names(t.player_games, t.teams)
 
 
 def attach_opponent_ratings(spark, data_dir):
+    """Opponent ratings on each current game row, missing ones imputed with the row-weighted league mean."""
     t = _t(spark, data_dir)
     log = C.clean_log(t.player_games, None)
     return C.attach_ratings(log, C.team_ratings(t.team_games)).select(
@@ -83,16 +90,19 @@ def attach_opponent_ratings(spark, data_dir):
 
 
 def attach_season_ratings(spark, data_dir, start="2025-10-01", end="2026-07-31"):
+    """Current-season opponent ratings, attached only to games inside the season window."""
     t = _t(spark, data_dir)
     return C.attach_season_ratings(t.player_games, t.team_games, start, end)
 
 
 def coverage_report(spark, data_dir):
+    """Data-quality counts of the log cleaning: rows in, rows dropped by cause, unresolved teams."""
     t = _t(spark, data_dir)
     return C.coverage_report(t.player_games, t.team_games)
 
 
 def active_player_history(spark, data_dir, season_start="2025-10-01"):
+    """Whole careers of players active this season; players and predictions are filtered the same way."""
     t = _t(spark, data_dir)
     ids = C.active_ids(t.player_games, season_start)
     kept = C.keep_active_history({"player_games": t.player_games, "players": t.players,
@@ -101,76 +111,93 @@ def active_player_history(spark, data_dir, season_start="2025-10-01"):
 
 
 def active_from_index(spark, data_dir, season_end=2026):
+    """Players whose last listed season marks them active."""
     return C.active_from_index(_t(spark, data_dir).players, season_end)
 
 
 def tag_recent_seasons(spark, data_dir, as_of="2026-03-08"):
+    """Each dated row's season (by end year), keeping the last three seasons."""
     return C.tag_recent_seasons(_t(spark, data_dir).player_games, as_of)
 
 
 # --- features -------------------------------------------------------------
 
 def training_horizon(spark, data_dir):
+    """Clean-log rows within five calendar years of the latest game."""
     return FT.training_horizon(_log(_t(spark, data_dir))).select("personId", "gameId", "gameDate")
 
 
 def target_date(spark, data_dir):
+    """The date to project: the day after the latest game."""
     return FT.target_date(_log(_t(spark, data_dir), ratings=False))
 
 
 def recently_active_players(spark, data_dir):
+    """Players with a game within 30 days of the log's latest date."""
     return FT.recently_active(_log(_t(spark, data_dir), ratings=False))
 
 
 def eligible_players(spark, data_dir):
+    """Players with enough games and recent minutes to be projected."""
     return FT.eligible_players(_log(_t(spark, data_dir), ratings=False))
 
 
 def latest_team(spark, data_dir):
+    """Each player's last non-null team and latest name."""
     return FT.latest_team(_log(_t(spark, data_dir), ratings=False)).select("personId", "team", "name")
 
 
 def lag_features(spark, data_dir):
+    """Previous three games' box stats plus the game's context, per player and game."""
     return FT.lag_features(_log(_t(spark, data_dir)))
 
 
 def rolling_means(spark, data_dir):
+    """Means of the previous five games, kept only when all five are complete."""
     return FT.rolling_means(_log(_t(spark, data_dir)))
 
 
 def training_sequences(spark, data_dir):
+    """Every run of ten complete games per player, labelled with the next game."""
     return FT.training_sequences(_log(_t(spark, data_dir)))
 
 
 def latest_sequence(spark, data_dir):
+    """Each eligible player's last ten games, oldest first, as tonight's scoring window."""
     log = _log(_t(spark, data_dir))
     return FT.latest_sequence(log, FT.eligible_players(log))
 
 
 def opponent_form(spark, data_dir):
+    """Mean ratings over the last ten player rows against each opponent code."""
     return FT.opponent_form(_log(_t(spark, data_dir)))
 
 
 def player_roles(spark, data_dir):
+    """Centre, forward or guard from career rebound and assist means, one-hot encoded."""
     return FT.player_roles(_log(_t(spark, data_dir), ratings=False))
 
 
 def chronological_split(spark, data_dir):
+    """Per player, the last fifth of lag rows as test and recency weights on the rest."""
     rows = FT.lag_features(_log(_t(spark, data_dir)), keep_date=True)
     return FT.chronological_split(rows).select("personId", "gameId", "is_test", "weight")
 
 
 def positional_split(spark, data_dir):
+    """Training sequences split 80/20 by position in player-then-time order."""
     seqs = FT.training_sequences(_log(_t(spark, data_dir)), keep_date=True)
     return FT.positional_split(seqs).select("personId", "gameId", "is_train")
 
 
 def standardize_features(spark, data_dir):
+    """Population mean and scale of the nine sequence features over training samples."""
     seqs = FT.positional_split(FT.training_sequences(_log(_t(spark, data_dir)), keep_date=True))
     return FT.standardize_stats(seqs.filter("is_train"))
 
 
 def label_over_under(spark, data_dir):
+    """Past games labelled 1 when points beat the player's current points line."""
     t = _t(spark, data_dir)
     rows = FT.lag_features(_log(t), keep_date=True)
     return FT.label_over_under(rows, M.first_points_line(t.odds_payloads)).select(
@@ -180,47 +207,56 @@ def label_over_under(spark, data_dir):
 # --- slate ------------------------------------------------------------------
 
 def localize_schedule(spark, data_dir, slate_date="2026-03-09"):
+    """One slate's games with Eastern tip-off times."""
     return SL.localize_schedule(_t(spark, data_dir).league_schedule, slate_date)
 
 
 def schedule_sides(spark, data_dir):
+    """Each scheduled game as two sides, each with its opponent and home flag."""
     return SL.schedule_sides(_t(spark, data_dir).league_schedule).select("scheduleId", "home", "team", "opponent")
 
 
 def slate_roster(spark, data_dir):
+    """Tonight's roster: active, eligible players whose current team plays on the slate."""
     t = _t(spark, data_dir)
     return SL.slate_roster(_log(t, ratings=False), t.league_schedule, t.teams).select(
         "personId", "team", "opponent", "home", "game_time")
 
 
 def slate_roster_contains(spark, data_dir):
+    """Legacy roster rule: any past team whose name contains a slate side's name."""
     t = _t(spark, data_dir)
     return SL.slate_roster_contains(_log(t, ratings=False), t.league_schedule)
 
 
 def normalize_injuries(spark, data_dir):
+    """Injury report as one status per First Last name and date."""
     return SL.normalize_injuries(_t(spark, data_dir).injury_reports)
 
 
 def drop_ruled_out(spark, data_dir):
+    """Board rows of players not listed Out on the injury report."""
     t = _t(spark, data_dir)
     return SL.drop_ruled_out(t.model_boards, t.injury_reports).select(
         "model", "Name", "Team", "Opp", "Game_Date", "Proj_PTS", "createdAt")
 
 
 def next_game(spark, data_dir):
+    """Each player's next scheduled game from the target date on."""
     t = _t(spark, data_dir)
     return SL.next_game(_log(t, ratings=False), t.league_schedule, t.teams).select(
         "personId", "team", "scheduleId", "game_date", "opponent", "home")
 
 
 def next_opponent_context(spark, data_dir):
+    """Ratings of each player's next opponent from the newest row played against it."""
     t = _t(spark, data_dir)
     log = _log(t)
     return SL.next_opponent_context(SL.next_game(log, t.league_schedule, t.teams), log)
 
 
 def next_game_vector(spark, data_dir):
+    """Scoring row per player: last three games newest first plus next-opponent context."""
     t = _t(spark, data_dir)
     log = _log(t)
     ctx = SL.next_opponent_context(SL.next_game(log, t.league_schedule, t.teams), log)
@@ -228,6 +264,7 @@ def next_game_vector(spark, data_dir):
 
 
 def matchup_features(spark, data_dir):
+    """The pooled model's inputs for each slate player."""
     t = _t(spark, data_dir)
     log = _log(t)
     return SL.matchup_features(log, SL.slate_roster(log, t.league_schedule, t.teams))
@@ -250,24 +287,29 @@ def flatten_odds(spark, data_dir):
 
 
 def pivot_props(spark, data_dir):
+    """One prop per event, bookmaker, stat and player from each event's latest document."""
     return M.pivot_props(_t(spark, data_dir).odds_payloads)
 
 
 def first_points_line(spark, data_dir):
+    """Each lower-cased player's first available points line."""
     return M.first_points_line(_t(spark, data_dir).odds_payloads)
 
 
 def line_edges(spark, data_dir):
+    """Latest board projections against each bookmaker's points line, with a recommendation."""
     t = _t(spark, data_dir)
     return M.line_edges(t.model_boards, t.odds_payloads)
 
 
 def present_edges(spark, data_dir):
+    """Line edges formatted for display."""
     t = _t(spark, data_dir)
     return M.present_edges(M.line_edges(t.model_boards, t.odds_payloads))
 
 
 def resolve_lines(spark, data_dir):
+    """Each predicted player's line from the feed, falling back to the prediction when the feed matches too few."""
     t = _t(spark, data_dir)
     current = R.current_predictions(t.player_predictions).filter(F.col("model") == "linear")
     return M.resolve_lines(current, M.first_points_line(t.odds_payloads))
@@ -276,10 +318,12 @@ def resolve_lines(spark, data_dir):
 # --- tracking and reports ---------------------------------------------------
 
 def prepare_actuals(spark, data_dir):
+    """Actual points, rebounds, assists and their sum per clean-log row."""
     return TR.prepare_actuals(_log(_t(spark, data_dir), ratings=False))
 
 
 def backfill_actuals(spark, data_dir):
+    """Ledger rows with missing actual results filled; stored values win."""
     t = _t(spark, data_dir)
     out = TR.backfill_actuals(t.projection_ledger, TR.prepare_actuals(_log(t, ratings=False)))
     return out.select("Name", "Team", "Opp", "Game_Date", "Proj_PTS", "Actual_PTS", "Actual_REB", "Actual_AST",
@@ -287,34 +331,41 @@ def backfill_actuals(spark, data_dir):
 
 
 def merge_model_columns(spark, data_dir):
+    """Ledger rows with the second model's projections attached; stored values win."""
     t = _t(spark, data_dir)
     return TR.merge_model_columns(t.projection_ledger, t.model_boards).select(
         "Game_Date", "Name", "Team", "Opp", "XGB_PTS", "XGB_REB", "XGB_AST", "XGB_PRA")
 
 
 def append_new_projections(spark, data_dir):
+    """Ledger rows plus board projections whose key is not yet in the ledger."""
     t = _t(spark, data_dir)
     return TR.append_new_projections(t.projection_ledger, t.model_boards).select(
         "Game_Date", "Name", "Team", "Opp", "Proj_PTS", "Proj_REB", "Proj_AST", "Total_PRA", "Actual_PTS")
 
 
 def daily_error_report(spark, data_dir):
+    """Per game date, both models' mean absolute errors."""
     return R.daily_error_report(_t(spark, data_dir).projection_ledger)
 
 
 def overall_mae(spark, data_dir):
+    """Both models' mean absolute errors over all settled rows."""
     return R.overall_mae(_t(spark, data_dir).projection_ledger)
 
 
 def projection_bias(spark, data_dir):
+    """Mean signed points error per date and overall."""
     return R.projection_bias(_t(spark, data_dir).projection_ledger)
 
 
 def mean_of_daily_errors(spark, data_dir):
+    """Unweighted mean of the daily errors, as the accuracy page shows it."""
     return R.mean_of_daily_errors(R.daily_error_report(_t(spark, data_dir).projection_ledger))
 
 
 def close_projections(spark, data_dir):
+    """Settled ledger rows whose points projection landed within three points."""
     return R.close_projections(_t(spark, data_dir).projection_ledger)
 
 
@@ -335,35 +386,43 @@ def refresh_player_predictions(spark, data_dir):
 
 
 def blend_predictions(spark, data_dir):
+    """Inverse-error weighted blend of each player's linear and forest predictions."""
     return R.blend_predictions(R.current_predictions(_t(spark, data_dir).player_predictions))
 
 
 def reliable_players(spark, data_dir):
+    """Players with below-mean error who project above ten points."""
     return R.reliable_players(R.current_predictions(_t(spark, data_dir).player_predictions))
 
 
 def top_projected_players(spark, data_dir):
+    """Leaderboards of top predicted points and lowest error."""
     return R.top_projected_players(R.current_predictions(_t(spark, data_dir).player_predictions))
 
 
 def dedupe_board(spark, data_dir):
+    """One board row per model, player, team and date."""
     return R.dedupe_board(_t(spark, data_dir).model_boards).select(
         "model", "Name", "Team", "Game_Date", "Opp", "Game_Time", "Total_PRA")
 
 
 def order_slate(spark, data_dir, k=15):
+    """The top of tonight's board: earliest games first, highest PRA within a time."""
     return R.order_slate(_t(spark, data_dir).model_boards, k)
 
 
 def sort_board(spark, data_dir, column="Proj_PTS", descending=True):
+    """The latest board sorted as the website sorts it."""
     return R.sort_board(_t(spark, data_dir).model_boards, column, descending)
 
 
 def search_board(spark, data_dir, term="an"):
+    """Board rows whose name contains a term, ignoring case."""
     return R.search_board(_t(spark, data_dir).model_boards, term)
 
 
 def finalize_projections(spark, data_dir):
+    """Raw model outputs turned into board numbers (clamped, summed, rounded)."""
     boards = _t(spark, data_dir).model_boards
     raw = boards.select("model", "Name", "Game_Date", "createdAt",
                         *[(F.col(f"Proj_{s}") - 1.5).alias(f"raw_{s}") for s in ("PTS", "REB", "AST")])
@@ -371,16 +430,19 @@ def finalize_projections(spark, data_dir):
 
 
 def approx_points_quantiles(spark, data_dir):
+    """Approximate points quantiles per team from mergeable sketches."""
     return R.approx_points_quantiles(_log(_t(spark, data_dir)))
 
 
 def approx_distinct_opponents(spark, data_dir):
+    """Approximate count of distinct players each team has faced."""
     return R.approx_distinct_opponents(_log(_t(spark, data_dir), ratings=False))
 
 
 # --- stand-in scorer -------------------------------------------------------
 
 def baseline_projection_board(spark, data_dir):
+    """Tonight's board from the last-ten-game mean scorer."""
     from courtline.models.baseline import baseline_board
     t = _t(spark, data_dir)
     log = _log(t, ratings=False)
@@ -388,6 +450,7 @@ def baseline_projection_board(spark, data_dir):
 
 
 def baseline_holdout_error(spark, data_dir):
+    """Hold-out error of the last-ten-game mean scorer, the bar trained models must beat."""
     from courtline.models.baseline import holdout_error
     seqs = FT.positional_split(FT.training_sequences(_log(_t(spark, data_dir)), keep_date=True))
     return holdout_error(seqs)
