@@ -631,13 +631,56 @@ def reduce_dimensions(spark, data_dir):
     return pca(rows, ["points", "reboundsTotal", "assists", "numMinutes"], ["personId", "gameId"])
 
 
+def _model_path(t: Tables, epochs: int) -> str | None:
+    """Where the LSTM trained on this version of the inputs with this budget is stored."""
+    from courtline.plans.store import fingerprint
+    from courtline.session import shared_dir
+    from courtline.sources.tables import table_path
+    base = shared_dir(t.spark, required=False)
+    if not base:
+        return None
+    key = fingerprint(t.spark, [table_path(t.data_dir, "player_games"), table_path(t.data_dir, "team_games")])
+    return f"{base.rstrip('/')}/models/lstm-{key}-e{epochs}"
+
+
+def store_sequence_model(t: Tables, epochs: int, model: dict) -> None:
+    """Store a trained LSTM for these inputs unless one is stored already
+    (written to a staging folder, then renamed into place)."""
+    import uuid
+    from courtline.models import sequence as SQ
+    from courtline.plans.store import exists
+    final = _model_path(t, epochs)
+    if final is None or exists(t.spark, final):
+        return
+    staging = f"{final.rsplit('/', 1)[0]}/_staging-lstm-{uuid.uuid4().hex[:12]}"
+    SQ.save_model(t.spark, model, staging)
+    jvm = t.spark.sparkContext._jvm
+    src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(final)
+    src.getFileSystem(t.spark.sparkContext._jsc.hadoopConfiguration()).rename(src, dst)
+
+
+def sequence_model(t: Tables, epochs: int = 15) -> dict:
+    """The LSTM for this version of the inputs: the stored one when it exists,
+    otherwise trained now and stored, so nightly scoring needs no retraining."""
+    from courtline.models import sequence as SQ
+    from courtline.plans.store import exists
+    path = _model_path(t, epochs)
+    if path is not None and exists(t.spark, f"{path}/targets/_SUCCESS"):
+        return SQ.load_model(t.spark, path)
+    model = SQ.train_sequence_model(_split_sequences(t), epochs=epochs)
+    store_sequence_model(t, epochs, model)
+    return model
+
+
 def train_sequence_model(spark, data_dir, epochs=15):
-    """Train the two-layer LSTM on ten-game sequences; report hold-out error
-    per target.  ``epochs`` is the full-batch training budget (the production
-    setting is 200)."""
+    """Train the two-layer LSTM on ten-game sequences, store it for scoring,
+    and report hold-out error per target.  ``epochs`` is the full-batch
+    training budget (the production setting is 200)."""
     from courtline.models import sequence as SQ
-    split = _split_sequences(_t(spark, data_dir))
+    t = _t(spark, data_dir)
+    split = _split_sequences(t)
     model = SQ.train_sequence_model(split, epochs=epochs)
+    store_sequence_model(t, epochs, model)
     return SQ.sequence_report(model, split)
 
 
@@ -663,13 +706,14 @@ def train_pooled_network(spark, data_dir, epochs=60):
 
 
 def tonight_projection_board(spark, data_dir, epochs=15):
-    """Tonight's board from the sequence model: every slate player with a
-    complete ten-game window is scored, outputs are clamped, summed and
+    """Tonight's board from the sequence model (the stored one for these inputs,
+    trained first if there is none): every slate player with a complete
+    ten-game window is scored, outputs are clamped, summed and
     rounded, players ruled out are dropped and each player keeps one row."""
     from courtline.models import sequence as SQ
     t = _t(spark, data_dir)
     log = _log(t)
-    model = SQ.train_sequence_model(_split_sequences(t), epochs=epochs)
+    model = sequence_model(t, epochs)
     roster = SL.slate_roster(log, t.league_schedule, t.teams)
     seqs = FT.latest_sequence(log, FT.eligible_players(log)).filter("complete").join(
         roster.select("personId"), "personId", "left_semi")

@@ -138,3 +138,23 @@ def test_pca_matches_numpy(spark):
     for j in range(2):
         col = got[f"pc{j + 1}"].to_numpy()
         assert np.allclose(col, want[:, j], atol=1e-6) or np.allclose(col, -want[:, j], atol=1e-6)
+
+
+def test_network_model_round_trip_scores_identically(spark):
+    import uuid
+
+    from courtline.models import sequence as SQ
+    from courtline.session import shared_dir
+    rng = np.random.default_rng(8)
+    weights = N.init_lstm(9, 4, 3, 3, seed=2)
+    scaler = [{"position": i, "feature": f"f{i}", "mean": float(i), "scale": 2.0} for i in range(9)]
+    model = {"kind": "lstm", "weights": weights, "scaler": scaler,
+             "targets": {"mean": np.array([10.0, 5.0, 3.0]), "scale": np.array([4.0, 2.0, 1.5])}, "history": []}
+    seqs = spark.createDataFrame([(k, rng.normal(size=(10, 9)).tolist()) for k in range(5)],
+                                 "personId long, seq array<array<double>>")
+    path = f"{shared_dir(spark).rstrip('/')}/test-model-{uuid.uuid4().hex[:8]}"
+    SQ.save_model(spark, model, path)
+    loaded = SQ.load_model(spark, path)
+    a = SQ.score_sequences(model, seqs).orderBy("personId").collect()
+    b = SQ.score_sequences(loaded, seqs).orderBy("personId").collect()
+    assert [tuple(r) for r in a] == [tuple(r) for r in b]
