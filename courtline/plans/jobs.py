@@ -522,27 +522,27 @@ def _stream_root(spark, data_dir, name):
     return f"{shared_dir(spark).rstrip('/')}/streams/{name}/{key}"
 
 
-def stream_box_scores(spark, data_dir):
+def stream_box_scores(spark, data_dir, files_per_trigger=None):
     """Box scores ingested as a stream into the current row per player and game."""
     from courtline.sources.tables import read_stream
     from courtline.streaming.feeds import stream_box_scores as run
-    return run(read_stream(spark, data_dir, "player_games", files_per_trigger=1),
+    return run(read_stream(spark, data_dir, "player_games", files_per_trigger=files_per_trigger),
                _stream_root(spark, data_dir, "box_scores"))
 
 
-def stream_odds_props(spark, data_dir):
+def stream_odds_props(spark, data_dir, files_per_trigger=None):
     """Odds documents ingested as a stream into the current prop table."""
     from courtline.sources.tables import read_stream
     from courtline.streaming.feeds import stream_odds_props as run
-    return run(read_stream(spark, data_dir, "odds_payloads", files_per_trigger=1),
+    return run(read_stream(spark, data_dir, "odds_payloads", files_per_trigger=files_per_trigger),
                _stream_root(spark, data_dir, "odds_props"))
 
 
-def stream_injury_status(spark, data_dir):
+def stream_injury_status(spark, data_dir, files_per_trigger=None):
     """Injury reports ingested as a stream into each player's latest status."""
     from courtline.sources.tables import read_stream
     from courtline.streaming.feeds import stream_injury_status as run
-    return run(read_stream(spark, data_dir, "injury_reports", files_per_trigger=1),
+    return run(read_stream(spark, data_dir, "injury_reports", files_per_trigger=files_per_trigger),
                _stream_root(spark, data_dir, "injury_status"))
 
 
