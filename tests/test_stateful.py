@@ -109,3 +109,22 @@ def test_clean_log_is_written_once_with_its_quality_counts(spark, data_root):
     report = {r["measure"]: r["n"] for r in jobs.coverage_report(spark, folder).collect()}
     assert metrics["clean_rows"] == report["clean_rows"] == first.count()
     assert metrics["null_team"] == report["null_team"]
+
+
+def test_streams_over_many_batches_equal_their_batch_twins(spark, data_root):
+    from courtline.operators.cleaning import latest_box_scores
+    from courtline.operators.markets import pivot_props
+    from courtline.sources.tables import read_table
+    from courtline.streaming import feeds
+    folder = f"{data_root}/odd"
+    for name, run, twin in (("player_games", feeds.stream_box_scores, latest_box_scores),
+                            ("odds_payloads", feeds.stream_odds_props, pivot_props)):
+        landed = _root(spark, "landed")
+        table = read_table(spark, folder, name)
+        # Land the table as several files in a shuffled order, so corrections and
+        # repeats of one key arrive in different micro-batches.
+        table.orderBy(F.rand(7)).repartition(5).write.parquet(f"{landed}/{name}.parquet")
+        stream = (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1)
+                  .parquet(f"{landed}/{name}.parquet"))
+        got = run(stream, _root(spark, "stream"))
+        assert diff(spark_rows(got), spark_rows(twin(table))) is None, name
