@@ -8,6 +8,7 @@ the sentence scores then show where the offence stands.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 from dataclasses import dataclass
@@ -25,16 +26,35 @@ _SIGNS = {b: 10 if chr(b) in ".!?\n" else b if b >= 128 or chr(b).isalnum() else
 SENTENCES = bytes(_SIGNS[b] for b in bytes(range(256)).lower())
 
 
+CACHED_WORDS, STEMS = 400_000, (4, 6)
+
+
+def word_features(word: bytes) -> list[str]:
+    """The word itself and its first letters, so that inflected forms share a weight."""
+    text = word.decode()
+    return [text, *[f"{text[:size]}*" for size in STEMS if len(text) >= size]]
+
+
 class WordWeights(dict):
-    """Weight of each word; unknown words weigh nothing."""
+    """Weight of each word: the sum over its known features, worked out when first asked for."""
+
+    def __init__(self, features: dict[str, float]):
+        super().__init__()
+        self.features = features
 
     def __missing__(self, word: bytes) -> float:
-        return 0.0
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        weight = self[word] = sum(self.features.get(feature, 0.0) for feature in word_features(word))
+        return weight
+
+    def __reduce__(self):
+        return WordWeights, (self.features,)
 
 
 @dataclass
 class ToxicityModel:
-    """``bias`` is the log-odds of a sentence without any known word."""
+    """``bias`` is the log-odds of a sentence without any telling word."""
 
     bias: float
     weights: WordWeights
@@ -49,41 +69,55 @@ class ToxicityModel:
         return -math.expm1(-sum(z if z > 30 else math.log1p(math.exp(z)) for z in self.sentences(text)))
 
 
+def telling_features(docs: list[set[str]], toxic: np.ndarray, least_docs: int, least_sigma: float) -> dict[str, int]:
+    """Numbers of the features that toxic documents hold far more often than chance explains."""
+    held, bad = Counter(), Counter()
+    for features, label in zip(docs, toxic.tolist(), strict=True):
+        held.update(features)
+        if label:
+            bad.update(features)
+    share = toxic.mean()
+    found = [f for f, n in held.items() if n >= least_docs and bad[f] - n * share >= least_sigma * math.sqrt(n * share * (1 - share))]
+    return {feature: number for number, feature in enumerate(sorted(found))}
+
+
 def train_toxicity(labelled: DataFrame, per_label: int = 3000, most_chars: int = 20_000, least_docs: int = 5,
-                   steps: int = 150, seed: int = 3) -> ToxicityModel:
+                   least_sigma: float = 4.5, steps: int = 200) -> ToxicityModel:
     """Fit sentence weights to ``toxic`` (0 or 1) of whole texts.
 
     Learns from about ``per_label`` documents of each label, none longer than
-    ``most_chars``; each counts for as many as it was drawn from.  Words in fewer than
-    ``least_docs`` of them get no weight.  Without both labels every sentence is harmless.
+    ``most_chars``; each counts for as many as it was drawn from.  Only features in
+    ``least_docs`` of them or more, and in toxic ones ``least_sigma`` standard deviations more
+    often than chance, get a weight.  Without both labels every sentence is harmless.
     """
     usable = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull() & (F.length("text") <= most_chars))
     rows, sizes = labelled_sample(usable.select("doc_id", "text", "toxic"), "toxic", per_label)
     drawn = Counter(row["toxic"] for row in rows)
     if len(drawn) < 2:
-        return ToxicityModel(-30.0, WordWeights())
-    held = [[set(line.split()) for line in row["text"].encode().translate(SENTENCES).split(b"\n") if line.strip()] for row in rows]
-    spread = Counter(word for doc in held for word in set().union(*doc))
-    number = {word: n for n, word in enumerate(sorted(word for word, docs in spread.items() if docs >= least_docs))}
-    lines = [(doc, [number[w] for w in line if w in number]) for doc, part in enumerate(held) for line in part]
-    doc_of = np.array([doc for doc, _ in lines])
-    word = np.array([w for _, words in lines for w in words], np.int64)
-    line = np.repeat(np.arange(len(lines)), [len(words) for _, words in lines])
+        return ToxicityModel(-30.0, WordWeights({}))
+    of_word = functools.cache(word_features)
+    held = [[{f for word in set(line.split()) for f in of_word(word)} for line in row["text"].encode().translate(SENTENCES).split(b"\n") if line.strip()]
+            for row in rows]
     toxic = np.array([row["toxic"] for row in rows])
-    share = np.array([sizes[label] / drawn[label] for label in toxic])
+    number = telling_features([set().union(*doc) for doc in held], toxic, least_docs, least_sigma)
+    lines = [(doc, [number[f] for f in line if f in number]) for doc, part in enumerate(held) for line in part]
+    doc_of = np.array([doc for doc, _ in lines], np.int64)
+    feature = np.array([f for _, found in lines for f in found], np.int64)
+    line = np.repeat(np.arange(len(lines)), [len(found) for _, found in lines])
+    share = np.array([sizes[label] / drawn[label] for label in toxic.tolist()])
     share /= share.sum()
     values = np.append(np.zeros(len(number)), -6.0)
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        z = np.bincount(line, values[word], len(lines)) + values[-1]
+        z = np.bincount(line, values[feature], len(lines)) + values[-1]
         chance = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         harmless = np.exp(-np.bincount(doc_of, np.logaddexp(0, z), len(rows)))
         pull = np.where(toxic == 1, -harmless / np.maximum(1 - harmless, 1e-9), 1.0) * share
         slope = pull[doc_of] * chance
-        slopes = np.append(np.bincount(word, slope[line], len(number)) + 1e-6 * values[:-1], slope.sum())
+        slopes = np.append(np.bincount(feature, slope[line], len(number)) + 1e-5 * values[:-1], slope.sum())
         first, second = 0.9 * first + 0.1 * slopes, 0.99 * second + 0.01 * slopes**2
-        values -= 0.15 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
-    return ToxicityModel(float(values[-1]), WordWeights({w: float(values[n]) for w, n in number.items()}))
+        values -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-7)
+    return ToxicityModel(float(values[-1]), WordWeights({f: float(values[n]) for f, n in number.items()}))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
