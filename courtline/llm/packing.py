@@ -10,65 +10,40 @@ place from its rank among the pieces of its length.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
-import re
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from courtline.llm.common import fresh, map_batches, positions, staged
+from courtline.llm.vocabularies import byte_pieces
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
-CACHED_WORDS = 400_000
 
-# A space with non-space characters on both sides always begins a new token.
-_LOOSE_SPACE = re.compile(r" \s|\s ")
-_WORD_START = re.compile(r"(?<=\S)(?= \S)")
-
-
-class WordEncoder:
-    """Token ids of whole texts by a byte-level BPE file, remembering the ids of frequent words.
-
-    Byte-level BPE never merges across a single space between words, so a text is the
-    concatenation of its words' ids.  Strings of special tokens count as ordinary text.
-    """
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        kind = json.loads(vocabulary)["pre_tokenizer"]
-        if kind["type"] != "ByteLevel" or kind.get("add_prefix_space"):
-            raise ValueError("the tokenizer file must be byte-level BPE without a prefix space")
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        parted = []
-        for text in texts:
-            if _LOOSE_SPACE.search(text):
-                parted.append(_WORD_START.split(text))
-            else:
-                first, *rest = text.split(" ")
-                parted.append([first, *[" " + word for word in rest]])
-        known = self.known
-        new = list({word for words in parted for word in words if word not in known})
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list({word for words in parted for word in words})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in parted]
+# How byte-level BPE parts a text before merging: contractions, words, numbers, signs, spaces.
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @functools.lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> WordEncoder:
-    return WordEncoder(vocabulary)
+def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
+    """Token ids of a text by a byte-level BPE file (its JSON text), special tokens' strings being ordinary text."""
+    file = json.loads(vocabulary)
+    kind, model = file["pre_tokenizer"], file["model"]
+    if kind["type"] != "ByteLevel" or kind.get("add_prefix_space"):
+        raise ValueError("the tokenizer file must be byte-level BPE without a prefix space")
+    merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the tokenizer file must follow the order of its merges")
+    special = {token["content"] for token in file["added_tokens"]}
+    ranks = byte_pieces({piece: number for piece, number in model["vocab"].items() if piece not in special})
+    return tiktoken.Encoding("file", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
@@ -81,22 +56,18 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, en
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _encoder(vocabulary.value)
+        encode = byte_encoder(vocabulary.value)
         rows: dict[str, list] = defaultdict(list)
-        texts = batch.column("text")
-        for at in range(0, len(texts), 500):
-            ids = encoder.encode([text or "" for text in texts.slice(at, 500).to_pylist()])
-            for doc_id, found in zip(batch.column("doc_id").slice(at, 500).to_pylist(), ids, strict=True):
-                found += end
-                total = len(found) // 4
-                edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
-                for piece, (start, stop) in enumerate(zip(edges, edges[1:], strict=False)):
-                    for name, value in (("doc_id", doc_id), ("piece", piece), ("start", start),
-                                        ("length", stop - start), ("ids", found[4 * start:4 * stop])):
-                        rows[name].append(value)
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            found = np.array([*encode(text.as_py() or ""), end_id], "<u4").tobytes()
+            total = len(found) // 4
+            edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
+            for piece, (start, stop) in enumerate(itertools.pairwise(edges)):
+                for name, value in (("doc_id", doc_id), ("piece", piece), ("start", start),
+                                    ("length", stop - start), ("ids", found[4 * start:4 * stop])):
+                    rows[name].append(value)
         kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
         return pa.RecordBatch.from_arrays([pa.array(rows[n], t) for n, t in kinds.items()], list(kinds))
 

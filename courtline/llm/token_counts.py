@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.common import map_batches
+from courtline.llm.vocabularies import byte_pieces
 
 COUNTS = "doc_id long, n_words long, n_tokens long"
 CACHED_WORDS = 400_000
@@ -96,24 +97,11 @@ class PieceCounter(dict):
 def word_pieces(tokenizer_file: str, word_end: str = "</w>") -> list[str]:
     """The pieces of a byte-level vocabulary file as text, without the mark of a word's end.
 
-    Such files write each byte as a printable character: printable Latin-1 characters
-    stand for themselves, the other bytes for the characters from 256 on.  Pieces that
-    are part of a character only are left out, as counting works on characters.
+    Pieces that are part of a character only are left out, as counting works on characters.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        listed = json.load(file)["model"]["vocab"]
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in set(plain)]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + n): byte for n, byte in enumerate(others)}
-    found = set()
-    for piece in listed:
-        piece = piece.removesuffix(word_end)
-        if piece and all(char in byte_of for char in piece):
-            try:
-                found.add(bytes(byte_of[char] for char in piece).decode())
-            except UnicodeDecodeError:
-                continue
-    return sorted(found)
+        pieces = byte_pieces(json.load(file)["model"]["vocab"], word_end)
+    return sorted({text for piece in pieces if (text := piece.decode(errors="ignore")).encode() == piece})
 
 
 _counters: dict[int, PieceCounter] = {}
