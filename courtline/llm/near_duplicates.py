@@ -20,7 +20,7 @@ from courtline.llm.common import map_batches, slices, staged
 from courtline.llm.graph import connected_components
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-FILED, SHARD_ROWS = 16, 50_000
+SHARD_ROWS = 50_000
 
 
 def simhash(text: bytes, shingle: int) -> int:
@@ -113,16 +113,13 @@ def block_masks(radius: int, shared: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def fingerprint_links(prints: DataFrame, radius: int = 4, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def fingerprint_links(prints: DataFrame, radius: int = 4, shared: int = 2, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links (``a``, ``b``) that connect exactly the distinct ``fingerprint`` values within ``radius`` bits.
 
-    The blocks are chosen so that files stay short however many fingerprints there are.
-    A file longer than ``shard_rows`` is dealt over several trees; every one of its
+    With two ``shared`` blocks of 11 bits a billion fingerprints make files of a few hundred;
+    beyond that, three blocks keep files short for more copies of each fingerprint.  A file longer than ``shard_rows`` is dealt over several trees; every one of its
     fingerprints then searches each of them.
     """
-    total, shared = prints.count(), 1
-    while shared < 8 and total > FILED * 2 ** (64 * shared / (radius + shared)):
-        shared += 1
     masks = F.array(*[F.lit(mask) for mask in block_masks(radius, shared)])
     filed = prints.select("fingerprint", F.posexplode(masks).alias("choice", "mask")).select(
         "fingerprint", F.xxhash64("choice", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("file"))
