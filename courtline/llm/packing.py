@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import itertools
 import json
+import math
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -74,10 +75,10 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, en
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut, PIECES)
 
 
-def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
+def fullest(counts: dict[int, int], room: int, slack: int = 0) -> dict[int, int]:
     """The combination of available lengths that fills ``room`` best, the longest lengths first.
 
-    Bit n of ``sums`` tells whether some combination adds up to n.
+    With ``slack`` the search ends once at most that much room is left.  Bit n of ``sums`` tells whether some combination adds up to n.
     """
     sums, mask, steps = 1, (1 << (room + 1)) - 1, []
     for length in sorted((n for n in counts if n <= room and counts[n]), reverse=True):
@@ -88,7 +89,7 @@ def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
             sums |= (sums << (length * copies)) & mask
             left -= copies
             copies *= 2
-        if sums >> room & 1:
+        if sums >> max(room - slack, 0):
             break
     rest, chosen = sums.bit_length() - 1, defaultdict(int)
     for length, copies, before in reversed(steps):
@@ -98,13 +99,12 @@ def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
     return dict(chosen)
 
 
-def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
-    """(repetitions, copies of each length) for all sequences, the longest piece placed first."""
+def _plan(counts: dict[int, int], capacity: int, slack: int) -> list[tuple[int, dict[int, int]]]:
     left, plan = dict(counts), []
     while left:
         longest = max(left)
         left[longest] -= 1
-        chosen = fullest(left, capacity - longest)
+        chosen = fullest(left, capacity - longest, slack)
         left[longest] += 1
         chosen[longest] = chosen.get(longest, 0) + 1
         times = min(left[length] // copies for length, copies in chosen.items())
@@ -116,6 +116,23 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
     return plan
 
 
+def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
+    """(repetitions, copies of each length) for all sequences, the longest piece placed first.
+
+    Filling every sequence to the brim can use up the short pieces early.  So unless that
+    plan is perfect, plans that leave a little room are tried too, and the shortest wins.
+    """
+    least, best, fewest = -(-sum(length * n for length, n in counts.items()) // capacity), [], math.inf
+    for slack in (0, *(capacity >> shift for shift in (8, 7, 6, 5, 4, 3))):
+        plan = _plan(counts, capacity, slack)
+        total = sum(times for times, _ in plan)
+        if total < fewest:
+            best, fewest = plan, total
+        if fewest <= least:
+            break
+    return best
+
+
 def _segments(plan: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarray]:
     """Per length, rows of (first rank, copies in a sequence, first sequence, offset)."""
     used, rows, sequence = defaultdict(int), defaultdict(list), 0
