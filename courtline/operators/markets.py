@@ -125,6 +125,13 @@ def points_lines(payloads: DataFrame) -> DataFrame:
         F.min_by("line", F.struct("fetchedAt", "payloadId", "bm_pos", "mk_pos", "pos")).alias("line"))
 
 
+def payloads_of_day(payloads: DataFrame, day: F.Column) -> DataFrame:
+    """Payloads whose event starts on ``day`` (a date) in Eastern time."""
+    starts = F.try_to_timestamp(F.get_json_object("body", "$.commence_time"))
+    local = F.convert_timezone(F.current_timezone(), F.lit("America/New_York"), starts.cast("timestamp_ntz"))
+    return payloads.filter(F.to_date(local) == day)
+
+
 def latest_board(boards: DataFrame, model: str = "lstm") -> DataFrame:
     """Rows of one model on its latest game date."""
     rows = boards.filter(F.col("model") == model)

@@ -63,8 +63,10 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def upsert(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
-    """Replace rows of ``current`` with matching keys by ``updates``; keep the rest."""
-    return current.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
+    """One row per key of both tables: the one with the newest ``createdAt``, ``updates`` winning ties."""
+    both = current.withColumn("is_update", F.lit(0)).unionByName(updates.withColumn("is_update", F.lit(1)))
+    newest = F.max_by(F.struct(*current.columns), F.struct("createdAt", "is_update"))
+    return both.groupBy(*keys).agg(newest.alias("r")).select("r.*")
 
 
 def blend_predictions(current: DataFrame) -> DataFrame:

@@ -145,6 +145,15 @@ def drop_ruled_out(board: DataFrame, report: DataFrame) -> DataFrame:
     return board.join(out, "Name", "left_anti")
 
 
+def drop_ruled_out_that_day(board: DataFrame, report: DataFrame) -> DataFrame:
+    """Board rows whose exact name is not listed Out on a report for the row's ``Game_Date``.
+
+    An old report says nothing about a player who has recovered since."""
+    out = normalize_injuries(report).filter(F.col("currentStatus") == "Out").select(
+        F.col("name").alias("Name"), F.col("game_date").alias("Game_Date")).distinct()
+    return board.join(out, ["Name", "Game_Date"], "left_anti").select(*board.columns)
+
+
 def next_game(log: DataFrame, schedule: DataFrame, teams: DataFrame, as_of=None) -> DataFrame:
     """Each player's earliest scheduled game on or after ``as_of`` for the team of
     their latest row; ties go to the smaller scheduleId."""

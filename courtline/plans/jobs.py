@@ -458,14 +458,15 @@ def baseline_holdout_error(spark, data_dir):
 
 def tonight_line_edges(spark, data_dir):
     """Which of tonight's players project furthest from their line: the
-    stand-in board against each event's latest points lines, largest absolute
+    stand-in board against the latest points lines of that day's events, largest absolute
     difference first."""
     from courtline.models.baseline import baseline_board
     t = _t(spark, data_dir)
     log = _log(t, ratings=False)
     board = baseline_board(log, SL.slate_roster(log, t.league_schedule, t.teams)).withColumn(
         "model", F.lit("baseline")).withColumn("createdAt", F.current_timestamp())
-    edges = M.line_edges(board, t.odds_payloads, model="baseline")
+    tonight = M.payloads_of_day(t.odds_payloads, FT.target_date(log).select("target").scalar())
+    edges = M.line_edges(board, tonight, model="baseline")
     return edges.orderBy(F.desc(F.abs("difference")), "player", "bookmaker")
 
 
@@ -613,7 +614,7 @@ def model_roundtrip(spark, data_dir, rounds=10):
     B.save(models, scaler, spark, path)
     scaler2, models2 = B.load(spark, path)
     log = _log(t)
-    seqs = FT.latest_sequence(log, FT.eligible_players(log))
+    seqs = B.fill_missing(FT.latest_sequence(log, FT.eligible_players(log)), scaler)
     before = B.score(models, scaler, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"saved_{x}")
                                                                for _, x in B.TARGETS])
     after = B.score(models2, scaler2, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"loaded_{x}")
@@ -709,7 +710,7 @@ def tonight_projection_board(spark, data_dir, epochs=15):
     """Tonight's board from the sequence model (the stored one for these inputs,
     trained first if there is none): every slate player with a complete
     ten-game window is scored, outputs are clamped, summed and
-    rounded, players ruled out are dropped and each player keeps one row."""
+    rounded, players ruled out for that day are dropped and each player keeps one row."""
     from courtline.models import sequence as SQ
     t = _t(spark, data_dir)
     log = _log(t)
@@ -726,7 +727,7 @@ def tonight_projection_board(spark, data_dir, epochs=15):
                          F.col("REB").alias("Proj_REB"), F.col("AST").alias("Proj_AST"),
                          F.col("PRA").alias("Total_PRA"), F.lit("lstm").alias("model"),
                          F.current_timestamp().alias("createdAt"))
-    board = SL.drop_ruled_out(board, t.injury_reports)
+    board = SL.drop_ruled_out_that_day(board, t.injury_reports)
     return R.dedupe_board(board).select("Name", "Team", "Opp", "Game_Date", "Game_Time", "Proj_PTS", "Proj_REB",
                                         "Proj_AST", "Total_PRA")
 

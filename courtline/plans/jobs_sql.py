@@ -15,7 +15,8 @@ pl AS (
   SELECT *, CASE WHEN description IS NOT NULL THEN description
                  WHEN name NOT IN ('Over', 'Under') THEN name END AS player
   FROM outcomes
-  WHERE payloadId IN (SELECT payloadId FROM latest) AND market = 'player_points' AND line IS NOT NULL),
+  WHERE payloadId IN (SELECT payloadId FROM latest) AND market = 'player_points' AND line IS NOT NULL
+    AND CAST(timezone('America/New_York', commence_time) AS DATE) = (SELECT max(Game_Date) FROM board_rows)),
 lines AS (
   SELECT player, bookmaker, arg_min(line, (fetchedAt, payloadId, bm_pos, mk_pos, pos)) AS line
   FROM pl WHERE player IS NOT NULL GROUP BY player, bookmaker)

@@ -58,8 +58,12 @@ def write_per_player(log: DataFrame, path: str) -> DataFrame:
 
     Rows are shuffled by folder first, so every player's files come from one
     task and each folder holds one file; a player's career is bounded, so no
-    task grows with the league.  Returns one row per player with its row count."""
-    tagged = log.withColumn("folder", player_folder("personId", "firstName", "lastName"))
+    task grows with the league.  The name is that of the player's latest row, as
+    spellings vary over a career.  Returns one row per player with its row count."""
+    latest = F.struct("gameDate", "gameId")
+    folders = log.groupBy("personId").agg(F.max_by(F.struct("firstName", "lastName"), latest).alias("named")).select(
+        "personId", player_folder("personId", "named.firstName", "named.lastName").alias("folder"))
+    tagged = log.join(folders, "personId")
     tagged.repartition("folder").write.mode("errorifexists").partitionBy("folder").parquet(path)
     written = log.sparkSession.read.parquet(path)
     return written.groupBy("personId", "folder").agg(F.count(F.lit(1)).alias("rows"))

@@ -13,8 +13,8 @@ UNION ALL SELECT 'team_games', count(*), 'teamId', 'gameDate' FROM team_games
 WRITE_PER_PLAYER_SQL = f"""
 WITH {CLEAN_LOG_CTE}
 SELECT personId,
-       regexp_replace(CAST(personId AS VARCHAR) || '_' || firstName || '_' || lastName, '[^A-Za-z0-9_\\-]', '', 'g')
-         AS folder,
+       regexp_replace(CAST(personId AS VARCHAR) || '_' || arg_max(firstName || '_' || lastName, (gameDate, gameId)),
+                      '[^A-Za-z0-9_\\-]', '', 'g') AS folder,
        count(*) AS rows
-FROM log GROUP BY ALL
+FROM log GROUP BY personId
 """

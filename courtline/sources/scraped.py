@@ -9,6 +9,8 @@ leaves its task); game-log cleaning is native column expressions.
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -97,7 +99,7 @@ class _PlayerIndexParser(HTMLParser):
         link = row["th_link"] if row["has_th"] else row["any_link"]
         if link is None:
             return
-        slug = link["href"].rsplit("/", 1)[-1].replace(".html", "")
+        slug = PurePosixPath(urlsplit(link["href"]).path).name.removesuffix(".html")
         name = "".join(s.strip() for s in link["text"])
         self.rows.append((name, slug, row.get("year_max", "")))
 
