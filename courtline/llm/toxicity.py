@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import math
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,13 +70,18 @@ class ToxicityModel:
         return -math.expm1(-sum(z if z > 30 else math.log1p(math.exp(z)) for z in self.sentences(text)))
 
 
-def telling_features(docs: list[set[str]], toxic: np.ndarray, least_docs: int, least_sigma: float) -> dict[str, int]:
-    """Numbers of the features that toxic documents hold far more often than chance explains."""
-    held, bad = Counter(), Counter()
-    for features, label in zip(docs, toxic.tolist(), strict=True):
-        held.update(features)
-        if label:
-            bad.update(features)
+def telling_features(lines: Callable[[int], list[set[str]]], toxic: np.ndarray, least_docs: int, least_sigma: float) -> dict[str, int]:
+    """Numbers of the features that toxic documents hold far more often than chance explains.
+
+    ``lines`` gives the features of a document by sentence.  Only what stands in two toxic
+    documents or more is counted in the others, which keeps the counts small.
+    """
+    bad, held = Counter(), Counter()
+    for doc in np.flatnonzero(toxic).tolist():
+        bad.update(set().union(*lines(doc)))
+    bad = Counter({feature: n for feature, n in bad.items() if n > 1})
+    for doc in range(len(toxic)):
+        held.update(bad.keys() & set().union(*lines(doc)))
     share = toxic.mean()
     found = [f for f, n in held.items() if n >= least_docs and bad[f] - n * share >= least_sigma * math.sqrt(n * share * (1 - share))]
     return {feature: number for number, feature in enumerate(sorted(found))}
@@ -95,12 +101,14 @@ def train_toxicity(labelled: DataFrame, per_label: int = 3000, most_chars: int =
     drawn = Counter(row["toxic"] for row in rows)
     if len(drawn) < 2:
         return ToxicityModel(-30.0, WordWeights({}))
-    of_word = functools.cache(word_features)
-    held = [[{f for word in set(line.split()) for f in of_word(word)} for line in row["text"].encode().translate(SENTENCES).split(b"\n") if line.strip()]
-            for row in rows]
+    of_word = functools.lru_cache(maxsize=50_000)(word_features)
+
+    def features(doc: int) -> list[set[str]]:
+        return [{f for word in line.split() for f in of_word(word)} for line in rows[doc]["text"].encode().translate(SENTENCES).split(b"\n") if line.strip()]
+
     toxic = np.array([row["toxic"] for row in rows])
-    number = telling_features([set().union(*doc) for doc in held], toxic, least_docs, least_sigma)
-    lines = [(doc, [number[f] for f in line if f in number]) for doc, part in enumerate(held) for line in part]
+    number = telling_features(features, toxic, least_docs, least_sigma)
+    lines = [(doc, [number[f] for f in line & number.keys()]) for doc in range(len(rows)) for line in features(doc)]
     doc_of = np.array([doc for doc, _ in lines], np.int64)
     feature = np.array([f for _, found in lines for f in found], np.int64)
     line = np.repeat(np.arange(len(lines)), [len(found) for _, found in lines])
