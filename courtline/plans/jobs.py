@@ -660,7 +660,7 @@ def store_sequence_model(t: Tables, epochs: int, model: dict) -> None:
     src.getFileSystem(t.spark.sparkContext._jsc.hadoopConfiguration()).rename(src, dst)
 
 
-def sequence_model(t: Tables, epochs: int = 15) -> dict:
+def sequence_model(t: Tables, epochs: int = 200) -> dict:
     """The LSTM for this version of the inputs: the stored one when it exists,
     otherwise trained now and stored, so nightly scoring needs no retraining."""
     from courtline.models import sequence as SQ
@@ -673,10 +673,10 @@ def sequence_model(t: Tables, epochs: int = 15) -> dict:
     return model
 
 
-def train_sequence_model(spark, data_dir, epochs=15):
+def train_sequence_model(spark, data_dir, epochs=200):
     """Train the two-layer LSTM on ten-game sequences, store it for scoring,
-    and report hold-out error per target.  ``epochs`` is the full-batch
-    training budget (the production setting is 200)."""
+    and report hold-out error per target.  ``epochs`` is a limit:
+    training ends once held-back players gain nothing."""
     from courtline.models import sequence as SQ
     t = _t(spark, data_dir)
     split = _split_sequences(t)
@@ -697,16 +697,16 @@ def pooled_training_rows(log: DataFrame) -> DataFrame:
     return rows.na.drop()
 
 
-def train_pooled_network(spark, data_dir, epochs=60):
+def train_pooled_network(spark, data_dir, epochs=800):
     """Train one network for all players on rolling means, roles and matchup
-    context; report hold-out error per target.  ``epochs`` is the full-batch
-    budget (the production setting is 800)."""
+    context; report hold-out error per target.  ``epochs`` is a limit, as
+    for the sequence model."""
     from courtline.models import sequence as SQ
     _, report = SQ.train_pooled_network(pooled_training_rows(_log(_t(spark, data_dir))), epochs=epochs)
     return report
 
 
-def tonight_projection_board(spark, data_dir, epochs=15):
+def tonight_projection_board(spark, data_dir, epochs=200):
     """Tonight's board from the sequence model (the stored one for these inputs,
     trained first if there is none): every slate player with a complete
     ten-game window is scored, outputs are clamped, summed and

@@ -103,23 +103,36 @@ def test_per_player_linear_equals_single_process_fit(spark):
         assert got[p]["n_train"] == 9 and got[p]["n_test"] == 3
 
 
-def test_full_batch_gradient_is_partition_independent(spark):
-    from courtline.models.gradient import partition_gradients
+def _linear_rows(spark, n=600):
     rng = np.random.default_rng(4)
-    x = rng.normal(size=(50, 3))
-    y = rng.normal(size=(50, 2))
+    x = rng.normal(size=(n, 3))
+    y = x @ np.array([[1.0, 0.0], [-2.0, 0.5], [0.0, 1.0]])
     pdf = pd.DataFrame({"x0": x[:, 0], "x1": x[:, 1], "x2": x[:, 2], "y0": y[:, 0], "y1": y[:, 1]})
-    params = N.init_mlp([3, 4, 2], seed=0)
+    pdf["check"] = np.arange(n) % 10 == 0
 
     def arrays(df):
         return df[["x0", "x1", "x2"]].to_numpy(), df[["y0", "y1"]].to_numpy()
 
-    want_loss, want_grad = N.mlp_loss_and_grad(params, x, y)
-    for parts in (1, 5):
-        loss, grad, n = partition_gradients(spark.createDataFrame(pdf).repartition(parts), params,
-                                            N.mlp_loss_and_grad, arrays)
-        flat = np.concatenate([want_grad[k].ravel() for k in sorted(want_grad)])
-        assert n == 50 and loss == pytest.approx(want_loss) and np.allclose(grad, flat)
+    return spark.createDataFrame(pdf), arrays, x, y
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_averaged_training_learns_a_planted_relation(spark, partitions):
+    from courtline.models.gradient import train_averaged
+    rows, arrays, x, y = _linear_rows(spark)
+    weights, history = train_averaged(rows, N.init_mlp([3, 2], seed=0), N.mlp_loss_and_grad, arrays, 150, 0.05,
+                                      partitions=partitions)
+    assert history[-1] < history[0]
+    assert np.abs(N.mlp_forward(weights, x)[-1] - y).max() < 0.3
+
+
+def test_training_keeps_the_starting_weights_when_nothing_helps(spark):
+    from courtline.models.gradient import train_averaged
+    rows, arrays, x, y = _linear_rows(spark)
+    exact = {"W0": np.array([[1.0, 0.0], [-2.0, 0.5], [0.0, 1.0]]), "b0": np.zeros(2)}
+    weights, history = train_averaged(rows, exact, N.mlp_loss_and_grad, arrays, 50, 0.05, patience=2)
+    assert len(history) < 50
+    assert np.allclose(weights["W0"], exact["W0"], atol=1e-2)
 
 
 def test_pca_matches_numpy(spark):
