@@ -59,6 +59,20 @@ def hhmm_time(text: Column | str) -> Column:
                                                                    F.lit("yyyy-MM-dd H:mm")))
 
 
+def box_score_time(text: Column | str) -> Column:
+    """UTC wall-clock time of a box score's date text, or null when it has no valid one.
+
+    A text with an offset is converted; one without is taken as UTC already, whatever
+    the session's zone is."""
+    c = F.col(text) if isinstance(text, str) else text
+
+    def parsed(layout):
+        return F.try_to_timestamp(c, F.lit(layout)).cast("timestamp_ntz")
+
+    moved = F.convert_timezone(F.current_timezone(), F.lit("UTC"), parsed("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    return F.coalesce(parsed("yyyy-MM-dd HH:mm:ss"), moved, parsed("yyyy-MM-dd"), parsed("MM/dd/yyyy HH:mm"))
+
+
 # Timestamp layouts met in landed files, tried in order.
 EVENT_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm",
                       "MM/dd/yyyy HH:mm", "yyyy-MM-dd")

@@ -156,3 +156,16 @@ s AS (SELECT personId, gameId, CAST(year(gd) + CASE WHEN month(gd) >= 7 THEN 1 E
       FROM d WHERE gd IS NOT NULL)
 SELECT * FROM s WHERE season BETWEEN 2024 AND 2026
 """
+
+NORMALIZE_EVENT_TIMES_SQL = r"""
+WITH parsed AS (
+  SELECT personId, gameId, recordedAt,
+         CASE WHEN regexp_full_match(gameDateTimeEst, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d[+-]\d\d:\d\d')
+              THEN timezone('UTC', try_cast(gameDateTimeEst AS TIMESTAMPTZ))
+              WHEN regexp_full_match(gameDateTimeEst, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?')
+              THEN try_cast(gameDateTimeEst AS TIMESTAMP)
+              WHEN regexp_full_match(gameDateTimeEst, '\d\d/\d\d/\d{4} \d\d:\d\d')
+              THEN try_strptime(gameDateTimeEst, '%m/%d/%Y %H:%M') END AS event_time
+  FROM player_games)
+SELECT * FROM parsed WHERE event_time IS NOT NULL
+"""

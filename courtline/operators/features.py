@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import full_name
+from courtline.functions.columns import full_name, season_end_year
 
 SEQUENCE_FEATURES = ("points", "reboundsTotal", "assists", "numMinutes", "fieldGoalsAttempted",
                      "opp_off", "opp_def", "opp_pace", "home")
@@ -286,3 +286,26 @@ def label_over_under(lag_rows: DataFrame, lines: DataFrame, min_rows: int = 10)
     joined = keyed.join(lines, "player_key")
     joined = joined.withColumn("_n", F.count(F.lit(1)).over(w_player_all())).filter(F.col("_n") >= min_rows)
     return joined.withColumn("label", (F.col("target") > F.col("line")).cast("int")).drop("_n")
+
+
+def season_player_stats(log: DataFrame) -> DataFrame:
+    """Season totals per player with true shooting, turnover and usage rates.
+
+    Usage compares a player with everyone on the same side of the same games.  A side is
+    told by game and venue, so a missing team name does no harm, and holds one
+    roster at most, so its window stays small."""
+    sums = {"minutes": "numMinutes", "points": "points", "fga": "fieldGoalsAttempted", "fta": "freeThrowsAttempted",
+            "tov": "turnovers"}
+    side = Window.partitionBy("gameId", "home")
+    rows = log.select("personId", season_end_year(F.col("gameDate")).alias("season"), "gameId", "home",
+                      *[F.coalesce(c, F.lit(0.0)).alias(n) for n, c in sums.items()])
+    rows = rows.select("*", *[F.sum(n).over(side).alias(f"side_{n}") for n in sums if n != "points"])
+    totals = rows.groupBy("personId", "season").agg(
+        F.count_if(F.col("minutes") > 0).alias("games"), *[F.sum(n).alias(n) for n in sums],
+        *[F.sum(f"side_{n}").alias(f"side_{n}") for n in sums if n != "points"])
+    tsa, side_tsa = (F.col(f"{s}fga") + 0.44 * F.col(f"{s}fta") for s in ("", "side_"))
+    used, side_used = tsa + F.col("tov"), side_tsa + F.col("side_tov")
+    return totals.select(
+        "personId", "season", "games", *sums, F.try_divide("points", 2 * tsa).alias("ts_pct"),
+        F.try_divide(100 * F.col("tov"), used).alias("tov_pct"),
+        F.try_divide(100 * used * F.col("side_minutes") / 5, F.col("minutes") * side_used).alias("usg_pct"))

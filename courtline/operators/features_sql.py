@@ -191,3 +191,22 @@ j AS (SELECT k.personId, k.gameId, k.target, fl.line, count(*) OVER (PARTITION B
       FROM k JOIN fl ON lower(k.firstName || ' ' || k.lastName) = fl.player_key)
 SELECT personId, gameId, line, CAST(target > line AS INTEGER) AS label FROM j WHERE n >= 10
 """
+
+SEASON_PLAYER_STATS_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+r AS (
+  SELECT personId, gameId, coalesce(home, -1) AS side, year(gameDate) + CAST(month(gameDate) >= 7 AS INTEGER) AS season,
+         coalesce(numMinutes, 0) AS minutes, coalesce(points, 0) AS points, coalesce(turnovers, 0) AS tov,
+         coalesce(fieldGoalsAttempted, 0) AS fga, coalesce(freeThrowsAttempted, 0) AS fta
+  FROM log),
+sides AS (SELECT gameId, side, sum(minutes) AS m, sum(fga + 0.44 * fta) AS tsa, sum(tov) AS tov FROM r GROUP BY ALL),
+s AS (
+  SELECT personId, season, count(*) FILTER (minutes > 0) AS games, sum(r.minutes) AS minutes, sum(points) AS points,
+         sum(fga) AS fga, sum(fta) AS fta, sum(r.tov) AS tov, sum(sides.m) AS t_m, sum(sides.tsa + sides.tov) AS t_used
+  FROM r JOIN sides USING (gameId, side) GROUP BY personId, season)
+SELECT personId, CAST(season AS INTEGER) AS season, games, minutes, points, fga, fta, tov,
+       points / nullif(2 * (fga + 0.44 * fta), 0) AS ts_pct,
+       100 * tov / nullif(fga + 0.44 * fta + tov, 0) AS tov_pct,
+       100 * (fga + 0.44 * fta + tov) * t_m / 5 / nullif(minutes * t_used, 0) AS usg_pct
+FROM s
+"""

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.columns import clamp_zero, hhmm_time, round_half_even, round_half_up
+from courtline.functions.columns import clamp_zero, full_name, hhmm_time, round_half_even, round_half_up
+from courtline.functions.ranking import number_rows
 
 STAT_PAIRS = (("PTS", "pts"), ("REB", "reb"), ("AST", "ast"))
 
@@ -137,9 +138,7 @@ def order_slate(boards: DataFrame, k: int = 15, model: str = "lstm") -> DataFram
 
 def sort_board(boards: DataFrame, column: str = "Proj_PTS", descending: bool = True) -> DataFrame:
     """The latest day's board sorted like the website: null numbers as 0, text by
-    case- and accent-insensitive Unicode collation; ties by name, then createdAt.
-
-    The rank is a window over one day's board, bounded by one slate's roster."""
+    case- and accent-insensitive Unicode collation; ties by name, then createdAt."""
     day = boards.filter(F.col("Game_Date") == boards.agg(F.max("Game_Date")).scalar())
     dtype = dict(day.dtypes)[column]
     if dtype in ("double", "float", "int", "bigint", "smallint", "tinyint") or dtype.startswith("decimal"):
@@ -147,8 +146,8 @@ def sort_board(boards: DataFrame, column: str = "Proj_PTS", descending: bool = T
     else:
         key = F.collate(F.col(column), "UNICODE_CI_AI")
     key = key.desc() if descending else key.asc()
-    w = Window.orderBy(key, F.collate(F.col("Name"), "UNICODE_CI_AI").asc(), F.asc("createdAt"))
-    return day.select(F.row_number().over(w).cast("int").alias("rank"), "model", "Name", "Proj_PTS", "Total_PRA")
+    rows = day.orderBy(key, F.collate(F.col("Name"), "UNICODE_CI_AI").asc(), F.asc("createdAt"))
+    return number_rows(rows.select("model", "Name", "Proj_PTS", "Total_PRA"), "rank")
 
 
 def search_board(boards: DataFrame, term: str = "an") -> DataFrame:
@@ -185,3 +184,23 @@ def approx_distinct_opponents(log: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ count of distinct players faced by each opponent team."""
     return (log.filter(F.col("opponentteamName").isNotNull()).groupBy("opponentteamName")
             .agg(F.approx_count_distinct("personId", rsd).alias("players")))
+
+
+def insight_leaderboards(boards: DataFrame, current: DataFrame, edges: DataFrame, k: int = 20,
+                         min_points: float = 10.0) -> DataFrame:
+    """Three ranked boards of the daily review: highest projected totals (``pra``), soonest games of
+    players above ``min_points`` (``soonest``) and all line edges by signed difference (``edges``)."""
+    day = dedupe_board(boards.filter(F.col("model") == "lstm"))
+    day = day.filter(F.col("Game_Date") == day.agg(F.max("Game_Date")).scalar())
+    soon = current.filter((F.col("model") == "linear") & (F.col("predictedPoints") > min_points))
+    ranked = {
+        "pra": day.orderBy(F.desc("Total_PRA"), "Name", "Team").limit(k).select(
+            F.col("Name").alias("name"), F.col("Total_PRA").alias("value")),
+        "soonest": soon.orderBy("Date", F.asc_nulls_last("MSE"), "personId").limit(k).select(
+            full_name("firstName", "lastName").alias("name"), F.col("predictedPoints").alias("value")),
+        "edges": edges.orderBy(F.desc("difference"), "player", "bookmaker").select(
+            F.col("player").alias("name"), F.col("difference").alias("value")),
+    }
+    parts = [number_rows(rows, "rank").select(F.lit(board).alias("board"), "rank", "name", "value")
+             for board, rows in ranked.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

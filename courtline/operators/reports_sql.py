@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the accuracy reports, board views and prediction jobs."""
 
-from courtline.operators.markets_sql import CURRENT_PREDICTIONS_CTE
+from courtline.operators.markets_sql import CURRENT_PREDICTIONS_CTE, LINE_EDGES_CTE
 
 
 def _mae(actual: str, proj: str) -> str:
@@ -130,3 +130,18 @@ f AS (
   FROM raw)
 SELECT * FROM f WHERE NOT (PTS = 0 AND REB = 0 AND AST = 0)
 """
+
+INSIGHT_LEADERBOARDS_SQL = f"""
+WITH {_DEDUPED}, {CURRENT_PREDICTIONS_CTE}, {LINE_EDGES_CTE},
+pra AS (
+  SELECT row_number() OVER (ORDER BY Total_PRA DESC, Name, Team) AS rank, Name AS name, Total_PRA AS value
+  FROM deduped WHERE model = 'lstm' AND Game_Date = (SELECT max(Game_Date) FROM deduped WHERE model = 'lstm')),
+soonest AS (
+  SELECT row_number() OVER (ORDER BY Date, MSE NULLS LAST, personId) AS rank,
+         firstName || ' ' || lastName AS name, predictedPoints AS value
+  FROM current WHERE model = 'linear' AND predictedPoints > 10)
+SELECT 'pra' AS board, CAST(rank AS INTEGER) AS rank, name, value FROM pra WHERE rank <= 20
+UNION ALL SELECT 'soonest', CAST(rank AS INTEGER), name, value FROM soonest WHERE rank <= 20
+UNION ALL SELECT 'edges', CAST(row_number() OVER (ORDER BY difference DESC, player, bookmaker) AS INTEGER),
+                 player, difference FROM edges
+"""

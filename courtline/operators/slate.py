@@ -234,3 +234,12 @@ def name_schedule(games: DataFrame, teams: DataFrame, home_id: str = "homeTeamId
                .withColumn(f"{side}_nickname", F.substring_index(full, " ", -1))
                .drop(f"_{side}_id", f"_{side}_name"))
     return out
+
+
+def live_slate(scoreboard: DataFrame, teams: DataFrame, slate_date: str) -> DataFrame:
+    """One date's scoreboard games with both sides' nicknames; an unknown or missing id is ``Unknown``."""
+    games = scoreboard.filter(F.col("gameDate") == slate_date)
+    for side, team_id in (("away", "visitorTeamId"), ("home", "homeTeamId")):
+        names = teams.select(F.col("teamId").alias(team_id), F.col("nickname").alias(side))
+        games = games.join(F.broadcast(names), team_id, "left").fillna("Unknown", [side])
+    return games.select("scoreboardId", "away", "home", F.col("statusText").alias("game_time"))

@@ -185,3 +185,10 @@ SELECT r.personId, r.opponent, n.avg_points, n.avg_rebounds, n.avg_assists, n.av
 FROM roster r JOIN newest n USING (personId) LEFT JOIN roles ro USING (personId)
 LEFT JOIN form fo ON upper(substr(r.opponent, 1, 3)) = fo.opp_code
 """
+
+LIVE_SLATE_SQL = """
+SELECT scoreboardId, coalesce(a.nickname, 'Unknown') AS away, coalesce(h.nickname, 'Unknown') AS home,
+       statusText AS game_time
+FROM scoreboard_games g LEFT JOIN teams a ON a.teamId = g.visitorTeamId LEFT JOIN teams h ON h.teamId = g.homeTeamId
+WHERE gameDate = '2026-03-09'
+"""

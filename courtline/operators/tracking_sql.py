@@ -74,3 +74,27 @@ FROM stacked s
 LEFT JOIN board_xgb x ON s.Game_Date = x.Game_Date AND s.Name = x.Name AND s.Team = x.Team AND s.Opp = x.Opp
 LEFT JOIN unique_actuals u ON s.Name = u.Name AND s.Game_Date = u.Game_Date AND s.Opp = u.Opp
 """
+
+_LEDGER = """Game_Date, Name, Team, Opp, Game_Time, Proj_PTS, Proj_REB, Proj_AST, Total_PRA, XGB_PTS, XGB_REB,
+       XGB_AST, XGB_PRA, Actual_PTS, Actual_REB, Actual_AST, Actual_PRA"""
+
+LEDGER_COMPACTION_SQL = f"""
+WITH versions AS (
+  SELECT {_LEDGER}, writtenAt AS moment, 0 AS is_change, rowId AS number FROM ledger_snapshots
+  UNION ALL SELECT {_LEDGER}, changedAt, 1, changeId FROM ledger_changes)
+SELECT {_LEDGER} FROM versions
+QUALIFY row_number() OVER (PARTITION BY Game_Date, Name, Team, Opp
+                           ORDER BY moment DESC, is_change DESC, number DESC) = 1
+"""
+
+OVER_UNDER_HIT_RATE_SQL = """
+WITH results AS (
+  SELECT Game_Date, Name, Team, Opp, any_value(Actual_PTS) AS result FROM projection_ledger
+  WHERE Actual_PTS IS NOT NULL GROUP BY ALL HAVING count(DISTINCT Actual_PTS) = 1),
+counts AS (
+  SELECT bookmaker, Game_Date, count(*) AS edges, count(result) AS settled,
+         count(*) FILTER (result = line) AS pushes,
+         count(*) FILTER ((result > line AND recommendation = 1) OR (result < line AND recommendation = 0)) AS hits
+  FROM published_edges LEFT JOIN results USING (Game_Date, Name, Team, Opp) GROUP BY bookmaker, Game_Date)
+SELECT *, hits / nullif(settled - pushes, 0) AS hit_rate FROM counts
+"""

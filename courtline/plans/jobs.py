@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.functions.columns import box_score_time
 from courtline.operators import cleaning as C
 from courtline.operators import features as FT
 from courtline.operators import markets as M
@@ -120,6 +121,13 @@ def tag_recent_seasons(spark, data_dir, as_of="2026-03-08"):
     return C.tag_recent_seasons(_t(spark, data_dir).player_games, as_of)
 
 
+def normalize_event_times(spark, data_dir):
+    """Each box-score row with its mixed date text as one comparable UTC time; rows without a valid one go."""
+    rows = _t(spark, data_dir).player_games.select(
+        "personId", "gameId", "recordedAt", box_score_time("gameDateTimeEst").alias("event_time"))
+    return rows.filter(F.col("event_time").isNotNull())
+
+
 # --- features -------------------------------------------------------------
 
 def training_horizon(spark, data_dir):
@@ -204,6 +212,11 @@ def label_over_under(spark, data_dir):
         "personId", "gameId", "line", "label")
 
 
+def season_player_stats(spark, data_dir):
+    """Season totals and shooting, turnover and usage rates of every player."""
+    return FT.season_player_stats(_log(_t(spark, data_dir)))
+
+
 # --- slate ------------------------------------------------------------------
 
 def localize_schedule(spark, data_dir, slate_date="2026-03-09"):
@@ -216,6 +229,12 @@ def schedule_sides(spark, data_dir):
     return SL.schedule_sides(_t(spark, data_dir).league_schedule).select("scheduleId", "home", "team", "opponent")
 
 
+def live_slate(spark, data_dir, slate_date="2026-03-09"):
+    """One date's scoreboard games with team names in place of ids."""
+    t = _t(spark, data_dir)
+    return SL.live_slate(t.scoreboard_games, t.teams, slate_date)
+
+
 def slate_roster(spark, data_dir):
     """Tonight's roster: active, eligible players whose current team plays on the slate."""
     t = _t(spark, data_dir)
@@ -400,6 +419,19 @@ def top_projected_players(spark, data_dir):
     return R.top_projected_players(R.current_predictions(_t(spark, data_dir).player_predictions))
 
 
+def insight_leaderboards(spark, data_dir):
+    """The daily review's boards: highest totals, soonest games, edges by signed difference."""
+    t = _t(spark, data_dir)
+    return R.insight_leaderboards(t.model_boards, R.current_predictions(t.player_predictions),
+                                  M.line_edges(t.model_boards, t.odds_payloads))
+
+
+def over_under_hit_rate(spark, data_dir):
+    """Per bookmaker and date, how often results landed on the recommended side of published edges."""
+    t = _t(spark, data_dir)
+    return TR.over_under_hit_rate(t.published_edges, t.projection_ledger)
+
+
 def dedupe_board(spark, data_dir):
     """One board row per model, player, team and date."""
     return R.dedupe_board(_t(spark, data_dir).model_boards).select(
@@ -489,6 +521,16 @@ def update_accuracy_ledger(spark, data_dir):
                                     _log(t))
 
 
+def ledger_compaction(spark, data_dir):
+    """Fold the ledger's snapshots and change log into one new snapshot; readers switch to it once it is whole."""
+    t = _t(spark, data_dir)
+    store = _store(spark, data_dir, "compacted_ledger")
+    release = store.new_release()
+    store.write(release, "ledger", TR.compact_ledger(t.ledger_snapshots, t.ledger_changes))
+    store.commit(release)
+    return store.read("ledger", release)
+
+
 def serving_tables(t: Tables) -> dict[str, DataFrame]:
     """The four serving tables of one day, before ids and load time."""
     from courtline.sources import serving as SV
@@ -514,6 +556,17 @@ def publish_serving_tables(spark, data_dir, created_at=None):
     return store.read("projections", release)
 
 
+SHOWN_COLUMNS = {"name": "name", "team": "team", "opp": "opponent", "proj_pts": "points", "proj_reb": "rebounds",
+                 "proj_ast": "assists", "total_pra": "pra", "game_date": "date"}
+
+
+def read_serving_table(spark, data_dir, table="projections", columns=None, order=()):
+    """Publish the day's serving tables, then read one as the website does: chosen columns, renamed and sorted."""
+    from courtline.sources import serving as SV
+    publish_serving_tables(spark, data_dir)
+    return SV.read_serving(_store(spark, data_dir, "serving"), table, columns or SHOWN_COLUMNS, order)
+
+
 # --- streams ------------------------------------------------------------------
 
 def _stream_root(spark, data_dir, name):

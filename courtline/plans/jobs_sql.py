@@ -25,3 +25,10 @@ SELECT l.player, l.bookmaker, b.projection, l.line, b.projection - l.line AS dif
 FROM board b JOIN lines l ON b.Name = l.player
 WHERE b.projection - l.line <> 0 AND b.projection <> 0
 """
+
+READ_SERVING_TABLE_SQL = """
+SELECT Name AS name, Team AS team, Opp AS opponent, Proj_PTS AS points, Proj_REB AS rebounds, Proj_AST AS assists,
+       Total_PRA AS pra, strftime(Game_Date, '%Y-%m-%d') AS date
+FROM (SELECT DISTINCT * FROM model_boards WHERE model = 'lstm')
+WHERE Game_Date = (SELECT max(Game_Date) FROM model_boards WHERE model = 'lstm')
+"""

@@ -64,9 +64,23 @@ SCHEMAS: dict[str, T.StructType] = {
         ("playerteamName", S), ("opponentteamName", S), ("Date", TSN), ("predictedPoints", D),
         ("MSE", D), ("confidence", D), ("createdAt", TS),
     ),
+    "published_edges": _schema(
+        ("edgeId", L), ("publishedAt", TS), ("Game_Date", DT), ("Name", S), ("Team", S), ("Opp", S),
+        ("bookmaker", S), ("projection", D), ("line", D), ("recommendation", I),
+    ),
+    "scoreboard_games": _schema(
+        ("scoreboardId", L), ("gameDate", S), ("homeTeamId", L), ("visitorTeamId", L), ("statusText", S),
+    ),
+    "scraped_pages": _schema(("pageId", L), ("url", S), ("fetchedAt", TS), ("html", S)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 
+# Both hold versions of ledger rows.
+SCHEMAS["ledger_snapshots"] = T.StructType([*_schema(("rowId", L), ("snapshot", I), ("writtenAt", TS)),
+                                            *SCHEMAS["projection_ledger"]])
+SCHEMAS["ledger_changes"] = T.StructType([*_schema(("changeId", L), ("changedAt", TS)),
+                                          *SCHEMAS["projection_ledger"]])
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

@@ -14,7 +14,8 @@ from collections import Counter
 import duckdb
 
 VIEW_TABLES = ("teams", "league_schedule", "players", "player_games", "team_games", "injury_reports",
-               "odds_payloads", "projection_ledger", "model_boards", "player_predictions", "pages")
+               "odds_payloads", "projection_ledger", "model_boards", "player_predictions", "pages",
+               "published_edges", "ledger_snapshots", "ledger_changes", "scoreboard_games")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
