@@ -156,14 +156,18 @@ def search_board(boards: DataFrame, term: str = "an") -> DataFrame:
         "model", "Name", "Game_Date", "Total_PRA", "createdAt")
 
 
-def finalize_projections(raw: DataFrame, stats=("PTS", "REB", "AST"), prefix: str = "raw_") -> DataFrame:
+def finalize_projections(raw: DataFrame, stats=("PTS", "REB", "AST"), prefix: str = "raw_",
+                         keep_zeros: bool = False) -> DataFrame:
     """Board numbers from raw model outputs: clamp at 0 (NaN and null as 0), sum
-    PRA before rounding, round half to even at 2 decimals, drop all-zero rows."""
+    PRA before rounding, round half to even at 2 decimals, drop all-zero rows
+    (unless ``keep_zeros``)."""
     clamped = {s: clamp_zero(F.col(f"{prefix}{s}")) for s in stats}
     pra = clamped[stats[0]] + clamped[stats[1]] + clamped[stats[2]]
     out = raw.select(*[c for c in raw.columns if not c.startswith(prefix)],
                      *[round_half_even(clamped[s], 2).alias(s) for s in stats],
                      round_half_even(pra, 2).alias("PRA"))
+    if keep_zeros:
+        return out
     return out.filter(~((F.col(stats[0]) == 0) & (F.col(stats[1]) == 0) & (F.col(stats[2]) == 0)))
 
 

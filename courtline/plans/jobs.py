@@ -395,7 +395,7 @@ def refresh_player_predictions(spark, data_dir):
     cols = ("model", "personId", "predictionId", "firstName", "lastName", "playerteamName", "opponentteamName",
             "Date", "predictedPoints", "MSE", "confidence", "createdAt")
     updates = R.current_predictions(_t(spark, data_dir).player_predictions).select(*cols)
-    store = _store(spark, data_dir, "predictions")
+    store = snapshot_store(spark, data_dir, "predictions")
     stored = store.read("current")
     merged = updates if stored is None else R.upsert(stored.select(*cols), updates, ["model", "personId"])
     release = store.new_release()
@@ -504,7 +504,7 @@ def tonight_line_edges(spark, data_dir):
 
 # --- stored tables: ledger snapshots and serving tables ----------------------
 
-def _store(spark, data_dir, name):
+def snapshot_store(spark, data_dir, name):
     """Snapshot store for ``name`` in the shared folder, one per landed folder."""
     import hashlib
     from courtline.session import shared_dir
@@ -517,14 +517,14 @@ def update_accuracy_ledger(spark, data_dir):
     """Fold the latest boards and actual results into the stored ledger and
     publish the result as a new ledger snapshot (never in place)."""
     t = _t(spark, data_dir)
-    return TR.write_ledger_snapshot(_store(spark, data_dir, "ledger"), t.projection_ledger, t.model_boards,
+    return TR.write_ledger_snapshot(snapshot_store(spark, data_dir, "ledger"), t.projection_ledger, t.model_boards,
                                     _log(t))
 
 
 def ledger_compaction(spark, data_dir):
     """Fold the ledger's snapshots and change log into one new snapshot; readers switch to it once it is whole."""
     t = _t(spark, data_dir)
-    store = _store(spark, data_dir, "compacted_ledger")
+    store = snapshot_store(spark, data_dir, "compacted_ledger")
     release = store.new_release()
     store.write(release, "ledger", TR.compact_ledger(t.ledger_snapshots, t.ledger_changes))
     store.commit(release)
@@ -550,7 +550,7 @@ def publish_serving_tables(spark, data_dir, created_at=None):
     """Replace all four serving tables in one release and return the projections table."""
     import datetime as dt
     from courtline.sources import serving as SV
-    store = _store(spark, data_dir, "serving")
+    store = snapshot_store(spark, data_dir, "serving")
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     release = SV.publish(store, serving_tables(_t(spark, data_dir)), created_at)
     return store.read("projections", release)
@@ -564,7 +564,7 @@ def read_serving_table(spark, data_dir, table="projections", columns=None, order
     """Publish the day's serving tables, then read one as the website does: chosen columns, renamed and sorted."""
     from courtline.sources import serving as SV
     publish_serving_tables(spark, data_dir)
-    return SV.read_serving(_store(spark, data_dir, "serving"), table, columns or SHOWN_COLUMNS, order)
+    return SV.read_serving(snapshot_store(spark, data_dir, "serving"), table, columns or SHOWN_COLUMNS, order)
 
 
 # --- streams ------------------------------------------------------------------
@@ -641,39 +641,35 @@ def per_player_forest(spark, data_dir, n_trees=200):
 
 # --- pooled models ------------------------------------------------------------
 
-def _split_sequences(t: Tables) -> DataFrame:
+def split_sequences(t: Tables) -> DataFrame:
     return FT.positional_split(FT.training_sequences(_log(t), keep_date=True))
 
 
-def train_boosted_models(spark, data_dir, rounds=20):
-    """Three boosted-tree regressors on flattened ten-game sequences, with
-    their train and hold-out error.  ``rounds`` is the boosting budget per
-    target (the production setting is 300)."""
+def train_boosted_models(spark, data_dir, rounds=300):
+    """Train and store three boosted-tree regressors on flattened ten-game sequences; their
+    train and hold-out error.  ``rounds`` is a limit: boosting ends once held-back players gain nothing."""
     from courtline.models import boosted as B
-    _, _, scored = B.train_boosted(_split_sequences(_t(spark, data_dir)), rounds=rounds)
-    return B.holdout_report(scored).withColumn("rounds", F.lit(rounds))
+    from courtline.plans import scoring
+    t = _t(spark, data_dir)
+    return B.holdout_report(scoring.train_trees(t, rounds), split_sequences(t))
 
 
-def model_roundtrip(spark, data_dir, rounds=10):
+def model_roundtrip(spark, data_dir, rounds=300):
     """Train the boosted models, save them with their scaler in the shared
     folder, reload them and score tonight's sequences with both copies; the
     reloaded predictions must equal the in-memory ones."""
-    import uuid
     from courtline.models import boosted as B
-    from courtline.session import shared_dir
+    from courtline.plans import scoring
     t = _t(spark, data_dir)
-    scaler, models, _ = B.train_boosted(_split_sequences(t), rounds=rounds)
-    path = f"{shared_dir(spark).rstrip('/')}/models/boosted-{uuid.uuid4().hex[:12]}"
-    B.save(models, scaler, spark, path)
-    scaler2, models2 = B.load(spark, path)
+    saved = scoring.train_trees(t, rounds)
+    loaded = scoring.newest(t, "xgb", scoring.train_trees, B.load)
     log = _log(t)
-    seqs = B.fill_missing(FT.latest_sequence(log, FT.eligible_players(log)), scaler)
-    before = B.score(models, scaler, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"saved_{x}")
-                                                               for _, x in B.TARGETS])
-    after = B.score(models2, scaler2, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"loaded_{x}")
-                                                                for _, x in B.TARGETS])
+    seqs = B.fill_missing(FT.latest_sequence(log, FT.eligible_players(log)), saved.scaler)
+    tags = [tag for _, tag, _ in B.TARGETS]
+    before, after = (B.score(model, seqs).select("personId", *[F.col(f"pred_{x}").alias(f"{name}_{x}") for x in tags])
+                     for name, model in (("saved", saved), ("loaded", loaded)))
     same = F.lit(True)
-    for _, x in B.TARGETS:
+    for x in tags:
         same = same & (F.col(f"saved_{x}") == F.col(f"loaded_{x}"))
     return before.join(after, "personId").withColumn("identical", same)
 
@@ -685,57 +681,14 @@ def reduce_dimensions(spark, data_dir):
     return pca(rows, ["points", "reboundsTotal", "assists", "numMinutes"], ["personId", "gameId"])
 
 
-def _model_path(t: Tables, epochs: int) -> str | None:
-    """Where the LSTM trained on this version of the inputs with this budget is stored."""
-    from courtline.plans.store import fingerprint
-    from courtline.session import shared_dir
-    from courtline.sources.tables import table_path
-    base = shared_dir(t.spark, required=False)
-    if not base:
-        return None
-    key = fingerprint(t.spark, [table_path(t.data_dir, "player_games"), table_path(t.data_dir, "team_games")])
-    return f"{base.rstrip('/')}/models/lstm-{key}-e{epochs}"
-
-
-def store_sequence_model(t: Tables, epochs: int, model: dict) -> None:
-    """Store a trained LSTM for these inputs unless one is stored already
-    (written to a staging folder, then renamed into place)."""
-    import uuid
-    from courtline.models import sequence as SQ
-    from courtline.plans.store import exists
-    final = _model_path(t, epochs)
-    if final is None or exists(t.spark, final):
-        return
-    staging = f"{final.rsplit('/', 1)[0]}/_staging-lstm-{uuid.uuid4().hex[:12]}"
-    SQ.save_model(t.spark, model, staging)
-    jvm = t.spark.sparkContext._jvm
-    src, dst = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(final)
-    src.getFileSystem(t.spark.sparkContext._jsc.hadoopConfiguration()).rename(src, dst)
-
-
-def sequence_model(t: Tables, epochs: int = 200) -> dict:
-    """The LSTM for this version of the inputs: the stored one when it exists,
-    otherwise trained now and stored, so nightly scoring needs no retraining."""
-    from courtline.models import sequence as SQ
-    from courtline.plans.store import exists
-    path = _model_path(t, epochs)
-    if path is not None and exists(t.spark, f"{path}/targets/_SUCCESS"):
-        return SQ.load_model(t.spark, path)
-    model = SQ.train_sequence_model(_split_sequences(t), epochs=epochs)
-    store_sequence_model(t, epochs, model)
-    return model
-
-
 def train_sequence_model(spark, data_dir, epochs=200):
     """Train the two-layer LSTM on ten-game sequences, store it for scoring,
     and report hold-out error per target.  ``epochs`` is a limit:
     training ends once held-back players gain nothing."""
     from courtline.models import sequence as SQ
+    from courtline.plans import scoring
     t = _t(spark, data_dir)
-    split = _split_sequences(t)
-    model = SQ.train_sequence_model(split, epochs=epochs)
-    store_sequence_model(t, epochs, model)
-    return SQ.sequence_report(model, split)
+    return SQ.sequence_report(scoring.train_sequence(t, epochs), split_sequences(t))
 
 
 def pooled_training_rows(log: DataFrame) -> DataFrame:
@@ -751,36 +704,39 @@ def pooled_training_rows(log: DataFrame) -> DataFrame:
 
 
 def train_pooled_network(spark, data_dir, epochs=800):
-    """Train one network for all players on rolling means, roles and matchup
+    """Train and store one network for all players on rolling means, roles and matchup
     context; report hold-out error per target.  ``epochs`` is a limit, as
     for the sequence model."""
-    from courtline.models import sequence as SQ
-    _, report = SQ.train_pooled_network(pooled_training_rows(_log(_t(spark, data_dir))), epochs=epochs)
-    return report
+    from courtline.plans import scoring
+    return scoring.train_pooled(_t(spark, data_dir), epochs)[1]
+
+
+def pooled_projection_board(spark, data_dir, epochs=800):
+    """Train and store the pooled network and score tonight's slate with it, matchup by matchup."""
+    from courtline.plans import scoring
+    return scoring.pooled_board(_t(spark, data_dir), epochs)
+
+
+def score_saved_models(spark, data_dir):
+    """Tonight's boards of the newest stored sequence and boosted models, without retraining."""
+    from courtline.plans import scoring
+    return scoring.score_saved_models(_t(spark, data_dir))
 
 
-def tonight_projection_board(spark, data_dir, epochs=200):
-    """Tonight's board from the sequence model (the stored one for these inputs,
-    trained first if there is none): every slate player with a complete
-    ten-game window is scored, outputs are clamped, summed and
+def tonight_projection_board(spark, data_dir):
+    """Tonight's board from the newest stored sequence model (trained first if there is none): every
+    slate player with a complete ten-game window is scored, outputs are clamped, summed and
     rounded, players ruled out for that day are dropped and each player keeps one row."""
     from courtline.models import sequence as SQ
+    from courtline.plans import scoring
     t = _t(spark, data_dir)
     log = _log(t)
-    model = sequence_model(t, epochs)
+    model = scoring.newest(t, "lstm", scoring.train_sequence, SQ.load_model)
     roster = SL.slate_roster(log, t.league_schedule, t.teams)
     seqs = FT.latest_sequence(log, FT.eligible_players(log)).filter("complete").join(
         roster.select("personId"), "personId", "left_semi")
-    raw = SQ.score_sequences(model, seqs)
-    board = R.finalize_projections(roster.join(raw, "personId").select(
-        "personId", F.col("name").alias("Name"), F.col("team").alias("Team"), F.col("opponent").alias("Opp"),
-        FT.target_date(log).select("target").scalar().alias("Game_Date"), F.col("game_time").alias("Game_Time"),
-        "raw_PTS", "raw_REB", "raw_AST"))
-    board = board.select("Name", "Team", "Opp", "Game_Date", "Game_Time", F.col("PTS").alias("Proj_PTS"),
-                         F.col("REB").alias("Proj_REB"), F.col("AST").alias("Proj_AST"),
-                         F.col("PRA").alias("Total_PRA"), F.lit("lstm").alias("model"),
-                         F.current_timestamp().alias("createdAt"))
-    board = SL.drop_ruled_out_that_day(board, t.injury_reports)
+    board = scoring.board(t, log, roster, SQ.score_sequences(model, seqs), keep_zeros=False)
+    board = board.withColumns({"model": F.lit("lstm"), "createdAt": F.current_timestamp()})
     return R.dedupe_board(board).select("Name", "Team", "Opp", "Game_Date", "Game_Time", "Proj_PTS", "Proj_REB",
                                         "Proj_AST", "Total_PRA")
 

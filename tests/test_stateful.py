@@ -69,10 +69,10 @@ def test_interrupted_run_resumes_to_the_same_tables(spark, data_root):
     folder = f"{data_root}/sf0.001"
     root = _root(spark, "daily")
     with pytest.raises(daily.StageStop):
-        daily.run(spark, folder, root, epochs=2, rounds=2, stop_after="ledger")
-    resumed = {r["stage"]: r["status"] for r in daily.run(spark, folder, root, epochs=2, rounds=2).collect()}
+        daily.run(spark, folder, root, stop_after="ledger")
+    resumed = {r["stage"]: r["status"] for r in daily.run(spark, folder, root).collect()}
     assert [resumed[s] for s in daily.STAGES] == ["reused"] * 3 + ["ran"] * 3
-    again = {r["stage"]: r["status"] for r in daily.run(spark, folder, root, epochs=2, rounds=2).collect()}
+    again = {r["stage"]: r["status"] for r in daily.run(spark, folder, root).collect()}
     assert set(again.values()) == {"reused"}
     for stage in ("ledger", "edges", "daily_errors"):
         assert spark.read.parquet(f"{root}/{stage}").count() >= 0
@@ -81,18 +81,20 @@ def test_interrupted_run_resumes_to_the_same_tables(spark, data_root):
 def test_resumed_run_ends_with_the_tables_of_an_uninterrupted_run(spark, data_root):
     folder = f"{data_root}/sf0.001"
     whole, broken = _root(spark, "whole"), _root(spark, "broken")
-    daily.run(spark, folder, whole, epochs=2, rounds=2)
+    daily.run(spark, folder, whole)
     with pytest.raises(daily.StageStop):
-        daily.run(spark, folder, broken, epochs=2, rounds=2, stop_after="boards")
-    daily.run(spark, folder, broken, epochs=2, rounds=2)
+        daily.run(spark, folder, broken, stop_after="boards")
+    daily.run(spark, folder, broken)
     for stage in ("boards", "ledger", "edges", "daily_errors"):
         a = spark.read.parquet(f"{whole}/{stage}")
         b = spark.read.parquet(f"{broken}/{stage}")
         cols = [c for c in a.columns if c != "createdAt"]
         assert diff(spark_rows(a.select(*cols)), spark_rows(b.select(*cols))) is None, stage
+    serving = jobs.snapshot_store(spark, folder, "serving")
+    assert serving.current_release() == spark.read.parquet(f"{broken}/publish").first().release
     for table in ("projections", "differences", "tracking"):
-        a = SnapshotStore(spark, f"{whole}/serving").read(table).drop("created_at")
-        b = SnapshotStore(spark, f"{broken}/serving").read(table).drop("created_at")
+        a, b = (serving.read(table, spark.read.parquet(f"{root}/publish").first().release).drop("created_at")
+                for root in (whole, broken))
         assert diff(spark_rows(a), spark_rows(b)) is None, table
 
 

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from courtline.models.boosted import fill_missing
-from courtline.operators import markets, reports, slate
+from courtline.operators import markets, reports, slate, tracking
+from courtline.plans import jobs, scoring
 
 TONIGHT = dt.date(2026, 3, 9)
 
@@ -35,3 +36,39 @@ def test_an_older_run_never_replaces_a_newer_row(spark):
 def test_missing_values_take_the_scalers_mean(spark):
     games = spark.createDataFrame([([[1.0, None], [None, 4.0]],)], "seq array<array<double>>")
     assert fill_missing(games, [{"mean": 7.0}, {"mean": 8.0}]).first().seq == [[1.0, 8.0], [7.0, 4.0]]
+
+
+def test_last_nights_projections_stay_and_gain_their_results(spark):
+    schema = ", ".join(f"{c} {'date' if c == 'Game_Date' else 'double' if '_' in c and c != 'Game_Time' else 'string'}"
+                       for c in tracking.LEDGER_COLUMNS)
+
+    def row(name, points, actual=None):
+        return (TONIGHT, name, "Kings", "Elks", "19:00", points, *[1.0] * 7, actual, *[None] * 3)
+
+    landed = spark.createDataFrame([row("Ann Old", 10.0, 12.0)], schema)
+    stored = spark.createDataFrame([row("Ann Old", 99.0), row("Bea New", 20.0), row(None, 5.0)], schema)
+    actuals = spark.createDataFrame([("Bea New", TONIGHT, "Elks", 21.0, 2.0, 3.0, 26.0)],
+                                    "Name string, Game_Date date, Opp string, Actual_PTS double, Actual_REB double, Actual_AST double, Actual_PRA double")
+    ledger = tracking.backfill_actuals(tracking.carry_over(landed, stored), actuals)
+    assert {r.Name: (r.Proj_PTS, r.Actual_PTS) for r in ledger.collect()} == {
+        "Ann Old": (10.0, 12.0), "Bea New": (20.0, 21.0), None: (5.0, None)}
+    assert tracking.carry_over(ledger, ledger).count() == 3 and tracking.carry_over(landed, None).count() == 1
+
+
+def test_scoring_trains_nothing_once_models_are_stored(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    bar = {r.target: r.mse for r in jobs.baseline_holdout_error(spark, folder).collect()}
+    assert all(r.test_mse <= 1.02 * bar[r.target] for r in jobs.train_boosted_models(spark, folder).collect())
+    reloaded = jobs.model_roundtrip(spark, folder).collect()
+    assert reloaded and all(r.identical for r in reloaded)
+    first = sorted(jobs.score_saved_models(spark, folder).collect())
+    for name in ("train_sequence", "train_trees"):
+        monkeypatch.setattr(scoring, name, None)
+    assert first and sorted(jobs.score_saved_models(spark, folder).collect()) == first
+
+
+def test_boards_sort_by_value_with_nulls_as_zero(spark):
+    rows = [("lstm", "b", TONIGHT, 3.0), ("lstm", "a", TONIGHT, None), ("xgb", "c", TONIGHT, 9.0), ("lstm", "old", dt.date(2026, 3, 1), 50.0)]
+    boards = spark.createDataFrame(rows, "model string, Name string, Game_Date date, Proj_PTS double").withColumns(
+        {"Total_PRA": F.col("Proj_PTS"), "createdAt": F.current_timestamp()})
+    assert [(r["rank"], r.Name) for r in sorted(reports.sort_board(boards).collect())] == [(1, "c"), (2, "b"), (3, "a")]
