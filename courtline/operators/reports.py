@@ -70,10 +70,10 @@ def upsert(current: DataFrame, updates: DataFrame, keys) -> DataFrame:
     return both.groupBy(*keys).agg(newest.alias("r")).select("r.*")
 
 
-def blend_predictions(current: DataFrame) -> DataFrame:
+def blend_predictions(current: DataFrame, with_parts: bool = False) -> DataFrame:
     """Inverse-error weighted blend of each player's linear and forest predictions.
 
-    An error that is null or not positive counts as 0.001."""
+    An error that is null or not positive counts as 0.001.  ``with_parts`` adds both models' own points."""
     def side(model, tag):
         return current.filter(F.col("model") == model).select(
             "personId", "firstName", "lastName", "Date", F.col("predictedPoints").alias(f"p_{tag}"),
@@ -83,7 +83,8 @@ def blend_predictions(current: DataFrame) -> DataFrame:
     m_l = F.when(F.col("MSE_lr") > 0, F.col("MSE_lr")).otherwise(F.lit(0.001))
     m_f = F.when(F.col("MSE_rf") > 0, F.col("MSE_rf")).otherwise(F.lit(0.001))
     blended = (F.col("p_lr") / m_l + F.col("p_rf") / m_f) / (1 / m_l + 1 / m_f)
-    return j.select("personId", "firstName", "lastName", "Date",
+    parts = [F.col("p_lr").alias("linear_points"), F.col("p_rf").alias("forest_points")] if with_parts else []
+    return j.select("personId", "firstName", "lastName", "Date", *parts,
                     round_half_even(blended, 2).alias("predictedPoints"), "MSE_lr", "MSE_rf")
 
 

@@ -639,6 +639,37 @@ def per_player_forest(spark, data_dir, n_trees=200):
     return _as_prediction_table(PP.per_player_forest(rows, nxt, n_trees=n_trees), games, log)
 
 
+def train_player_predictions(spark, data_dir, n_trees=200):
+    """Train every player's linear and forest models, put their predictions into the stored ones and
+    blend them; one row per player, ``trained`` telling who was trained in this run.
+
+    A stored prediction gives way only to a newer one, and players without a new one keep theirs."""
+    import datetime as dt
+    from courtline.models import per_player as PP
+    t = _t(spark, data_dir)
+    rows, nxt, games, log = _per_player_inputs(t)
+    both = PP.per_player_linear(rows, nxt).unionByName(PP.per_player_forest(rows, nxt, n_trees=n_trees))
+    new = _as_prediction_table(both, games, log).withColumns({
+        "Date": F.convert_timezone(F.lit("America/New_York"), F.lit("UTC"), "Date"),
+        "createdAt": F.lit(dt.datetime.now(dt.timezone.utc))})
+    columns, keys = [*new.drop("spread", "n_train", "n_test").columns], ["model", "personId"]
+    store = snapshot_store(spark, data_dir, "trained_predictions")
+    past, release = store.read("current"), store.new_release()
+    store.write(release, "trained", new.select(*columns))
+    trained = store.read("trained", release)
+    current = R.current_predictions(t.player_predictions).select(*columns)
+    if past is not None:
+        current = R.upsert(past, current, keys)
+    store.write(release, "current", R.upsert(current, trained, keys))
+    blended = R.blend_predictions(store.read("current", release), with_parts=True)
+    fresh = trained.select("personId").distinct().withColumn("trained", F.lit(True))
+    store.write(release, "blended", blended.join(fresh, "personId", "left").fillna(False, ["trained"]).select(
+        "personId", "firstName", "lastName", "Date", "linear_points", "forest_points", "MSE_lr", "MSE_rf",
+        "predictedPoints", "trained"))
+    store.commit(release)
+    return store.read("blended", release)
+
+
 # --- pooled models ------------------------------------------------------------
 
 def split_sequences(t: Tables) -> DataFrame:

@@ -72,3 +72,15 @@ def test_boards_sort_by_value_with_nulls_as_zero(spark):
     boards = spark.createDataFrame(rows, "model string, Name string, Game_Date date, Proj_PTS double").withColumns(
         {"Total_PRA": F.col("Proj_PTS"), "createdAt": F.current_timestamp()})
     assert [(r["rank"], r.Name) for r in sorted(reports.sort_board(boards).collect())] == [(1, "c"), (2, "b"), (3, "a")]
+
+
+def test_trained_predictions_enter_the_stored_ones_and_are_blended(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = {r.personId: r for r in jobs.train_player_predictions(spark, folder, n_trees=5).collect()}
+    old = {r.personId: r.predictedPoints for r in jobs.blend_predictions(spark, folder).collect()}
+    assert any(r.trained for r in rows.values()) and old.keys() <= rows.keys()
+    for player, row in rows.items():
+        low, high = sorted((row.linear_points, row.forest_points))
+        assert low - 0.01 <= row.predictedPoints <= high + 0.01 and (row.trained or row.predictedPoints == old[player])
+    again = {r.personId: r.predictedPoints for r in jobs.train_player_predictions(spark, folder, n_trees=5).collect()}
+    assert again == {player: row.predictedPoints for player, row in rows.items()}
