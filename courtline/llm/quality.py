@@ -1,10 +1,12 @@
 """Quality rules with risk control: cutoffs that reject good documents only rarely, with a guarantee.
 
-Text statistics are plain SQL expressions over whole texts.  For every stratum and signal,
-labelled good documents tell how often a cutoff would reject one by mistake.  A cutoff is
-used only if an exact binomial test shows that its true rate of false rejections lies below
-the limit; the error of that test is shared out over all tests (Bonferroni), so all
-cutoffs hold at once with the stated confidence.
+Text statistics are plain SQL expressions over whole texts.  One rule joins all signals: a
+document is rejected if its highest signal reaches the cutoff.  For every stratum, labelled
+good documents tell how often a cutoff would reject one by mistake.  Cutoffs are tested from
+the loosest on, each by an exact binomial test that its true rate of false rejections lies
+below the limit, and the last one before the first failure is used.  In that fixed order
+each test may spend the stratum's whole error, so a few hundred labels are enough.  Strata
+with fewer share the cutoff certified on all labelled documents together.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from courtline.llm.common import fresh, small_table
 WORD = r"[^\x20\x09-\x0D]+"
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_shouted"]
 
-# Signals rise with bad quality; each may reject from one of these cutoffs on.
+# Signals rise with bad quality; the highest of them may reject from one of these cutoffs on.
 SIGNALS = {
     "symbols": "n_symbols / greatest(n_words, 1)",
     "repeats": "n_repeat_words / greatest(n_words, 1)",
@@ -75,32 +77,44 @@ def binomial_tail(successes: int, trials: int, chance: float) -> float:
     return min(1.0, math.exp(top) * math.fsum(math.exp(t - top) for t in terms))
 
 
-def certified_cutoffs(good: DataFrame, stratum: str, statistics: str, limit: float = 0.02, error: float = 0.05) -> list[dict]:
-    """The strictest cutoff of each signal and stratum whose false rejections are proven rare.
+def strictest_cutoff(levels: dict[int, int], limit: float, error: float) -> float | None:
+    """The last cutoff, from the loosest on, that passes its test; None if the loosest fails.
 
-    ``good`` holds labelled good documents.  All signals together reject at most ``limit``
-    of a stratum's good documents, in all strata at once with confidence 1 - ``error``.  A
-    stratum with too few labels gets no cutoff.  Only counts for each stratum, signal and
-    cutoff reach the driver.
+    ``levels`` counts good documents by how many of ``CUTOFFS`` their highest signal reaches.
     """
-    flat = good.select(F.col(stratum).alias("stratum"), f"{statistics}.*")
-    reached = [F.struct(F.lit(name).alias("signal"), sum((F.expr(rule) >= cutoff).cast("int") for cutoff in CUTOFFS).alias("level"))
-               for name, rule in SIGNALS.items()]
-    levels = flat.select("stratum", F.explode(F.array(*reached)).alias("x"))
-    counts: dict[tuple, dict[int, int]] = defaultdict(dict)
-    for row in levels.groupBy("stratum", "x.signal", "x.level").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[row["stratum"], row["signal"]][row["level"]] = row["n"]
-    tests, found = max(1, len(counts) * len(CUTOFFS)), []
-    for (value, signal), by_level in sorted(counts.items()):
-        total = sum(by_level.values())
-        for level, cutoff in enumerate(CUTOFFS, 1):
-            wrong = sum(n for reached, n in by_level.items() if reached >= level)
-            if wrong <= total * limit / len(SIGNALS) and binomial_tail(wrong, total, limit / len(SIGNALS)) <= error / tests:
-                found.append({"stratum": value, "signal": signal, "cutoff": cutoff})
-                break
+    total, wrong, found = sum(levels.values()), 0, None
+    for level in range(len(CUTOFFS), 0, -1):
+        wrong += levels.get(level, 0)
+        if binomial_tail(wrong, total, limit) > error:
+            break
+        found = CUTOFFS[level - 1]
     return found
 
 
+def certified_cutoffs(good: DataFrame, stratum: str, statistics: str, limit: float = 0.02, error: float = 0.05) -> tuple[dict[str, float | None], float | None]:
+    """Cutoffs whose false rejections are proven rare: by stratum, and one for all other strata.
+
+    ``good`` holds labelled good documents.  Each cutoff rejects at most ``limit`` of the good
+    documents it was certified on, all of them at once with confidence 1 - ``error``.  A
+    stratum has its own if its labels could pass a test at all, and None if they speak against
+    every cutoff.  The one for the others is certified on all strata together.  Only counts for
+    each stratum and cutoff reach the driver.
+    """
+    flat = good.select(F.col(stratum).alias("stratum"), f"{statistics}.*")
+    highest = F.greatest(*[F.expr(rule) for rule in SIGNALS.values()])
+    levels = flat.select("stratum", sum((highest >= cutoff).cast("int") for cutoff in CUTOFFS).alias("level"))
+    counts: dict[str, dict[int, int]] = defaultdict(dict)
+    together: dict[int, int] = defaultdict(int)
+    for row in levels.groupBy("stratum", "level").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[row["stratum"]][row["level"]] = row["n"]
+        together[row["level"]] += row["n"]
+    # The error is shared by as many of the largest strata as can still pass with their share.
+    largest = sorted(counts, key=lambda value: (-sum(counts[value].values()), value))
+    able = max((n for n, value in enumerate(largest, 1) if binomial_tail(0, sum(counts[value].values()), limit) <= error / (n + 1)), default=0)
+    share = error / (able + 1)
+    return {value: strictest_cutoff(counts[value], limit, share) for value in largest[:able]}, strictest_cutoff(together, limit, share)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, statistics: str, stratum: str = "lang", limit: float = 0.02, error: float = 0.05) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows that carry the struct ``statistics``.
 
@@ -113,17 +127,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, statistics: str, stratum:
     failed = base_failed(F.col(statistics)["n_words"], F.col(statistics)["n_repeat_words"])
     good = labels.where("quality = 1").select("doc_id").distinct()
     narrow = rows.where(~failed).select("doc_id", own, statistics)
-    cutoffs = certified_cutoffs(narrow.join(good, "doc_id", "left_semi"), own, statistics, limit, error)
-    wide = defaultdict(lambda: dict.fromkeys(SIGNALS))
-    for row in cutoffs:
-        wide[row["stratum"]][row["signal"]] = row["cutoff"]
-    limits = fresh(rows.columns, "limits")
-    table = small_table(spark, [{own: value, limits: found} for value, found in wide.items()],
-                        f"`{own}`: string, `{limits}`: struct<{', '.join(f'{name}: double' for name in SIGNALS)}>")
+    cutoffs, common = certified_cutoffs(narrow.join(good, "doc_id", "left_semi"), own, statistics, limit, error)
+    certified = fresh(rows.columns, "certified")
+    table = small_table(spark, [{own: value, certified: {"cutoff": cutoff}} for value, cutoff in cutoffs.items()],
+                        f"`{own}`: string, `{certified}`: struct<cutoff: double>")
+    cutoff = F.when(F.col(certified).isNotNull(), F.col(certified)["cutoff"]).otherwise(F.lit(common).cast("double"))
     over = F.lit(False)
-    for name, rule in SIGNALS.items():
+    for rule in SIGNALS.values():
         for statistic in STATISTICS:
             rule = rule.replace(statistic, f"`{statistics}`.{statistic}")
-        over = over | F.coalesce(F.expr(rule) >= F.col(limits)[name], F.lit(False))
+        over = over | F.coalesce(F.expr(rule) >= cutoff, F.lit(False))
     return (rows.join(F.broadcast(table), own, "left").withColumn("base_failed", failed).withColumn("kept", ~failed & ~over)
-            .drop(own, limits))
+            .drop(own, certified))

@@ -208,6 +208,17 @@ def test_certified_rules_reject_bad_and_keep_good(spark, odd, empty):
     assert quality.judge_quality(staged(quality.with_statistics(empty, "m"), "m"), labels, "m").count() == 0
 
 
+def test_languages_with_few_labels_are_judged_too(spark):
+    langs = ["en"] * 12 + ["de"] * 7 + ["fr"]
+    rows = [(n, prose(n, 80) + (" ###" * 60 if n % 11 == 0 else ""), langs[n % 20]) for n in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 11 != 0).cast("int").alias("quality"))
+    judged = quality.judge_quality(staged(quality.with_statistics(docs, "m"), "m"), labels, "m").where("not base_failed").collect()
+    bad = [r for r in judged if r.doc_id % 11 == 0]
+    assert {r.lang for r in bad} == {"en", "de", "fr"} and not any(r.kept for r in bad)
+    assert sum(r.kept for r in judged) >= 0.98 * (len(judged) - len(bad))
+
+
 def test_toxicity_is_learnt_from_documents_and_located(spark, odd, empty):
     rows = [(n, prose(n, 60) + (". You blithering nitwit. " if n % 5 == 0 else ". ") + prose(n + 9999, 60), int(n % 5 == 0)) for n in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")  # the insult is made up for the test
