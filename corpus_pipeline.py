@@ -34,8 +34,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose sources, languages and topics meet their target weights."""
-    return mixing.sample_mixture(docs).where("kept").select(*docs.columns)
+    """Four fifths of all tokens, with sources, languages and topics at their target weights."""
+    return mixing.sample_mixture(docs, share=0.8).where("kept").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

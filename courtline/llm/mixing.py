@@ -3,7 +3,8 @@
 Token totals are gathered for each cell of source, language and topic.  Raking scales the
 cells until their sums meet the target share of every source, every language and every
 topic at once; what a cell needs against what it has gives the probability with which
-its documents are sampled.
+its documents are sampled.  Cells that have less than they need are kept whole, and the
+others are raked again to fill the rest of the sample.
 """
 
 from __future__ import annotations
@@ -52,14 +53,35 @@ def rake(cells: dict[tuple, float], targets: list[dict[str, float]], rounds: int
     return weights
 
 
+def sampling_rates(cells: dict[tuple, float], targets: list[dict[str, float]], total: float) -> dict[tuple, float]:
+    """Share to take of each cell so that about ``total`` is taken and the targets are met as far as the cells reach."""
+    rates, free, left = dict.fromkeys(cells, 0.0), dict(cells), total
+    while free and left > 0:
+        free = {cell: weight for cell, weight in rake(free, targets).items() if weight > 0}
+        short = [cell for cell, weight in free.items() if weight * left >= cells[cell]]
+        if not short:
+            return rates | {cell: weight * left / cells[cell] for cell, weight in free.items()}
+        targets = [defaultdict(float) for _ in targets]
+        for cell, weight in free.items():
+            for at, target in enumerate(targets):
+                target[cell[at]] += weight * left
+        for cell in short:
+            rates[cell] = 1.0
+            del free[cell]
+            left -= cells[cell]
+            for at, target in enumerate(targets):
+                target[cell[at]] = max(0.0, target[cell[at]] - cells[cell])
+    return rates
+
+
 def sample_mixture(docs: DataFrame, topic: Column | None = None, targets: dict[str, dict[str, float]] | None = None,
-                   power: float = 0.85, most_names: int = 300, seed: int = 13) -> DataFrame:
+                   power: float = 0.85, most_names: int = 300, seed: int = 13, share: float = 0.5) -> DataFrame:
     """Add ``topic``, ``tokens``, ``probability`` and ``kept`` to every row.
 
     ``targets`` gives token shares by name for ``source``, ``lang`` and ``topic``; where it
-    has none, the corpus's own shares are tempered with ``power``.  The sample is the
-    largest that meets the targets without repeating documents: the scarcest cell is kept
-    whole.  Of each dimension the ``most_names`` names with the most tokens are told
+    has none, the corpus's own shares are tempered with ``power``.  The sample holds about
+    ``share`` of all tokens.  No document is repeated: cells too small for their target are
+    kept whole and the others fill the sample, so scarce names do not shrink it.  Of each dimension the ``most_names`` names with the most tokens are told
     apart and the others share one, which bounds the cells on the driver.  Nulls are a
     name of their own.  A document's fate hangs on its ``doc_id`` alone, so rows with
     the same id in one cell are kept or dropped together.
@@ -81,12 +103,8 @@ def sample_mixture(docs: DataFrame, topic: Column | None = None, targets: dict[s
         wanted = (targets or {}).get(dimension)
         goals.append({f"={n}": share for n, share in wanted.items()} if wanted else tempered(totals, power))
     cells = {tuple(row)[:3]: float(row["n"]) for row in named.groupBy(*names).agg(F.sum("tokens").alias("n")).collect()}
-    rates = {}
-    if cells:
-        weights = rake(cells, goals)
-        rates = {cell: weight / cells[cell] for cell, weight in weights.items()}
-    most = max(rates.values(), default=1.0)
-    table = small_table(docs.sparkSession, [dict(zip(names, cell, strict=True)) | {"probability": rate / most} for cell, rate in rates.items()],
+    rates = sampling_rates(cells, goals, share * sum(cells.values()))
+    table = small_table(docs.sparkSession, [dict(zip(names, cell, strict=True)) | {"probability": rate} for cell, rate in rates.items()],
                         ", ".join(f"`{n}`: string" for n in names) + ", probability: double")
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
     return (named.join(F.broadcast(table), names).withColumn("kept", drawn < F.col("probability"))

@@ -77,7 +77,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to train on so that sources, languages and topics meet their target shares."""
-    mixed = mixing.sample_mixture(_table(spark, folder, "documents"))
+    mixed = mixing.sample_mixture(_table(spark, folder, "documents"), share=0.8)
     return mixed.select("doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
 
 

@@ -252,6 +252,13 @@ def test_sampled_mixture_meets_its_targets(spark, odd, empty):
     assert mixing.sample_mixture(empty).count() == 0
 
 
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    rows = [(n, "x" * 400, "en", "rare" if n == 0 else f"s{n % 4}") for n in range(8000)]
+    mixed = mixing.sample_mixture(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), share=0.8).toPandas()
+    assert mixed[mixed.source == "rare"].kept.all() and abs(mixed.kept.mean() - 0.8) < 0.02
+    assert abs((mixed.tokens * mixed.probability).sum() / mixed.tokens.sum() - 0.8) < 1e-6
+
+
 def test_fingerprint_bits_are_majorities():
     text = prose(8, 50) + " ÉTÉ"
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text))
