@@ -2,8 +2,9 @@
 
 The vocabulary becomes a trie.  Where a word leaves the trie, a failure link names the node
 that stands for the rest after the longest pieces have been taken off, and a stored count
-tells how many pieces that were.  So each character is read once, nothing is matched
-again, and no piece is ever built: only their number is kept.
+tells how many pieces that were.  So each byte is read once, nothing is matched again,
+and no piece is ever built: only their number is kept.  Matching bytes rather than characters
+lets pieces that are part of a character cover letters that no whole piece holds.
 """
 
 from __future__ import annotations
@@ -29,23 +30,24 @@ class PieceCounter(dict):
     """Number of greedy longest-match pieces per whitespace-separated word, counted when first asked for.
 
     ``pieces`` start a word; those with ``continuation`` in front (stripped) go on with one.
-    With an empty ``continuation`` every piece may stand anywhere.  A unit that no pieces
-    cover counts as one unknown token.
+    With an empty ``continuation`` every piece may stand anywhere.  Pieces given as text
+    stand for their UTF-8 bytes.  A unit that no pieces cover counts as one unknown token.
     """
 
-    def __init__(self, pieces: list[str], continuation: str = ""):
+    def __init__(self, pieces: list[str] | list[bytes], continuation: str = ""):
         super().__init__()
+        mark = continuation.encode()
         self.start, self.inner = 0, 1 if continuation else 0
-        self.children: list[dict[str, int]] = [{} for _ in range(self.inner + 1)]
+        self.children: list[dict[int, int]] = [{} for _ in range(self.inner + 1)]
         whole = set()
         for piece in pieces:
-            node = self.start
-            if continuation and piece.startswith(continuation) and piece != continuation:
-                node, piece = self.inner, piece[len(continuation):]
-            for char in piece:
-                found = self.children[node].get(char)
+            node, held = self.start, piece.encode() if isinstance(piece, str) else piece
+            if mark and held.startswith(mark) and held != mark:
+                node, held = self.inner, held[len(mark):]
+            for byte in held:
+                found = self.children[node].get(byte)
                 if found is None:
-                    found = self.children[node][char] = len(self.children)
+                    found = self.children[node][byte] = len(self.children)
                     self.children.append({})
                 node = found
             whole.add(node)
@@ -58,28 +60,28 @@ class PieceCounter(dict):
         queue = deque({self.start, self.inner})
         while queue:
             parent = queue.popleft()
-            for char, node in self.children[parent].items():
+            for byte, node in self.children[parent].items():
                 queue.append(node)
                 if node in whole:
                     self.fail[node], self.popped[node] = self.inner, 1
                     continue
                 at, count = self.fail[parent], self.popped[parent]
-                while at is not None and char not in self.children[at]:
+                while at is not None and byte not in self.children[at]:
                     count += self.popped[at]
                     at = self.fail[at]
                 if at is not None:
-                    self.fail[node], self.popped[node] = self.children[at][char], count
+                    self.fail[node], self.popped[node] = self.children[at][byte], count
 
     def unit(self, text: str) -> int:
         """Pieces of one unit."""
         node, count = self.start, 0
-        for char in text:
-            while char not in self.children[node]:
+        for byte in text.encode():
+            while byte not in self.children[node]:
                 if self.fail[node] is None:
                     return 1
                 count += self.popped[node]
                 node = self.fail[node]
-            node = self.children[node][char]
+            node = self.children[node][byte]
         while node not in (self.start, self.inner):
             if self.fail[node] is None:
                 return 1
@@ -94,20 +96,16 @@ class PieceCounter(dict):
         return count
 
 
-def word_pieces(tokenizer_file: str, word_end: str = "</w>") -> list[str]:
-    """The pieces of a byte-level vocabulary file as text, without the mark of a word's end.
-
-    Pieces that are part of a character only are left out, as counting works on characters.
-    """
+def word_pieces(tokenizer_file: str, word_end: str = "</w>") -> list[bytes]:
+    """The bytes of each piece of a byte-level vocabulary file, without the mark of a word's end."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        pieces = byte_pieces(json.load(file)["model"]["vocab"], word_end)
-    return sorted({text for piece in pieces if (text := piece.decode(errors="ignore")).encode() == piece})
+        return sorted(byte_pieces(json.load(file)["model"]["vocab"], word_end))
 
 
 _counters: dict[int, PieceCounter] = {}
 
 
-def token_counts(docs: DataFrame, pieces: list[str], continuation: str = "") -> DataFrame:
+def token_counts(docs: DataFrame, pieces: list[str] | list[bytes], continuation: str = "") -> DataFrame:
     """Words and word-piece tokens of every whole ``text``, lower-cased: ``doc_id``, ``n_words``, ``n_tokens``.
 
     A null or empty text has none of either.  Repeated rows each get their counts.

@@ -115,6 +115,17 @@ def test_shards_are_even_and_repeat_the_mixture(spark, odd, empty):
     assert sharding.stratified_shards(empty, 40).count() == 0
 
 
+def test_letters_without_a_whole_piece_are_counted_by_their_bytes():
+    pieces = token_counts.word_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    counter, known = token_counts.PieceCounter(pieces), set(pieces)
+    for word in ("straße", "größe", "河水流过古老的磨坊", "ß"):
+        rest, count = word.encode(), 0
+        while rest:
+            rest = rest[max(n for n in range(1, len(rest) + 1) if rest[:n] in known):]
+            count += 1
+        assert counter[word] == count > 1
+
+
 def test_token_counts_match_greedy_matching(spark, odd, empty):
     rng = random.Random(3)
     pieces = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 5))) for _ in range(40)} | {"a", "b"})
