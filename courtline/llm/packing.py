@@ -34,7 +34,7 @@ PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 @functools.lru_cache(maxsize=2)
 def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """Token ids of a text by a byte-level BPE file (its JSON text), special tokens' strings being ordinary text."""
+    """Token ids of a text by a byte-level BPE file (its JSON text); the file's added tokens keep their single ids."""
     file = json.loads(vocabulary)
     kind, model = file["pre_tokenizer"], file["model"]
     if kind["type"] != "ByteLevel" or kind.get("add_prefix_space"):
@@ -42,9 +42,12 @@ def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     merged = [model["vocab"]["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in model["merges"]]
     if merged != sorted(merged):
         raise ValueError("the ids of the tokenizer file must follow the order of its merges")
-    special = {token["content"] for token in file["added_tokens"]}
+    special = {token["content"]: token["id"] for token in file["added_tokens"]}
+    if any(token.get(flag) for token in file["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens must match wherever their text stands, without the spaces around it")
     ranks = byte_pieces({piece: number for piece, number in model["vocab"].items() if piece not in special})
-    return tiktoken.Encoding("file", pat_str=PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("file", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
+    return functools.partial(encoding.encode, allowed_special="all")
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

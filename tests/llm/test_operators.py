@@ -69,6 +69,15 @@ def test_pieces_hold_the_ids_of_the_tokenizer(odd, empty, vocabulary):
     assert packing.pack(packing.cut_documents(empty, vocabulary)).count() == 0
 
 
+def test_added_tokens_inside_a_text_keep_their_single_id(vocabulary):
+    from tokenizers import Tokenizer
+
+    with open(vocabulary, encoding="utf-8") as file:
+        encode = packing.byte_encoder(file.read())
+    for text in ("one<|endoftext|>two", " <|endoftext|> \n<|endoftext|><|endoftext|>", "<|endoftext|", "it's <|endoftext|>'s"):
+        assert encode(text) == Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_leaves_no_gap_and_few_sequences(spark):
     rng = random.Random(5)
     rows = [(n, 0, rng.choice([1, 7, 100, 100, 350, 511, 600, 1024, rng.randint(1, 1024)]), "x") for n in range(3000)]
