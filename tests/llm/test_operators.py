@@ -335,6 +335,18 @@ def test_licenses_are_found_where_they_stand(spark, odd, empty):
     assert licenses.scan_licenses(odd).count() == odd.count() and licenses.scan_licenses(empty).count() == 0
 
 
+def test_notices_are_found_across_lines_and_told_apart(spark):
+    texts = {"# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
+             "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+             "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.": "gpl-3",
+             "Released under the Apache License": "", "Licensed under CC BY 4.0": "",
+             "This work is licensed under the GNU General Public License, version 2": "",
+             "This work is licensed under the GNU Lesser General Public License, version 3": "",
+             "Redistribution and use " + "of river water " * 40 + "in source and binary forms, with or without modification, are permitted": ""}
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_template_join_matches_comparing_every_block():
     rng = random.Random(9)
     letters = [c.encode() for c in "abcdefghijklmnop"]
