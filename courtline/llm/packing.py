@@ -13,6 +13,7 @@ import functools
 import itertools
 import json
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -22,12 +23,16 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from courtline.llm.common import fresh, map_batches, positions, staged
 from courtline.llm.vocabularies import byte_pieces
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# The fast encoder's stack cannot hold very long white space; texts with that go to the tokenizers library.
+LONG_SPACE = re.compile(r"(?<!\s)\s{100000}")
+
 # How byte-level BPE parts a text before merging: contractions, words, numbers, signs, spaces.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -47,7 +52,14 @@ def byte_encoder(vocabulary: str) -> Callable[[str], list[int]]:
         raise ValueError("added tokens must match wherever their text stands, without the spaces around it")
     ranks = byte_pieces({piece: number for piece, number in model["vocab"].items() if piece not in special})
     encoding = tiktoken.Encoding("file", pat_str=PARTS, mergeable_ranks=ranks, special_tokens=special)
-    return functools.partial(encoding.encode, allowed_special="all")
+    library = functools.cache(lambda: Tokenizer.from_str(vocabulary))
+
+    def encode(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return library().encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special="all")
+
+    return encode
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

@@ -78,6 +78,15 @@ def test_added_tokens_inside_a_text_keep_their_single_id(vocabulary):
         assert encode(text) == Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000 + "end", "one" + " \n" * 700_000 + "<|endoftext|>two", "a b " * 300_000])
+def test_very_long_white_space_is_encoded(vocabulary, text):
+    from tokenizers import Tokenizer
+
+    with open(vocabulary, encoding="utf-8") as file:
+        encode = packing.byte_encoder(file.read())
+    assert encode(text) == Tokenizer.from_file(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def test_packing_leaves_no_gap_and_few_sequences(spark):
     rng = random.Random(5)
     rows = [(n, 0, rng.choice([1, 7, 100, 100, 350, 511, 600, 1024, rng.randint(1, 1024)]), "x") for n in range(3000)]
