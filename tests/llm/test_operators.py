@@ -258,6 +258,8 @@ def test_toxicity_is_learnt_from_documents_and_located(spark, odd, empty):
     found = toxicity.offending_sentences(held, model).collect()
     assert {r.doc_id for r in found} == {n for n, _, toxic in rows[500:] if toxic} and len(found) == 60
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
+    harmless = next(text for n, text, toxic in rows[500:] if not toxic)
+    assert model.score(harmless.encode() * 1000) < 0.5 and model.score(". ".join(text for _, text, toxic in rows if not toxic).encode()) < 0.5
     assert toxicity.score_toxicity(empty, toxicity.train_toxicity(docs.limit(0))).count() == 0
 
 
