@@ -20,10 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.llm.blocks import BLOCK, paired_blocks
 from courtline.llm.common import staged
 from courtline.session import ship_package
 
-DIMENSIONS, REGION_ROWS, LEAF_ROWS, QUERY_ROWS, SAMPLE_ROWS = 8, 8192, 256, 20_000, 8000
+DIMENSIONS, REGION_ROWS, MOST_REGIONS, LEAF_ROWS, SAMPLE_ROWS = 8, 8192, 2048, 256, 20_000
 
 
 def chi_square_quantile(share: float, freedom: int) -> float:
@@ -162,9 +163,9 @@ def nearest_neighbours(vectors: DataFrame, asked: str = "vec_id % 20 = 0", k: in
     that a true neighbour is met before the search stops.  Unusable vectors (see
     ``usable_vectors``), those of another length than most, and rows without ``vec_id`` take no part.
 
-    Equal vectors are searched once.  A bounded sample of them places the regions and gives
-    each query a first bound; every vector is indexed in its region, and a query visits
-    the regions that its bound cannot rule out.
+    Equal vectors are searched once.  A bounded sample of them places the regions, and every
+    vector is indexed in its own.  A query first searches the region it lies in; the
+    distance of what it finds there rules out regions further off, and it visits the others.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -180,55 +181,60 @@ def nearest_neighbours(vectors: DataFrame, asked: str = "vec_id % 20 = 0", k: in
     first = members.withColumn("place", F.row_number().over(Window.partitionBy("class").orderBy("vec_id"))).where(F.col("place") <= k + 1)
 
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    total, queries, longest = classes.agg(F.count(F.lit(1)), F.count_if("asked"), F.max(square)).first()
+    total, longest = classes.agg(F.count(F.lit(1)), F.max(square)).first()
     share = min(1.0, SAMPLE_ROWS / total)
     drawn = F.pmod(F.xxhash64("class"), F.lit(1 << 30)) < int(share * (1 << 30))
     sample = np.array([row[0] for row in classes.where(drawn).select("embedding").limit(2 * SAMPLE_ROWS).collect()], "f8").reshape(-1, sizes["size"])
     weights = np.random.default_rng(seed).normal(size=(sizes["size"] + 1, DIMENSIONS))
     shape = Projection(weights, longest, chi_square_quantile(certainty, DIMENSIONS), [(-1, 0.0, 0, 0)])
-    shape.split = upper_tree(shape.flat(sample), math.ceil(total / REGION_ROWS))
-    shared, chunks = spark.sparkContext.broadcast((shape, sample)), math.ceil(max(queries, 1) / QUERY_ROWS)
+    shape.split = upper_tree(shape.flat(sample), min(MOST_REGIONS, math.ceil(total / REGION_ROWS)))
+    shared = spark.sparkContext.broadcast(shape)
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    columns = f"class long, embedding {kind}, region int, bound double"
 
-    def route(batches):
-        """The region of each vector, and for each query the regions it must visit."""
-        shape, sample = shared.value
-        low, high = shape.boxes()
+    def place(batches):
         for batch in batches:
-            held = np.stack(batch["embedding"]).astype("f8") if len(batch) else np.empty((0, len(shape.weights) - 1))
-            home = shape.regions(shape.flat(held))
-            yield pd.DataFrame({"region": home, "class": batch["class"], "embedding": batch["embedding"], "bound": -1.0})
-            for at in range(0, len(batch), 1000):
-                some = batch.iloc[at:at + 1000]
-                some, own = some[some["asked"]], held[at:at + 1000][some["asked"].to_numpy(bool)]
-                if not len(some):
-                    continue
-                bound = np.full(len(some), np.inf)
-                if len(sample) > k:
-                    near = np.partition(own @ sample.T, len(sample) - k - 1, axis=1)[:, len(sample) - k - 1]
-                    bound = np.maximum((own**2).sum(1) + shape.longest - 2 * near, 0)
-                query, region = np.nonzero(box_distances(shape.flat(own, queries=True), low, high) <= shape.stop * bound[:, None])
-                yield pd.DataFrame({"region": region.astype("i4"), "class": some["class"].to_numpy()[query],
-                                    "embedding": some["embedding"].to_numpy()[query], "bound": np.minimum(bound[query], 1e300)})
+            if len(batch):
+                yield batch.assign(region=shared.value.regions(shared.value.flat(np.stack(batch["embedding"]).astype("f8"), batch["query"].any())))
 
-    kind = vectors.schema["embedding"].dataType.simpleString()
-    routed = staged(classes.mapInPandas(route, f"region int, class long, embedding {kind}, bound double"), "regions")
-    indexed = routed.where("bound < 0").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    visits = routed.where("bound >= 0").withColumn("chunk", F.pmod(F.xxhash64("class"), F.lit(chunks)).cast("int"))
+    def placed(rows: DataFrame, query: bool) -> DataFrame:
+        return rows.select("class", "embedding", F.lit(query).alias("query")).mapInPandas(place, f"class long, embedding {kind}, query boolean, region int")
 
     def search(points: pd.DataFrame, visits: pd.DataFrame) -> pd.DataFrame:
         if not len(points) or not len(visits):
             return pd.DataFrame({"query": [], "class": [], "score": []})
-        shape, _ = shared.value
         found, scores = search_region(np.stack(points["embedding"]).astype("f8"), np.stack(visits["embedding"]).astype("f8"),
-                                      visits["bound"].to_numpy(), shape, k + 1)
-        query, place = np.nonzero(found >= 0)
-        return pd.DataFrame({"query": visits["class"].to_numpy()[query], "class": points["class"].to_numpy()[found[query, place]], "score": scores[query, place]})
+                                      visits["bound"].to_numpy(), shared.value, k + 1)
+        query, rank = np.nonzero(found >= 0)
+        return pd.DataFrame({"query": visits["class"].to_numpy()[query], "class": points["class"].to_numpy()[found[query, rank]], "score": scores[query, rank]})
 
-    found = indexed.groupBy("region", "chunk").cogroup(visits.groupBy("region", "chunk")).applyInPandas(search, "query long, class long, score double")
+    def searched(visits: DataFrame) -> DataFrame:
+        points, asking = paired_blocks(indexed, visits, "class", "class")
+        return points.groupBy(*BLOCK).cogroup(asking.groupBy(*BLOCK)).applyInPandas(search, "query long, class long, score double")
+
+    def route(batches):
+        """The other regions that each query's bound cannot rule out."""
+        low, high = shared.value.boxes()
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                some = batch.iloc[at:at + 1000]
+                flat = shared.value.flat(np.stack(some["embedding"]).astype("f8"), queries=True)
+                open_to = box_distances(flat, low, high) <= shared.value.stop * some["bound"].to_numpy()[:, None]
+                query, region = np.nonzero(open_to & (np.arange(len(low)) != some["region"].to_numpy()[:, None]))
+                yield some.iloc[query].assign(region=region.astype("i4"))
+
+    indexed = staged(placed(classes, False).drop("query"), "regions")
+    asked = staged(placed(classes.where("asked"), True).select("class", "embedding", "region", F.lit(1e300).alias("bound")), "queries")
+    near = staged(searched(asked), "near")
+    # The distance of the last of k + 1 finds bounds that of the true neighbours.
+    last = near.groupBy(F.col("query").alias("class")).agg(F.count(F.lit(1)).alias("n"), F.min("score").alias("last")).where(F.col("n") > k)
+    reach = F.coalesce(F.greatest(square + F.lit(longest) - 2 * F.col("last"), F.lit(0.0)), F.col("bound"))
+    visits = asked.join(last, "class", "left").select("class", "embedding", "region", reach.alias("bound"))
+    found = near.union(searched(staged(visits.mapInPandas(route, columns), "visits")))
     by_class = Window.partitionBy("query").orderBy(F.desc("score"), "class")
-    near = found.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= k + 1).drop("place")
+    best = found.withColumn("place", F.row_number().over(by_class)).where(F.col("place") <= k + 1).drop("place")
     by_row = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    listed = (near.join(first.select("class", "vec_id"), "class").withColumn("place", F.row_number().over(by_row))
+    listed = (best.join(first.select("class", "vec_id"), "class").withColumn("place", F.row_number().over(by_row))
               .where(F.col("place") <= k + 1).select("query", "vec_id", "score"))
     asking = members.where("asked").select(F.col("vec_id").alias("query_id"), F.col("class").alias("query"))
     result = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
