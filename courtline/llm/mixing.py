@@ -3,20 +3,20 @@
 Token totals are gathered for each cell of source, language and topic.  Raking scales the
 cells until their sums meet the target share of every source, every language and every
 topic at once; what a cell needs against what it has gives the probability with which
-its documents are sampled.  Cells that have less than they need are kept whole, and the
-others are raked again to fill the rest of the sample.
+its documents are sampled.  Where that would pass 1 the cell is kept whole, and the others
+fill the rest of the sample.
+
+Cells stay in tables and each sum over them is a grouped aggregation, so sources may be many.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.common import fresh, small_table
+from courtline.llm.common import fresh, small_table, staged
 
-BYTES_PER_TOKEN, OTHER = 4, "(other)"
+BYTES_PER_TOKEN, BROADCAST_CELLS = 4, 500_000
 
 
 def text_form(text: Column) -> Column:
@@ -25,66 +25,67 @@ def text_form(text: Column) -> Column:
     return F.when(size < 1500, "note").when(size < 6000, "article").otherwise("long read")
 
 
-def tempered(totals: dict[str, float], power: float) -> dict[str, float]:
-    """Shares moved towards an even mixture: each total to a ``power`` below 1."""
-    return {name: total**power for name, total in totals.items()}
+def _level(rows: DataFrame, wish: str, total: float) -> float:
+    """The factor for which min(``n``, factor * ``wish``) adds up to ``total``, or to all there is."""
+    factor, before = 0.0, -1.0
+    while factor != before:
+        whole = (F.col(wish) > 0) & (F.lit(factor) * F.col(wish) >= F.col("n"))
+        full, open_wish = rows.agg(F.sum(F.when(whole, F.col("n"))), F.sum(F.when(~whole, F.col(wish)))).first()
+        if not open_wish:
+            return factor
+        # More names turn whole with every step, never fewer, so this ends.
+        before, factor = factor, max(factor, (total - (full or 0.0)) / open_wish)
+    return factor
 
 
-def rake(cells: dict[tuple, float], targets: list[dict[str, float]], rounds: int = 500, close: float = 1e-9) -> dict[tuple, float]:
-    """Scale ``cells`` until the shares of each dimension meet its target; their sum becomes 1.
+def rake(cells: DataFrame, goals: dict[str, DataFrame], rounds: int = 25, close: float = 1e-3) -> DataFrame:
+    """Scale ``rate`` of all ``cells`` until each name's tokens, ``n`` times ``rate`` (at most 1), meet its ``goal``.
 
-    Names without cells are left out of a target, and cells without a target get weight 0.
+    ``goals`` has a table of names and goals for each dimension.  Names without a goal get rate 0.  Stops once no name is further off
+    than the share ``close`` of its goal.
     """
-    weights = dict(cells)
     for _ in range(rounds):
-        worst = 0.0
-        for at, target in enumerate(targets):
-            sums = defaultdict(float)
-            for cell, weight in weights.items():
-                sums[cell[at]] += weight
-            wanted = sum(target.get(name, 0.0) for name, total in sums.items() if total)
-            if not wanted:
-                raise ValueError("no documents lie in the target mixture")
-            factor = {name: target.get(name, 0.0) / wanted / total if total else 0.0 for name, total in sums.items()}
-            worst = max(worst, *(abs(f * sums[name] - sums[name]) for name, f in factor.items()))
-            weights = {cell: weight * factor[cell[at]] for cell, weight in weights.items()}
-        if worst < close:
+        cells = cells.withColumn("off", F.lit(0.0))
+        for name, goal in goals.items():
+            sums = cells.groupBy(name).agg(F.sum(F.col("n") * F.least("rate", F.lit(1.0))).alias("held"))
+            wanted = F.when(F.col("held") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("held")).otherwise(0.0)
+            factors = sums.join(goal, name, "left").select(name, wanted.alias("factor"))
+            moved = F.when(F.col("rate") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
+            cells = staged(cells.join(factors, name).withColumns({"rate": F.least(F.col("rate") * F.col("factor"), F.lit(1e9)), "off": F.greatest("off", moved)})
+                           .select(*cells.columns), "cells")
+        if (cells.agg(F.max("off")).first()[0] or 0.0) < close:
             break
-    return weights
-
-
-def sampling_rates(cells: dict[tuple, float], targets: list[dict[str, float]], total: float) -> dict[tuple, float]:
-    """Share to take of each cell so that about ``total`` is taken and the targets are met as far as the cells reach."""
-    rates, free, left = dict.fromkeys(cells, 0.0), dict(cells), total
-    while free and left > 0:
-        free = {cell: weight for cell, weight in rake(free, targets).items() if weight > 0}
-        short = [cell for cell, weight in free.items() if weight * left >= cells[cell]]
-        if not short:
-            return rates | {cell: weight * left / cells[cell] for cell, weight in free.items()}
-        targets = [defaultdict(float) for _ in targets]
-        for cell, weight in free.items():
-            for at, target in enumerate(targets):
-                target[cell[at]] += weight * left
-        for cell in short:
-            rates[cell] = 1.0
-            del free[cell]
-            left -= cells[cell]
-            for at, target in enumerate(targets):
-                target[cell[at]] = max(0.0, target[cell[at]] - cells[cell])
-    return rates
+    return cells.drop("off")
+
+
+def sampling_rates(cells: DataFrame, wishes: dict[str, DataFrame | None], share: float, power: float) -> DataFrame:
+    """``cells`` with ``probability``: the share of each to take so that ``share`` of all tokens is taken and the wishes are met.
+
+    ``wishes`` gives names and their relative ``wish`` for each dimension, or None for tempered shares: each name's tokens to ``power``.
+    """
+    total, goals = share * (cells.agg(F.sum("n")).first()[0] or 0.0), {}
+    for name, wish in wishes.items():
+        names = cells.groupBy(name).agg(F.sum("n").alias("n"))
+        names = names.withColumn("wish", F.pow("n", F.lit(power))) if wish is None else names.join(wish, name)
+        names = staged(names.where("wish > 0"), "names")
+        if total and names.isEmpty():
+            raise ValueError(f"no documents lie in the target mixture of {name}")
+        # Names with less than they should get are wanted whole, and the others more.
+        goals[name] = staged(names.select(name, F.least("n", F.lit(_level(names, "wish", total)) * F.col("wish")).alias("goal")), "goals")
+    raked = rake(cells.withColumn("rate", F.lit(float(share))), goals).withColumn("weight", F.col("n") * F.col("rate"))
+    return raked.withColumn("probability", F.least(F.lit(1.0), F.lit(_level(raked, "weight", total)) * F.col("rate"))).drop("n", "rate", "weight")
 
 
 def sample_mixture(docs: DataFrame, topic: Column | None = None, targets: dict[str, dict[str, float]] | None = None,
-                   power: float = 0.85, most_names: int = 300, seed: int = 13, share: float = 0.5) -> DataFrame:
+                   power: float = 0.85, seed: int = 13, share: float = 0.5) -> DataFrame:
     """Add ``topic``, ``tokens``, ``probability`` and ``kept`` to every row.
 
     ``targets`` gives token shares by name for ``source``, ``lang`` and ``topic``; where it
-    has none, the corpus's own shares are tempered with ``power``.  The sample holds about
-    ``share`` of all tokens.  No document is repeated: cells too small for their target are
-    kept whole and the others fill the sample, so scarce names do not shrink it.  Of each dimension the ``most_names`` names with the most tokens are told
-    apart and the others share one, which bounds the cells on the driver.  Nulls are a
-    name of their own.  A document's fate hangs on its ``doc_id`` alone, so rows with
-    the same id in one cell are kept or dropped together.
+    has none, the corpus's own shares are tempered with ``power``, which moves them towards an even mixture.
+    The sample holds about ``share`` of all tokens.  No document is repeated: names and cells too small for their target
+    are kept whole and the others fill the sample, so scarce names do not shrink it.  Every name
+    has its own target, however many there are, and nulls are a name of their own.  A
+    document's fate hangs on its ``doc_id`` alone, so rows with the same id in one cell are kept or dropped together.
     """
     docs = docs.drop("topic", "tokens", "probability", "kept")
     rows = docs.withColumns({"topic": text_form(F.col("text")) if topic is None else topic,
@@ -92,20 +93,12 @@ def sample_mixture(docs: DataFrame, topic: Column | None = None, targets: dict[s
     dimensions = ["source", "lang", "topic"]
     names = [fresh(rows.columns, f"{d}_name") for d in dimensions]
     named = rows.withColumns({n: F.coalesce(F.concat(F.lit("="), F.col(d).cast("string")), F.lit("")) for n, d in zip(names, dimensions, strict=True)})
-    goals = []
+    wishes = {}
     for dimension, name in zip(dimensions, names, strict=True):
-        top = named.groupBy(name).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), name).limit(most_names + 1).collect()
-        totals = {row[name]: float(row["n"]) for row in top}
-        if len(totals) > most_names:
-            totals = dict(list(totals.items())[:most_names])
-            named = named.withColumn(name, F.when(F.col(name).isin(list(totals)), F.col(name)).otherwise(OTHER))
-            totals[OTHER] = float(named.where(F.col(name) == OTHER).agg(F.sum("tokens")).first()[0])
         wanted = (targets or {}).get(dimension)
-        goals.append({f"={n}": share for n, share in wanted.items()} if wanted else tempered(totals, power))
-    cells = {tuple(row)[:3]: float(row["n"]) for row in named.groupBy(*names).agg(F.sum("tokens").alias("n")).collect()}
-    rates = sampling_rates(cells, goals, share * sum(cells.values()))
-    table = small_table(docs.sparkSession, [dict(zip(names, cell, strict=True)) | {"probability": rate} for cell, rate in rates.items()],
-                        ", ".join(f"`{n}`: string" for n in names) + ", probability: double")
+        wishes[name] = small_table(docs.sparkSession, [{name: f"={n}", "wish": float(w)} for n, w in wanted.items()], f"`{name}`: string, wish: double") if wanted else None
+    cells = staged(named.groupBy(*names).agg(F.sum("tokens").cast("double").alias("n")), "cells")
+    rates = staged(sampling_rates(cells, wishes, share, power), "rates")
     drawn = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 40)) / float(1 << 40)
-    return (named.join(F.broadcast(table), names).withColumn("kept", drawn < F.col("probability"))
+    return (named.join(F.broadcast(rates) if rates.count() <= BROADCAST_CELLS else rates, names).withColumn("kept", drawn < F.col("probability"))
             .select(*docs.columns, "topic", "tokens", "probability", "kept"))

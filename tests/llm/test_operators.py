@@ -263,14 +263,23 @@ def test_toxicity_is_learnt_from_documents_and_located(spark, odd, empty):
     assert toxicity.score_toxicity(empty, toxicity.train_toxicity(docs.limit(0))).count() == 0
 
 
-def test_raking_meets_all_targets():
+def test_raking_meets_all_targets(spark):
     rng = random.Random(1)
-    cells = {(s, lang, t): rng.uniform(1, 50) for s in "abc" for lang in "xy" for t in "pq"}
-    targets = [{"a": 0.2, "b": 0.3, "c": 0.5}, {"x": 0.6, "y": 0.4}, {"p": 0.1, "q": 0.9}]
-    weights = mixing.rake(cells, targets)
-    for at, target in enumerate(targets):
-        for name, share in target.items():
-            assert sum(w for cell, w in weights.items() if cell[at] == name) == pytest.approx(share, abs=1e-6)
+    cells = spark.createDataFrame([(s, lang, t, rng.uniform(1, 50), 1e-3) for s in "abc" for lang in "xy" for t in "pq"], "s string, l string, t string, n double, rate double")
+    targets = {"s": {"a": 0.2, "b": 0.3, "c": 0.5}, "l": {"x": 0.6, "y": 0.4}, "t": {"p": 0.1, "q": 0.9}}
+    goals = {name: spark.createDataFrame(list(target.items()), f"{name} string, goal double") for name, target in targets.items()}
+    weights = mixing.rake(cells, goals, close=1e-6).withColumn("weight", F.col("n") * F.col("rate")).toPandas()
+    for name, target in targets.items():
+        assert weights.groupby(name).weight.sum().to_dict() == pytest.approx(target, abs=1e-6)
+
+
+def test_every_one_of_many_named_sources_is_sampled(spark):
+    rows = [(n, "x" * 400, ["en", "de"][n % 2], f"s{n % 600}") for n in range(24_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mixing.sample_mixture(docs, targets={"source": {f"s{n}": 1.0 + (n < 10) for n in range(600)}}, share=0.4).toPandas()
+    held = (mixed.tokens * mixed.probability).groupby(mixed.source).sum()
+    assert len(held) == 600 and held.max() / held.min() == pytest.approx(2, rel=5e-3)
+    assert set(mixed[mixed.kept].source) == set(mixed.source)
 
 
 def test_sampled_mixture_meets_its_targets(spark, odd, empty):
@@ -279,7 +288,7 @@ def test_sampled_mixture_meets_its_targets(spark, odd, empty):
     mixed = mixing.sample_mixture(docs, F.lit("any"), {"lang": {"en": 0.5, "de": 0.5}, "source": {"web": 0.5, "books": 0.5}})
     kept = mixed.where("kept").toPandas()
     assert abs((kept.lang == "en").mean() - 0.5) < 0.02 and abs((kept.source == "web").mean() - 0.5) < 0.02
-    assert mixing.sample_mixture(odd).count() == odd.count() and mixing.sample_mixture(odd, most_names=1).count() == odd.count()
+    assert mixing.sample_mixture(odd).count() == odd.count()
     assert mixing.sample_mixture(empty).count() == 0
 
 
