@@ -157,6 +157,20 @@ def build_clean_game_log(games: DataFrame, team_games: DataFrame) -> DataFrame:
     return clean_log(games, team_games).select(*CLEAN_LOG_COLUMNS)
 
 
+def observe_games(games: DataFrame, excluded=EXCLUDED_TYPES):
+    """Wrap the raw box scores with counts of the rows that cleaning drops, as ``observe_clean_log`` does for its result."""
+    obs, dated = Observation("raw_games"), log_date("gameDateTimeEst").isNotNull()
+    observed = games.observe(obs, F.count(F.lit(1)).alias("raw_rows"), F.count_if(~dated).alias("dropped_by_date"),
+                             F.count_if(dated & excluded_type("gameType", excluded)).alias("dropped_by_type"))
+    return observed, lambda: obs.get
+
+
+def dropped_rows(raw: dict, clean: dict) -> dict:
+    """Both counts as one report; what neither date nor type dropped was a repeat."""
+    repeats = raw["raw_rows"] - raw["dropped_by_date"] - raw["dropped_by_type"] - clean["clean_rows"]
+    return {**raw, "dropped_as_repeats": repeats, **clean}
+
+
 def observe_clean_log(log: DataFrame):
     """Wrap the clean log with data-quality counts gathered in the same pass
     as its write (``DataFrame.observe``); returns the wrapped plan and a
@@ -271,12 +285,15 @@ def keep_active_history(tables: dict[str, DataFrame], ids: DataFrame, id_col: st
     return out
 
 
+def still_active(last_season: F.Column, season_end: int) -> F.Column:
+    """Whether a player's last listed season, as text, is blank, 'active' or a year at or after ``season_end``."""
+    text = F.lower(F.trim(F.coalesce(last_season, F.lit(""))))
+    return text.isin("", "active") | F.coalesce(text.try_cast("int") >= season_end, F.lit(False))
+
+
 def active_from_index(players: DataFrame, season_end: int = 2026) -> DataFrame:
-    """Players whose last listed season is blank, 'active' or a year at or after ``season_end``."""
-    y = F.lower(F.trim(F.coalesce(F.col("yearMax"), F.lit(""))))
-    year = F.expr("try_cast(lower(trim(coalesce(yearMax, ''))) as int)")
-    active = (y == "") | (y == "active") | F.coalesce(year >= season_end, F.lit(False))
-    return players.filter(active).select("personId", "firstName", "lastName")
+    """Players whose last listed season marks them active."""
+    return players.filter(still_active(F.col("yearMax"), season_end)).select("personId", "firstName", "lastName")
 
 
 def tag_recent_seasons(games: DataFrame, as_of: str = "2026-03-08", n: int = 3) -> DataFrame:

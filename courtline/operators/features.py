@@ -309,3 +309,18 @@ def season_player_stats(log: DataFrame) -> DataFrame:
         "personId", "season", "games", *sums, F.try_divide("points", 2 * tsa).alias("ts_pct"),
         F.try_divide(100 * F.col("tov"), used).alias("tov_pct"),
         F.try_divide(100 * used * F.col("side_minutes") / 5, F.col("minutes") * side_used).alias("usg_pct"))
+
+
+def stratified_holdout(rows: DataFrame, groups=("personId",), label: str = "label", share: float = 0.2, key: str = "gameId",
+                       seed: int = 42) -> DataFrame:
+    """Add ``is_test``: a random ``share`` of each group's rows (rounded up), with its labels (0 and 1) in proportion.
+
+    Rows are ranked by a seeded hash of ``key`` within their label, and each label gives its
+    quota, to the nearest whole row.  So the same rows are drawn on every run and every cluster."""
+    everyone = Window.partitionBy(*groups)
+    drawn = F.row_number().over(Window.partitionBy(*groups, label).orderBy(F.xxhash64(F.lit(seed), key), key))
+    counted = rows.withColumns({"_rows": F.count(F.lit(1)).over(everyone), "_ones": F.sum(label).over(everyone)})
+    total = F.ceil(F.col("_rows") * _exact(share))
+    ones = F.round(total * F.col("_ones") / F.col("_rows"))
+    quota = F.when(F.col(label) == 1, ones).otherwise(total - ones)
+    return counted.withColumn("is_test", drawn <= quota).drop("_rows", "_ones")

@@ -36,10 +36,10 @@ ODDS_SCHEMA = T.StructType([
 def parse_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split payloads into parsed documents and a quarantine of bodies that are not valid JSON.
 
-    ``from_json`` in permissive mode yields null for a malformed body, so the
-    split is two filters of one scan, not a Python parser."""
+    A malformed body gives a document without values.  As a valid one may lack an id too, those
+    are told apart by parsing them once more without a schema."""
     parsed = payloads.withColumn("doc", F.from_json("body", ODDS_SCHEMA, {"mode": "PERMISSIVE"}))
-    valid = F.col("doc").isNotNull() & F.col("body").isNotNull() & F.col("doc.id").isNotNull()
+    valid = F.coalesce(F.col("doc.id").isNotNull() | F.try_parse_json("body").isNotNull(), F.lit(False))
     good = parsed.filter(valid)
     bad = parsed.filter(~valid).select("payloadId", "eventId", "fetchedAt", "body")
     return good, bad

@@ -18,6 +18,7 @@ from courtline.operators import markets as M
 from courtline.operators import reports as R
 from courtline.operators import slate as SL
 from courtline.operators import tracking as TR
+from courtline.session import new_work_dir, shared_dir
 from courtline.sources.tables import Tables
 
 
@@ -41,11 +42,23 @@ def clean_log_table(t: Tables) -> DataFrame:
     from courtline.sources.tables import table_path
     inputs = [table_path(t.data_dir, "player_games"), table_path(t.data_dir, "team_games")]
 
+    if not shared_dir(t.spark, required=False):
+        return C.clean_log(t.player_games, t.team_games)
+    dropped = {}
+
     def build():
-        return (C.clean_log(t.player_games, t.team_games)
-                .repartition("personId").sortWithinPartitions("personId", "gameDate", "gameId"))
+        # Written once, so that the ratings' league means do not repeat the deduplication.
+        games, counts = C.observe_games(t.player_games)
+        path = new_work_dir(t.spark, "current-games")
+        C.clean_log(games).sortWithinPartitions("personId", "gameDate", "gameId").write.parquet(path)
+        dropped.update(counts())
+        return C.attach_ratings(t.spark.read.parquet(path), C.team_ratings(t.team_games))
+
+    def metrics(log):
+        observed, counts = C.observe_clean_log(log)
+        return observed, lambda: C.dropped_rows(dropped, counts())
 
-    return materialize(t.spark, "clean_log", inputs, build, metrics=C.observe_clean_log)
+    return materialize(t.spark, "clean_log", inputs, build, metrics=metrics)
 
 
 # --- cleaning -------------------------------------------------------------
@@ -56,6 +69,17 @@ def build_clean_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_log_table(_t(spark, data_dir)).select(*C.CLEAN_LOG_COLUMNS)
 
 
+def merge_clean_game_log(spark, data_dir, batch_start="2026-03-01"):
+    """Merge the box scores loaded since ``batch_start`` (UTC) into the stored log of the earlier ones; ``change`` tells what became of each row."""
+    from courtline.sources.merged_log import MergedLog
+    games = C.dated_games(_t(spark, data_dir).player_games)
+    late = F.col("recordedAt") >= F.to_timestamp(F.lit(f"{batch_start} 00:00:00+00:00"))
+    log = MergedLog(snapshot_store(spark, data_dir, "merged_log"))
+    log.merge(games.filter(~late), afresh=True)
+    return log.merge(games.filter(late)).select("personId", "gameId", "gameDate", "gameType", "home", "numMinutes", "points",
+                                                "reboundsTotal", "assists", "recordedAt", "change")
+
+
 def clean_game_log(spark, data_dir):
     """Box-score rows with a usable date and an allowed game type (null types kept), repeats kept."""
     return C.clean_game_log(_t(spark, data_dir).player_games)
@@ -103,12 +127,17 @@ def coverage_report(spark, data_dir):
 
 
 def active_player_history(spark, data_dir, season_start="2025-10-01"):
-    """Whole careers of players active this season; players and predictions are filtered the same way."""
+    """Whole careers of players active this season; box scores, players and predictions are filtered alike and stored together."""
     t = _t(spark, data_dir)
     ids = C.active_ids(t.player_games, season_start)
     kept = C.keep_active_history({"player_games": t.player_games, "players": t.players,
                                   "player_predictions": t.player_predictions}, ids)
-    return kept["player_games"].select("personId", "gameId", "recordedAt")
+    store = snapshot_store(spark, data_dir, "active_players")
+    release = store.new_release()
+    for name, rows in kept.items():
+        store.write(release, name, rows)
+    store.commit(release)
+    return store.read("player_games", release).select("personId", "gameId", "recordedAt")
 
 
 def active_from_index(spark, data_dir, season_end=2026):
@@ -199,9 +228,13 @@ def positional_split(spark, data_dir):
 
 
 def standardize_features(spark, data_dir):
-    """Population mean and scale of the nine sequence features over training samples."""
+    """Population mean and scale of the nine sequence features over training samples, stored for scoring."""
     seqs = FT.positional_split(FT.training_sequences(_log(_t(spark, data_dir)), keep_date=True))
-    return FT.standardize_stats(seqs.filter("is_train"))
+    store = snapshot_store(spark, data_dir, "scaler")
+    release = store.new_release()
+    store.write(release, "scaler", FT.standardize_stats(seqs.filter("is_train")))
+    store.commit(release)
+    return store.read("scaler", release)
 
 
 def label_over_under(spark, data_dir):
@@ -560,11 +593,16 @@ SHOWN_COLUMNS = {"name": "name", "team": "team", "opp": "opponent", "proj_pts":
                  "proj_ast": "assists", "total_pra": "pra", "game_date": "date"}
 
 
-def read_serving_table(spark, data_dir, table="projections", columns=None, order=()):
-    """Publish the day's serving tables, then read one as the website does: chosen columns, renamed and sorted."""
+def read_serving_table(spark, data_dir, table="projections", columns=None, order=(), published_by="serving"):
+    """Read a published serving table as the website does: chosen columns, renamed and sorted.
+
+    Shows the last complete publication and never replaces it; the landed tables are published only if none of them were yet.
+    ``published_by="nightly_serving"`` reads what the nightly run published."""
     from courtline.sources import serving as SV
-    publish_serving_tables(spark, data_dir)
-    return SV.read_serving(snapshot_store(spark, data_dir, "serving"), table, columns or SHOWN_COLUMNS, order)
+    store = snapshot_store(spark, data_dir, published_by)
+    if published_by == "serving" and store.current_release() is None:
+        publish_serving_tables(spark, data_dir)
+    return SV.read_serving(store, table, columns or SHOWN_COLUMNS, order)
 
 
 # --- streams ------------------------------------------------------------------
@@ -825,6 +863,65 @@ def classification_report(spark, data_dir):
     return PP.classification_report(_over_under_predictions(_t(spark, data_dir)))
 
 
+def refresh_over_under_calls(spark, data_dir, least_games=10):
+    """Train each player's over/under classifier on the best line available, and put the new calls among the stored ones.
+
+    Returns this run's calls.  A stored call gives way to a new one of the same player and line; all others stay."""
+    from courtline.models import per_player as PP
+    t = _t(spark, data_dir)
+    log = _log(t)
+    current = R.current_predictions(t.player_predictions).filter(F.col("model") == "linear")
+    lines = M.resolve_lines(current, M.first_points_line(t.odds_payloads))
+    rows = FT.lag_features(log, keep_date=True).join(lines, "personId").filter(F.col("line").isNotNull())
+    labelled = rows.withColumn("label", (F.col("target") > F.col("line")).cast("int"))
+    counts = labelled.groupBy("personId", "line", "source").agg(F.count(F.lit(1)).alias("games"), F.sum("label").alias("overs"))
+    counts = counts.filter(F.col("games") >= least_games)
+    split = FT.stratified_holdout(labelled.join(counts.select("personId"), "personId", "left_semi"))
+    upcoming = SL.next_game_vector(log, SL.next_opponent_context(SL.next_game(log, t.league_schedule, t.teams), log))
+    calls = PP.over_under_calls(PP.per_player_over_under(split, upcoming)).join(counts, ["personId", "line"])
+
+    store = snapshot_store(spark, data_dir, "over_under_calls")
+    past, release = store.read("calls"), store.new_release()
+    store.write(release, "new", calls.select("personId", "line", "source", "games", "overs", "test_games", "test_accuracy",
+                                             "over_prob", "under_prob", "prediction", "confidence"))
+    new = store.read("new", release)
+    kept = new if past is None else past.join(new.select("personId", "line"), ["personId", "line"], "left_anti").unionByName(new)
+    store.write(release, "calls", kept)
+    store.commit(release)
+    return new
+
+
+def walk_forward_backtest(spark, data_dir, first_month="2025-10-01"):
+    """Per month since ``first_month``: the error of a model that knew the past only, beside that of the last-ten mean."""
+    import functools
+    from courtline.models import backtest as B
+    from courtline.session import new_work_dir
+    t = _t(spark, data_dir)
+    log = _log(t)
+    path = new_work_dir(spark, "month-samples")
+    B.month_samples(log).write.parquet(path)
+    samples = spark.read.parquet(path)
+    months = [row[0] for row in samples.filter(F.col("month") >= F.lit(first_month).cast("date")).select("month").distinct().orderBy("month").collect()]
+    scored = [B.month_errors(B.predict_month(samples, B.ratings_before(t.team_games, log, month), month)) for month in months]
+    columns = "month date, target string, samples long, baseline_mse double, model_mse double"
+    return functools.reduce(DataFrame.unionByName, scored) if scored else spark.createDataFrame([], columns)
+
+
+# --- fetched pages -------------------------------------------------------------
+
+def extract_player_index(spark, data_dir):
+    """Names, slugs and last seasons on the newest copies of the fetched index pages."""
+    from courtline.sources import scraped
+    pages = scraped.newest_pages(_t(spark, data_dir).scraped_pages)
+    return scraped.extract_player_index(pages.filter(~F.col("url").rlike(scraped.SEASON_PAGE)), "pageId")
+
+
+def scraped_season_log(spark, data_dir):
+    """One clean, typed game log of active players from the fetched index and season pages."""
+    from courtline.sources import scraped
+    return scraped.season_log(_t(spark, data_dir).scraped_pages)
+
+
 # --- landed folders and per-player output --------------------------------------
 
 def read_dataset_folder(spark, data_dir, tables=("player_games", "team_games", "players", "injury_reports")):

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtline.session import shared_dir
 
 # Bumped whenever the logic behind a materialised table changes.
-CODE_VERSION = "clean-log-4"
+CODE_VERSION = "clean-log-5"
 
 
 def _fs(spark: SparkSession, path: str):

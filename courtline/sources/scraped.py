@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.cleaning import still_active
 from courtline.session import ship_package
 
 # Cell texts that mark a game the player did not play.
@@ -168,7 +169,9 @@ def clean_scraped_log(raw: DataFrame, venue_col: str = "Unnamed: 5") -> DataFram
 
 
 class _TablesParser(HTMLParser):
-    """Every ``<table>`` of a page as a list of rows of cell texts, with the header row's texts."""
+    """Every ``<table>`` of a page as a list of rows of cell texts, with the header row's texts.
+
+    The header is the first row of ``<thead>``, else a first row of ``<th>`` cells only."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -177,6 +180,7 @@ class _TablesParser(HTMLParser):
         self._row = None
         self._cell = None
         self._in_thead = False
+        self._heads_only = False
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
@@ -187,8 +191,10 @@ class _TablesParser(HTMLParser):
             self._in_thead = True
         elif tag == "tr":
             self._row = []
+            self._heads_only = True
         elif tag in ("td", "th") and self._row is not None:
             self._cell = []
+            self._heads_only &= tag == "th"
 
     def handle_endtag(self, tag):
         if not self._stack:
@@ -198,7 +204,8 @@ class _TablesParser(HTMLParser):
             self._row.append(" ".join("".join(self._cell).split()))
             self._cell = None
         elif tag == "tr" and self._row is not None:
-            if self._in_thead and table["header"] is None:
+            first = not table["rows"] and self._heads_only and self._row
+            if table["header"] is None and (self._in_thead or first):
                 table["header"] = self._row
             elif self._row:
                 table["rows"].append(self._row)
@@ -255,3 +262,49 @@ def extract_game_tables(pages: DataFrame, id_col: str = "page_id", html_col: str
     types = dict(pages.dtypes)
     schema = ", ".join(f"{k} {types[k]}" for k in keep) + ", row int, cells map<string,string>"
     return pages.select(*keep, html_col).mapInPandas(parse, schema)
+
+
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """Of each ``url`` the copy fetched last, then the one with the larger ``pageId``."""
+    kept = pages.groupBy("url").agg(F.max(F.struct("fetchedAt", "pageId")).alias("last")).select("last.pageId")
+    return pages.join(kept, "pageId", "left_semi")
+
+
+SEASON_PAGE = r"/([^/]+)/gamelog/(\d{4})$"
+
+
+def season_log(pages: DataFrame, first_season: int = 2024, last_season: int = 2026) -> DataFrame:
+    """One clean, typed game log from the newest copies of fetched index and season pages.
+
+    Players active by their index entry keep their games of the seasons asked for.  Columns are found by their heading, so
+    pages may order them differently.  Rows without a valid date or with no key stat at all (games
+    not played, repeated headers) are dropped.  A player listed on several index pages is taken
+    from the one with the largest ``pageId``.
+    """
+    newest = newest_pages(pages)
+    is_season = F.col("url").rlike(SEASON_PAGE)
+    listed = extract_player_index(newest.filter(~is_season), "pageId").groupBy("slug").agg(
+        F.max_by(F.struct("name", "year_max"), F.struct("pageId", "year_max", "name")).alias("p"))
+    players = listed.filter(still_active(F.col("p.year_max"), last_season)).select("slug", F.col("p.name").alias("player"))
+
+    season = F.regexp_extract("url", SEASON_PAGE, 2)
+    asked = newest.filter(is_season).filter(season.cast("int").between(first_season, last_season))
+    raw = extract_game_tables(asked, "url").select("url", "cells")
+
+    def text(heading: str) -> F.Column:
+        cell = F.trim(F.try_element_at("cells", F.lit(heading)))
+        return F.when(~cell.isin("", *DID_NOT_PLAY), cell)
+
+    def number(heading: str) -> F.Column:
+        return F.nullif(text(heading).try_cast("double"), F.lit(float("nan")))
+
+    date = F.coalesce(F.try_to_date(text("Date"), "yyyy-MM-dd"), F.try_to_date(text("Date"), "MMM d, yyyy"))
+    games = raw.select(
+        F.regexp_extract("url", SEASON_PAGE, 1).alias("slug"), season.cast("int").alias("season"), date.alias("game_date"),
+        text("Opp").alias("opp"), F.when(text("") == "@", 0).otherwise(1).alias("is_home"),
+        text("Result").startswith("W").cast("int").alias("win"), clock_minutes(text("MP")).alias("minutes"),
+        number("PTS").alias("points"), number("TRB").alias("rebounds"), number("AST").alias("assists"),
+        F.coalesce(number("FG"), number("FGA")).alias("shots"))
+    played = F.coalesce("minutes", "points", "rebounds", "assists", "shots").isNotNull()
+    return games.filter(F.col("game_date").isNotNull() & played).join(players, "slug").select(
+        "slug", "player", "season", "game_date", "opp", "is_home", "win", "minutes", "points", "rebounds", "assists")

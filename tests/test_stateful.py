@@ -90,7 +90,7 @@ def test_resumed_run_ends_with_the_tables_of_an_uninterrupted_run(spark, data_ro
         b = spark.read.parquet(f"{broken}/{stage}")
         cols = [c for c in a.columns if c != "createdAt"]
         assert diff(spark_rows(a.select(*cols)), spark_rows(b.select(*cols))) is None, stage
-    serving = jobs.snapshot_store(spark, folder, "serving")
+    serving = jobs.snapshot_store(spark, folder, "nightly_serving")
     assert serving.current_release() == spark.read.parquet(f"{broken}/publish").first().release
     for table in ("projections", "differences", "tracking"):
         a, b = (serving.read(table, spark.read.parquet(f"{root}/publish").first().release).drop("created_at")
@@ -111,6 +111,8 @@ def test_clean_log_is_written_once_with_its_quality_counts(spark, data_root):
     report = {r["measure"]: r["n"] for r in jobs.coverage_report(spark, folder).collect()}
     assert metrics["clean_rows"] == report["clean_rows"] == first.count()
     assert metrics["null_team"] == report["null_team"]
+    dropped = {"dropped_by_date": "bad_date", "dropped_by_type": "excluded_type", "dropped_as_repeats": "superseded", "raw_rows": "raw_rows"}
+    assert {name: metrics[name] for name in dropped} == {name: report[measure] for name, measure in dropped.items()}
 
 
 def test_streams_over_many_batches_equal_their_batch_twins(spark, data_root):
@@ -130,3 +132,27 @@ def test_streams_over_many_batches_equal_their_batch_twins(spark, data_root):
                   .parquet(f"{landed}/{name}.parquet"))
         got = run(stream, _root(spark, "stream"))
         assert diff(spark_rows(got), spark_rows(twin(table))) is None, name
+
+
+def test_merged_log_equals_a_rebuild_and_leaves_other_files_alone(spark, data_root):
+    from courtline.operators.cleaning import dated_games, latest_rows
+    from courtline.sources.merged_log import MergedLog
+    from courtline.sources.tables import read_table
+    games = dated_games(read_table(spark, f"{data_root}/odd", "player_games"))
+    log = MergedLog(SnapshotStore(spark, _root(spark, "merged")), buckets=16)
+    late = F.col("recordedAt") >= "2026-01-15"
+    some = games.filter(late & (F.col("personId") % 5 == 0))
+    first = log.merge(games.filter(~late))
+    assert {r.change for r in first.select("change").distinct().collect()} == {"added"}
+    before, known = log.folders(), {(r.personId, r.gameId) for r in first.collect()}
+    changes = {(r.personId, r.gameId): r.change for r in log.merge(some).collect()}
+    after = log.folders()
+    whole = latest_rows(games.filter(~late).unionByName(some))
+    assert diff(spark_rows(log.read()), spark_rows(whole)) is None
+    new = {(r.personId, r.gameId) for r in some.collect()}
+    assert changes == {key: ("replaced" if key in known else "added") if key in new else "kept" for key in known | new}
+    assert 0 < sum(before[b] != after[b] for b in before) < len(before)
+    assert {r.change for r in log.merge(some).collect()} == {"kept"}
+    assert diff(spark_rows(log.read()), spark_rows(whole)) is None
+    log.merge(some.limit(0))
+    assert diff(spark_rows(log.read()), spark_rows(whole)) is None
