@@ -8,7 +8,6 @@ windows.  Narrow filters are wide ones with zeros, so one matrix product applies
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,12 @@ from courtline.llm.samples import labelled_sample
 
 WINDOW, WIDTHS, FILTERS, DEPTH = 256, (2, 3, 4, 5), 8, 8
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as "½" or "Ⅷ" are none."""
+    return any(map(str.isalpha, text))
+
 
 # ASCII letters lose their case, other ASCII signs become spaces; bytes of longer characters stay.
 FOLDED = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in bytes(range(256)).lower())
@@ -145,7 +149,7 @@ def predict_texts(network: ByteNetwork | None, texts: pa.Array) -> tuple[list[st
         mean = np.add.reduceat(network.predict(rows) * weight, starts) / np.add.reduceat(weight, starts)
         for text, shares in zip(part, mean, strict=True):
             best = int(shares.argmax())
-            known = LETTER.search(text.decode()) is not None
+            known = has_letter(text.decode())
             found.append(network.labels[best] if known else UNKNOWN)
             scores.append(min(1.0, float(shares[best])) if known else 0.0)
     return found, scores
@@ -177,7 +181,7 @@ def keep_identified(docs: DataFrame, network: ByteNetwork | None, least: float =
     def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("text")
         if shared.value is None:
-            return batch.filter(pa.array([LETTER.search(text or "") is not None for text in texts.to_pylist()], pa.bool_()))
+            return batch.filter(pa.array([has_letter(text or "") for text in texts.to_pylist()], pa.bool_()))
         found, scores = predict_texts(shared.value, texts)
         return batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in zip(found, scores, strict=True)], pa.bool_()))
 

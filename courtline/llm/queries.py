@@ -44,7 +44,7 @@ def mixture_shards(spark: SparkSession, folder: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and word-piece tokens of every document, to budget training without tokenising."""
     pieces = token_counts.word_pieces(_tokenizer("word_bpe_49k.json"))
-    return token_counts.token_counts(_table(spark, folder, "documents"), pieces)
+    return token_counts.token_counts(_table(spark, folder, "documents"), pieces, end=token_counts.WORD_END)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,8 @@ from courtline.llm.vocabularies import byte_pieces
 
 COUNTS = "doc_id long, n_words long, n_tokens long"
 CACHED_WORDS = 400_000
+# Stands for the end of a word; no text holds this byte, as UTF-8 has no use for it.
+WORD_END = b"\xff"
 # Runs of letters, single digits and runs of other signs are cut apart before matching.
 UNITS = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+|\w")
 
@@ -32,10 +34,12 @@ class PieceCounter(dict):
     ``pieces`` start a word; those with ``continuation`` in front (stripped) go on with one.
     With an empty ``continuation`` every piece may stand anywhere.  Pieces given as text
     stand for their UTF-8 bytes.  A unit that no pieces cover counts as one unknown token.
+    ``end`` is read after every unit, so that pieces with it only match there.
     """
 
-    def __init__(self, pieces: list[str] | list[bytes], continuation: str = ""):
+    def __init__(self, pieces: list[str] | list[bytes], continuation: str = "", end: bytes = b""):
         super().__init__()
+        self.end = end
         mark = continuation.encode()
         self.start, self.inner = 0, 1 if continuation else 0
         self.children: list[dict[int, int]] = [{} for _ in range(self.inner + 1)]
@@ -75,7 +79,7 @@ class PieceCounter(dict):
     def unit(self, text: str) -> int:
         """Pieces of one unit."""
         node, count = self.start, 0
-        for byte in text.encode():
+        for byte in text.encode() + self.end:
             while byte not in self.children[node]:
                 if self.fail[node] is None:
                     return 1
@@ -97,21 +101,24 @@ class PieceCounter(dict):
 
 
 def word_pieces(tokenizer_file: str, word_end: str = "</w>") -> list[bytes]:
-    """The bytes of each piece of a byte-level vocabulary file, without the mark of a word's end."""
+    """The bytes of each piece of a byte-level vocabulary file, with ``WORD_END`` for the mark of a word's end."""
     with open(tokenizer_file, encoding="utf-8") as file:
-        return sorted(byte_pieces(json.load(file)["model"]["vocab"], word_end))
+        vocabulary = json.load(file)["model"]["vocab"]
+    last = byte_pieces({piece: n for piece, n in vocabulary.items() if piece.endswith(word_end)}, word_end)
+    inner = byte_pieces({piece: n for piece, n in vocabulary.items() if not piece.endswith(word_end)})
+    return sorted({*inner, *(piece + WORD_END for piece in last), WORD_END})
 
 
 _counters: dict[int, PieceCounter] = {}
 
 
-def token_counts(docs: DataFrame, pieces: list[str] | list[bytes], continuation: str = "") -> DataFrame:
+def token_counts(docs: DataFrame, pieces: list[str] | list[bytes], continuation: str = "", end: bytes = b"") -> DataFrame:
     """Words and word-piece tokens of every whole ``text``, lower-cased: ``doc_id``, ``n_words``, ``n_tokens``.
 
     A null or empty text has none of either.  Repeated rows each get their counts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, continuation))
-    name = hash((tuple(pieces), continuation))
+    shared = docs.sparkSession.sparkContext.broadcast((pieces, continuation, end))
+    name = hash((tuple(pieces), continuation, end))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         if name not in _counters:

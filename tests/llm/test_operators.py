@@ -129,21 +129,35 @@ def test_shards_are_even_and_repeat_the_mixture(spark, odd, empty):
     assert all(sorted(part) == list(range(len(part))) for _, part in sharded.groupby("shard").slot)
     mixture = sharded.groupby(["shard", "source"]).size().unstack(fill_value=0)
     assert (mixture.max() - mixture.min()).max() <= 2
+    single = spark.createDataFrame([(n, f"site {n}" if n % 2 else f"pair {n // 4}") for n in range(4000)], "doc_id long, source string")
+    sites = sharding.stratified_shards(single, 8).where("source like 'site%'").groupBy("shard").count().toPandas()["count"]
+    assert len(sites) == 8 and sites.max() - sites.min() <= 3
     assert sharding.stratified_shards(odd, 40).count() == odd.count()
     assert sharding.stratified_shards(empty, 40).count() == 0
 
 
 def test_letters_without_a_whole_piece_are_counted_by_their_bytes():
     pieces = token_counts.word_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    counter, known = token_counts.PieceCounter(pieces), set(pieces)
+    counter, known = token_counts.PieceCounter(pieces, end=token_counts.WORD_END), set(pieces)
     for word in ("straße", "größe", "河水流过古老的磨坊", "ß"):
-        rest, count = word.encode(), 0
+        rest, count = word.encode() + token_counts.WORD_END, 0
         while rest:
             rest = rest[max(n for n in range(1, len(rest) + 1) if rest[:n] in known):]
             count += 1
         assert counter[word] == count > 1
 
 
+def test_token_counts_come_close_to_the_tokenizer(spark, data_root):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").where("text is not null")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    counted = {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, token_counts.word_pieces(file), end=token_counts.WORD_END).collect()}
+    exact = {n: len(Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids) for n, text in list(texts.items())[:60]}
+    assert sum(counted[n] for n in exact) == pytest.approx(sum(exact.values()), rel=0.03)
+
+
 def test_token_counts_match_greedy_matching(spark, odd, empty):
     rng = random.Random(3)
     pieces = sorted({"".join(rng.choice("abc") for _ in range(rng.randint(1, 5))) for _ in range(40)} | {"a", "b"})
@@ -177,6 +191,8 @@ def test_languages_are_told_apart_on_held_out_texts(spark, odd, empty):
     network = language.train_language_model(docs.where("doc_id < 400"))
     found = {r.doc_id: r.lang_pred for r in language.identify_language(docs.where("doc_id >= 400"), network).collect()}
     assert sum(found[n] == lang for n, _, lang in rows[400:]) >= 195
+    signs = spark.createDataFrame([(1, "½ ²", None), (2, "Ⅷ 42", None)], "doc_id long, text string, lang string")
+    assert {r.lang_pred for r in language.identify_language(signs, network).collect()} == {"und"}
     marked = {r.doc_id: r for r in language.identify_language(odd.where("doc_id is not null"), network).collect()}
     assert all(marked[n].lang_pred == "und" and marked[n].score == 0 for n in (0, 1, 2, 9))
     kept = language.keep_identified(odd, network)
