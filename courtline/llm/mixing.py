@@ -25,6 +25,12 @@ def text_form(text: Column) -> Column:
     return F.when(size < 1500, "note").when(size < 6000, "article").otherwise("long read")
 
 
+def _written(rows: DataFrame, label: str, small: bool) -> DataFrame:
+    """``rows`` written and read back; a small table as one partition, which its sums and joins need not shuffle."""
+    table = staged(rows, label)
+    return table.coalesce(1) if small else table
+
+
 def _level(rows: DataFrame, wish: str, total: float) -> float:
     """The factor for which min(``n``, factor * ``wish``) adds up to ``total``, or to all there is."""
     factor, before = 0.0, -1.0
@@ -38,7 +44,7 @@ def _level(rows: DataFrame, wish: str, total: float) -> float:
     return factor
 
 
-def rake(cells: DataFrame, goals: dict[str, DataFrame], rounds: int = 25, close: float = 1e-3) -> DataFrame:
+def rake(cells: DataFrame, goals: dict[str, DataFrame], rounds: int = 25, close: float = 1e-3, small: bool = False) -> DataFrame:
     """Scale ``rate`` of all ``cells`` until each name's tokens, ``n`` times ``rate`` (at most 1), meet its ``goal``.
 
     ``goals`` has a table of names and goals for each dimension.  Names without a goal get rate 0.  Stops once no name is further off
@@ -51,8 +57,8 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame], rounds: int = 25, close:
             wanted = F.when(F.col("held") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("held")).otherwise(0.0)
             factors = sums.join(goal, name, "left").select(name, wanted.alias("factor"))
             moved = F.when(F.col("rate") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
-            cells = staged(cells.join(factors, name).withColumns({"rate": F.least(F.col("rate") * F.col("factor"), F.lit(1e9)), "off": F.greatest("off", moved)})
-                           .select(*cells.columns), "cells")
+            cells = _written(cells.join(factors, name).withColumns({"rate": F.least(F.col("rate") * F.col("factor"), F.lit(1e9)), "off": F.greatest("off", moved)})
+                           .select(*cells.columns), "cells", small)
         if (cells.agg(F.max("off")).first()[0] or 0.0) < close:
             break
     return cells.drop("off")
@@ -63,16 +69,18 @@ def sampling_rates(cells: DataFrame, wishes: dict[str, DataFrame | None], share:
 
     ``wishes`` gives names and their relative ``wish`` for each dimension, or None for tempered shares: each name's tokens to ``power``.
     """
-    total, goals = share * (cells.agg(F.sum("n")).first()[0] or 0.0), {}
+    held, count = cells.agg(F.sum("n"), F.count(F.lit(1))).first()
+    total, small, goals = share * (held or 0.0), count <= BROADCAST_CELLS, {}
+    cells = cells.coalesce(1) if small else cells
     for name, wish in wishes.items():
         names = cells.groupBy(name).agg(F.sum("n").alias("n"))
         names = names.withColumn("wish", F.pow("n", F.lit(power))) if wish is None else names.join(wish, name)
-        names = staged(names.where("wish > 0"), "names")
+        names = _written(names.where("wish > 0"), "names", small)
         if total and names.isEmpty():
             raise ValueError(f"no documents lie in the target mixture of {name}")
         # Names with less than they should get are wanted whole, and the others more.
-        goals[name] = staged(names.select(name, F.least("n", F.lit(_level(names, "wish", total)) * F.col("wish")).alias("goal")), "goals")
-    raked = rake(cells.withColumn("rate", F.lit(float(share))), goals).withColumn("weight", F.col("n") * F.col("rate"))
+        goals[name] = _written(names.select(name, F.least("n", F.lit(_level(names, "wish", total)) * F.col("wish")).alias("goal")), "goals", small)
+    raked = rake(cells.withColumn("rate", F.lit(float(share))), goals, small=small).withColumn("weight", F.col("n") * F.col("rate"))
     return raked.withColumn("probability", F.least(F.lit(1.0), F.lit(_level(raked, "weight", total)) * F.col("rate"))).drop("n", "rate", "weight")
 
 
