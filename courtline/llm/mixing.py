@@ -11,7 +11,7 @@ Cells stay in tables and each sum over them is a grouped aggregation, so sources
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from courtline.llm.common import fresh, small_table, staged
@@ -48,20 +48,25 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame], rounds: int = 25, close:
     """Scale ``rate`` of all ``cells`` until each name's tokens, ``n`` times ``rate`` (at most 1), meet its ``goal``.
 
     ``goals`` has a table of names and goals for each dimension.  Names without a goal get rate 0.  Stops once no name is further off
-    than the share ``close`` of its goal.
+    than the share ``close`` of its goal.  A round goes through all dimensions and is written once; that of a small table is one job.
     """
+    columns, aims = cells.columns, {name: f"{name}_goal" for name in goals}
+    for name, goal in goals.items():
+        cells = cells.join(goal.withColumnRenamed("goal", aims[name]), name, "left").fillna(0.0, [aims[name]])
+    cells = _written(cells, "cells", small)
     for _ in range(rounds):
         cells = cells.withColumn("off", F.lit(0.0))
-        for name, goal in goals.items():
-            sums = cells.groupBy(name).agg(F.sum(F.col("n") * F.least("rate", F.lit(1.0))).alias("held"))
-            wanted = F.when(F.col("held") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("held")).otherwise(0.0)
-            factors = sums.join(goal, name, "left").select(name, wanted.alias("factor"))
+        for name, aim in aims.items():
+            held = F.sum(F.col("n") * F.least("rate", F.lit(1.0)))
+            factors = cells.groupBy(name).agg(F.when(held > 0, F.first(aim) / held).otherwise(0.0).alias("factor"))
             moved = F.when(F.col("rate") > 0, F.abs(F.col("factor") - 1)).otherwise(0.0)
-            cells = _written(cells.join(factors, name).withColumns({"rate": F.least(F.col("rate") * F.col("factor"), F.lit(1e9)), "off": F.greatest("off", moved)})
-                           .select(*cells.columns), "cells", small)
-        if (cells.agg(F.max("off")).first()[0] or 0.0) < close:
+            cells = (cells.join(factors.hint("shuffle_hash") if small else factors, name)
+                     .withColumns({"rate": F.least(F.col("rate") * F.col("factor"), F.lit(1e9)), "off": F.greatest("off", moved)}).drop("factor"))
+        seen = Observation()
+        cells = _written(cells.observe(seen, F.max("off").alias("off")), "cells", small).drop("off")
+        if (seen.get["off"] or 0.0) < close:
             break
-    return cells.drop("off")
+    return cells.select(*columns)
 
 
 def sampling_rates(cells: DataFrame, wishes: dict[str, DataFrame | None], share: float, power: float) -> DataFrame:
