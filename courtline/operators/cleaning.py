@@ -16,6 +16,8 @@ broadcast safe at any log size.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -285,6 +287,21 @@ def keep_active_history(tables: dict[str, DataFrame], ids: DataFrame, id_col: st
     return out
 
 
+def season_players(games: DataFrame, players: DataFrame, season_starts: list[str]) -> DataFrame:
+    """Players active in each season that starts on one of ``season_starts``: those with a game in it, or the roster before its first game.
+
+    The roster is read only for seasons without a game.  Fails if a season has no active players at all."""
+    last = games.select(F.max(log_date("gameDateTimeEst"))).first()[0]
+    found = []
+    for start in season_starts:
+        begun = last is not None and last.isoformat() >= start
+        ids = active_ids(games, start) if begun else active_from_index(players).select("personId").distinct()
+        if ids.isEmpty():
+            raise ValueError(f"the season that starts on {start} has no active players")
+        found.append(ids.select(F.lit(start).cast("date").alias("season_start"), "personId", F.lit("games" if begun else "roster").alias("source")))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def still_active(last_season: F.Column, season_end: int) -> F.Column:
     """Whether a player's last listed season, as text, is blank, 'active' or a year at or after ``season_end``."""
     text = F.lower(F.trim(F.coalesce(last_season, F.lit(""))))

@@ -169,3 +169,14 @@ WITH parsed AS (
   FROM player_games)
 SELECT * FROM parsed WHERE event_time IS NOT NULL
 """
+
+ACTIVE_IDS_SQL = f"""
+WITH starts AS (SELECT unnest([DATE '2025-10-01', DATE '2026-10-01']) AS season_start),
+dated AS (
+  SELECT personId, CAST(try_strptime(substr(gameDateTimeEst, 1, 10), '%Y-%m-%d') AS DATE) AS gd FROM player_games),
+played AS (SELECT DISTINCT season_start, personId, 'games' AS source FROM starts JOIN dated ON gd >= season_start)
+FROM played
+UNION ALL
+SELECT season_start, personId, 'roster' FROM starts, (SELECT DISTINCT personId FROM ({ACTIVE_FROM_INDEX_SQL}))
+WHERE season_start NOT IN (SELECT season_start FROM played)
+"""

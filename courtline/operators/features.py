@@ -324,3 +324,37 @@ def stratified_holdout(rows: DataFrame, groups=("personId",), label: str = "labe
     ones = F.round(total * F.col("_ones") / F.col("_rows"))
     quota = F.when(F.col(label) == 1, ones).otherwise(total - ones)
     return counted.withColumn("is_test", drawn <= quota).drop("_rows", "_ones")
+
+
+def player_splits(log: DataFrame, recent: int = 10) -> DataFrame:
+    """Each player's averages over the career, the last ``recent`` games, and by season, venue and opponent; games without minutes are left out.
+
+    All splits come from one exchange by player: every row is counted once in each split that it has a value for."""
+    latest = Window.partitionBy("personId").orderBy(F.desc("gameDate"), F.desc("gameId"))
+    values = {"career": F.lit("all"), "last10": F.when(F.col("_place") <= recent, "all"),
+              "season": season_end_year(F.col("gameDate")).cast("string"),
+              "venue": F.when(F.col("home") == 1, "home").when(F.col("home") == 0, "away"), "opponent": F.col("opponentteamName")}
+    split = F.inline(F.array(*[F.struct(F.lit(name).alias("split"), value.alias("value")) for name, value in values.items()]))
+    rows = log.filter(F.col("numMinutes") > 0).withColumn("_place", F.row_number().over(latest))
+    stats = {"minutes": "numMinutes", "points": "points", "rebounds": "reboundsTotal", "assists": "assists"}
+    return (rows.select("personId", *stats.values(), split).filter(F.col("value").isNotNull()).groupBy("personId", "split", "value")
+            .agg(F.count(F.lit(1)).alias("games"), *[F.avg(column).alias(name) for name, column in stats.items()]))
+
+
+def teammate_absence(log: DataFrame) -> DataFrame:
+    """How a player's scoring differs between a season's games with and without each teammate.
+
+    Players meet only within one team's side of one game, some fifteen rows, so no team or player makes a large group.  What
+    happened without a teammate is the player's total less what happened with that teammate."""
+    side = ["season", "team", "gameId"]
+    rows = log.filter((F.col("numMinutes") > 0) & F.col("playerteamName").isNotNull()).select(
+        season_end_year(F.col("gameDate")).alias("season"), F.col("playerteamName").alias("team"), "gameId", "personId", "points")
+    sums = {"games": F.count(F.lit(1)), "scored": F.count("points"), "total": F.sum("points")}
+    mates = rows.select(*side, F.col("personId").alias("mateId"))
+    together = rows.join(mates, side).filter(F.col("personId") != F.col("mateId")).groupBy("season", "team", "personId", "mateId").agg(
+        *[value.alias(f"{name}_with") for name, value in sums.items()])
+    both = together.join(rows.groupBy("season", "team", "personId").agg(*[value.alias(name) for name, value in sums.items()]), ["season", "team", "personId"])
+    apart = F.try_divide(F.coalesce("total", F.lit(0.0)) - F.coalesce("total_with", F.lit(0.0)), F.col("scored") - F.col("scored_with"))
+    return both.select("season", "team", "personId", "mateId", "games_with", (F.col("games") - F.col("games_with")).alias("games_without"),
+                       F.try_divide("total_with", "scored_with").alias("points_with"), apart.alias("points_without")).withColumn(
+        "difference", F.col("points_without") - F.col("points_with"))

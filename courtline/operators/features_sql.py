@@ -210,3 +210,40 @@ SELECT personId, CAST(season AS INTEGER) AS season, games, minutes, points, fga,
        100 * (fga + 0.44 * fta + tov) * t_m / 5 / nullif(minutes * t_used, 0) AS usg_pct
 FROM s
 """
+
+PLAYER_SPLITS_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY personId ORDER BY gameDate DESC, gameId DESC) AS place
+  FROM log WHERE numMinutes > 0),
+s AS (
+  SELECT 'career' AS split, 'all' AS value, * FROM r
+  UNION ALL SELECT 'last10', 'all', * FROM r WHERE place <= 10
+  UNION ALL SELECT 'season', CAST(year(gameDate) + CAST(month(gameDate) >= 7 AS INTEGER) AS VARCHAR), * FROM r
+  UNION ALL SELECT 'venue', CASE home WHEN 1 THEN 'home' WHEN 0 THEN 'away' END, * FROM r
+  UNION ALL SELECT 'opponent', opponentteamName, * FROM r)
+SELECT personId, split, value, count(*) AS games, avg(numMinutes) AS minutes, avg(points) AS points,
+       avg(reboundsTotal) AS rebounds, avg(assists) AS assists
+FROM s WHERE value IS NOT NULL GROUP BY personId, split, value
+"""
+
+TEAMMATE_ABSENCE_EFFECT_SQL = f"""
+WITH {CLEAN_LOG_CTE},
+r AS (
+  SELECT CAST(year(gameDate) + CAST(month(gameDate) >= 7 AS INTEGER) AS INTEGER) AS season, playerteamName AS team,
+         gameId, personId, points
+  FROM log WHERE numMinutes > 0 AND playerteamName IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT a.season, a.team, a.personId, b.personId AS mateId
+  FROM r a JOIN r b USING (season, team, gameId) WHERE a.personId <> b.personId),
+games AS (
+  SELECT p.*, r.points, m.gameId IS NOT NULL AS present
+  FROM pairs p JOIN r USING (season, team, personId)
+  LEFT JOIN r m ON m.season = p.season AND m.team = p.team AND m.gameId = r.gameId AND m.personId = p.mateId),
+means AS (
+  SELECT season, team, personId, mateId, count(*) FILTER (present) AS games_with,
+         count(*) FILTER (NOT present) AS games_without, avg(points) FILTER (present) AS points_with,
+         avg(points) FILTER (NOT present) AS points_without
+  FROM games GROUP BY ALL)
+SELECT *, points_without - points_with AS difference FROM means
+"""

@@ -9,7 +9,7 @@ order rows happen to arrive in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,6 +103,25 @@ def pivot_props(payloads: DataFrame) -> DataFrame:
     )
 
 
+def line_movement(payloads: DataFrame) -> DataFrame:
+    """How each bookmaker's line for a player moved over the fetches before tip-off.
+
+    A fetch that does not list the player is no quote.  Fetches are ordered by time, then payload, so
+    one sort of each player's outcomes finds the first line of every fetch and what it moved from."""
+    key, order = ["event_id", "bookmaker", "stat", "player"], ["fetchedAt", "payloadId", "bm_pos", "mk_pos", "pos"]
+    player = F.coalesce("description", "name")
+    listed = outcomes(payloads).withColumn("player", player).filter(
+        F.col("player").isNotNull() & F.col("line").isNotNull() & (F.col("fetchedAt") < F.col("commence_time")))
+    by_time = Window.partitionBy(*key).orderBy(*order)
+    quotes = (listed.withColumn("_fetch", F.lag("payloadId").over(by_time))
+              .filter(F.col("_fetch").isNull() | (F.col("_fetch") != F.col("payloadId")))
+              .withColumn("_before", F.lag("line").over(by_time)))
+    moved = quotes.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("quotes"), F.min_by("line", F.struct("fetchedAt", "payloadId")).alias("opening_line"),
+        F.max_by("line", F.struct("fetchedAt", "payloadId")).alias("closing_line"), F.count_if(F.col("_before") != F.col("line")).alias("moves"))
+    return moved.select(*key, "quotes", "opening_line", "closing_line", (F.col("closing_line") - F.col("opening_line")).alias("movement"), "moves")
+
+
 def first_points_line(payloads: DataFrame) -> DataFrame:
     """Each lower-cased player's first non-null points line (alternates count),
     ordered by fetch time, payload, then document position."""

@@ -118,3 +118,19 @@ UNION ALL
 SELECT personId, predictedPoints AS line, 'prediction' AS source FROM players
 WHERE player_key NOT IN (SELECT player_key FROM fl) AND (SELECT count(*) FROM matched) < 10
 """
+
+LINE_MOVEMENT_SQL = f"""
+WITH {OUTCOMES_CTE},
+q AS (
+  SELECT event_id, bookmaker, stat, coalesce(description, name) AS player, fetchedAt, payloadId,
+         arg_min(line, (bm_pos, mk_pos, pos)) AS line
+  FROM outcomes
+  WHERE line IS NOT NULL AND coalesce(description, name) IS NOT NULL AND fetchedAt < commence_time
+  GROUP BY ALL),
+m AS (
+  SELECT *, lag(line) OVER (PARTITION BY event_id, bookmaker, stat, player ORDER BY fetchedAt, payloadId) AS earlier FROM q)
+SELECT event_id, bookmaker, stat, player, count(*) AS quotes, arg_min(line, (fetchedAt, payloadId)) AS opening_line,
+       arg_max(line, (fetchedAt, payloadId)) AS closing_line, closing_line - opening_line AS movement,
+       count(*) FILTER (line <> earlier) AS moves
+FROM m GROUP BY event_id, bookmaker, stat, player
+"""

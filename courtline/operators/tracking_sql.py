@@ -98,3 +98,23 @@ counts AS (
   FROM published_edges LEFT JOIN results USING (Game_Date, Name, Team, Opp) GROUP BY bookmaker, Game_Date)
 SELECT *, hits / nullif(settled - pushes, 0) AS hit_rate FROM counts
 """
+
+TOP_PICK_RECORD_SQL = """
+WITH results AS (
+  SELECT Game_Date, Name, Team, Opp, any_value(Actual_PTS) AS result FROM projection_ledger
+  WHERE Actual_PTS IS NOT NULL GROUP BY ALL HAVING count(DISTINCT Actual_PTS) = 1),
+best AS (
+  SELECT *, round(abs(projection - line), 2) AS edge FROM published_edges
+  QUALIFY row_number() OVER (PARTITION BY Game_Date, Name, Team, Opp ORDER BY edge DESC, publishedAt DESC, edgeId DESC) = 1),
+picks AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY Game_Date ORDER BY edge DESC, publishedAt DESC, edgeId DESC) AS INTEGER) AS pick_rank
+  FROM best QUALIFY pick_rank <= 10),
+judged AS (
+  SELECT p.*, CASE WHEN result IS NULL THEN NULL WHEN result = line THEN 'push'
+                   WHEN (result > line) = (recommendation = 1) THEN 'hit' ELSE 'miss' END AS outcome
+  FROM picks p LEFT JOIN results USING (Game_Date, Name, Team, Opp))
+SELECT Game_Date, pick_rank, edgeId, Name, bookmaker, edge, outcome,
+       count(*) FILTER (outcome = 'hit') OVER (ORDER BY Game_Date) AS record_hits,
+       count(*) FILTER (outcome = 'miss') OVER (ORDER BY Game_Date) AS record_misses
+FROM judged
+"""

@@ -8,6 +8,8 @@ arguments with the defaults used in production.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +142,12 @@ def active_player_history(spark, data_dir, season_start="2025-10-01"):
     return store.read("player_games", release).select("personId", "gameId", "recordedAt")
 
 
+def active_ids(spark, data_dir, season_starts=("2025-10-01", "2026-10-01")):
+    """Players active in each season: those with a game in it or, before its first game, those on the roster."""
+    t = _t(spark, data_dir)
+    return C.season_players(t.player_games, t.players, list(season_starts))
+
+
 def active_from_index(spark, data_dir, season_end=2026):
     """Players whose last listed season marks them active."""
     return C.active_from_index(_t(spark, data_dir).players, season_end)
@@ -250,6 +258,16 @@ def season_player_stats(spark, data_dir):
     return FT.season_player_stats(_log(_t(spark, data_dir)))
 
 
+def player_splits(spark, data_dir):
+    """Each player's averages by season, venue and opponent, over the career and the last ten games."""
+    return FT.player_splits(_log(_t(spark, data_dir), ratings=False))
+
+
+def teammate_absence_effect(spark, data_dir):
+    """For every pair of teammates, one player's scoring with and without the other."""
+    return FT.teammate_absence(_log(_t(spark, data_dir), ratings=False))
+
+
 # --- slate ------------------------------------------------------------------
 
 def localize_schedule(spark, data_dir, slate_date="2026-03-09"):
@@ -343,6 +361,47 @@ def pivot_props(spark, data_dir):
     return M.pivot_props(_t(spark, data_dir).odds_payloads)
 
 
+def line_movement(spark, data_dir):
+    """How far each bookmaker's line for a player moved before tip-off."""
+    return M.line_movement(_t(spark, data_dir).odds_payloads)
+
+
+def append_props_csv(spark, data_dir):
+    """Add the current props to the stored CSV file, each once however often this runs, and read the whole file back.
+
+    Lines of the file that do not fit its columns are written apart and their number is logged."""
+    from courtline.sources import growing_csv
+    props = pivot_props(spark, data_dir).select("event_id", "bookmaker", "stat", "player", "commence_time", "line", "over_price", "under_price")
+    folder = snapshot_store(spark, data_dir, "props_csv").root
+    growing_csv.append_rows(props, folder)
+    rows, misfits = growing_csv.read_rows(spark, folder, props.schema)
+    _set_aside(misfits, "props-misfits")
+    return rows
+
+
+def read_events(spark, data_dir):
+    """One current list of games from the fetched event documents, stored with all fields that the feed gave them.
+
+    Bodies that are not valid JSON are written apart and their number is logged."""
+    from courtline.sources import events
+    documents, broken = events.parse_documents(_t(spark, data_dir).odds_payloads)
+    _set_aside(broken, "broken-events")
+    store = snapshot_store(spark, data_dir, "events")
+    release = store.new_release()
+    store.write(release, "events", events.current_events(documents))
+    store.commit(release)
+    return store.read("events", release).drop("event")
+
+
+def _set_aside(rows: DataFrame, label: str) -> None:
+    """Write ``rows`` that a job cannot use to a new folder and log how many there are."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    count = rows.sparkSession.read.schema(rows.schema).parquet(path).count()
+    if count:
+        logging.getLogger(__name__).warning("%d rows set aside in %s", count, path)
+
+
 def first_points_line(spark, data_dir):
     """Each lower-cased player's first available points line."""
     return M.first_points_line(_t(spark, data_dir).odds_payloads)
@@ -459,6 +518,12 @@ def insight_leaderboards(spark, data_dir):
                                   M.line_edges(t.model_boards, t.odds_payloads))
 
 
+def top_pick_record(spark, data_dir, k=10):
+    """Each date's strongest published picks, how they turned out and the running record."""
+    t = _t(spark, data_dir)
+    return TR.top_pick_record(t.published_edges, t.projection_ledger, k)
+
+
 def over_under_hit_rate(spark, data_dir):
     """Per bookmaker and date, how often results landed on the recommended side of published edges."""
     t = _t(spark, data_dir)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from courtline.operators import (cleaning_sql, features_sql, markets_sql, reports_sql, slate_sql,
                                  tracking_sql)
 from courtline.plans import jobs_sql
-from courtline.sources import folders_sql
+from courtline.sources import events_sql, folders_sql
 from courtline.streaming import feeds_sql
 
 
@@ -23,4 +23,4 @@ def _collect(*modules) -> dict[str, str]:
 
 
 ORACLES: dict[str, str] = _collect(cleaning_sql, features_sql, slate_sql, markets_sql, tracking_sql, reports_sql,
-                                     feeds_sql, folders_sql, jobs_sql)
+                                     feeds_sql, folders_sql, events_sql, jobs_sql)

@@ -147,15 +147,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("header", True).csv(path)
 
 
-def read_events(payloads: DataFrame, column: str = "body") -> DataFrame:
-    """One row per game of a landed JSON array of events (id, teams, start time)."""
-    schema = T.ArrayType(T.StructType([
-        T.StructField("id", T.StringType()), T.StructField("sport_key", T.StringType()),
-        T.StructField("commence_time", T.StringType()), T.StructField("home_team", T.StringType()),
-        T.StructField("away_team", T.StringType())]))
-    return payloads.select(F.inline(F.from_json(F.col(column), schema)))
-
-
 def union_by_name(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:
     """Stack differently shaped frames by column name, null-filling missing
     columns and tagging each row with the key of its frame."""
