@@ -48,7 +48,7 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame], rounds: int = 25, close:
     """Scale ``rate`` of all ``cells`` until each name's tokens, ``n`` times ``rate`` (at most 1), meet its ``goal``.
 
     ``goals`` has a table of names and goals for each dimension.  Names without a goal get rate 0.  Stops once no name is further off
-    than the share ``close`` of its goal.  A round goes through all dimensions and is written once; that of a small table is one job.
+    than the share ``close`` of its goal.  A round goes through all dimensions and is written once.
     """
     columns, aims = cells.columns, {name: f"{name}_goal" for name in goals}
     for name, goal in goals.items():
