@@ -198,17 +198,22 @@ def chronological_split(rows: DataFrame, test: float = 0.2, min_rows: int = 5, f
     return df.withColumn("is_test", is_test).withColumn("weight", weight).drop("_i", "_n")
 
 
-def running_offsets(counts: DataFrame, key: str, count: str, buckets: int = 4096) -> DataFrame:
+def key_ranges(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Add ``_b``, which rises with ``key`` and splits the rows into about equal ranges, cut at approximate quantiles."""
+    shares = [n / buckets for n in range(1, buckets)]
+    cuts = rows.agg(F.percentile_approx(key, shares, 100 * buckets)).scalar()
+    return rows.withColumn("_cuts", cuts).withColumn("_b", F.size(F.filter("_cuts", lambda cut: cut < F.col(key)))).drop("_cuts")
+
+
+def running_offsets(counts: DataFrame, key: str, count: str, buckets: int = 256) -> DataFrame:
     """Exclusive running sum of ``count`` in ``key`` order, without a window over all rows.
 
-    Keys are cut into at most ``buckets`` contiguous ranges.  A window over the
+    Keys are cut at their approximate quantiles into at most ``buckets`` ranges of about equal
+    size, wherever single keys may lie.  A window over the
     bucket totals (one row per bucket) gives each bucket its starting offset,
     and a window partitioned by bucket gives each key its offset inside the
     bucket; the two add up to the global running sum."""
-    bounds = counts.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
-    lo = bounds.select("lo").scalar()
-    width = F.greatest(F.lit(1), F.ceil((bounds.select("hi").scalar() - lo + 1) / F.lit(buckets)))
-    keyed = counts.withColumn("_b", F.floor((F.col(key) - lo) / width))
+    keyed = key_ranges(counts, key, buckets)
     starts = keyed.groupBy("_b").agg(F.sum(count).alias("_bt")).select(
         "_b", F.coalesce(F.sum("_bt").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
                          F.lit(0)).alias("_bstart"))

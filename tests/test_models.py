@@ -171,3 +171,15 @@ def test_network_model_round_trip_scores_identically(spark):
     a = SQ.score_sequences(model, seqs).orderBy("personId").collect()
     b = SQ.score_sequences(loaded, seqs).orderBy("personId").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_classification_report_counts_each_class(spark):
+    # Made-up held-out calls of one player; the call for the next game must not count.
+    rows = [(1, 20.5, "test", 1, 0.9, 0.1, 0.9), (1, 20.5, "test", 1, 0.4, 0.6, 0.6), (1, 20.5, "test", 0, 0.3, 0.7, 0.7),
+            (1, 20.5, "test", 0, 0.2, 0.8, 0.8), (1, 20.5, "next", None, 1.0, 0.0, 1.0), (2, 8.5, "test", 1, 0.7, 0.3, 0.7)]
+    calls = spark.createDataFrame(rows, "personId long, line double, kind string, label int, prob_over double, prob_under double, confidence double")
+    first, second = PP.classification_report(calls).orderBy("personId").collect()
+    assert first.asDict() == pytest.approx({
+        "personId": 1, "line": 20.5, "n_test": 4, "accuracy": 0.75, "over_share": 0.5, "over_accuracy": 0.5, "over_support": 2,
+        "under_accuracy": 1.0, "under_support": 2, "min_confidence": 0.6, "max_confidence": 0.9, "mean_confidence": 0.75})
+    assert (second.accuracy, second.under_accuracy, second.under_support) == (1.0, None, 0)

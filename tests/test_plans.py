@@ -55,3 +55,12 @@ def test_running_offsets_equal_a_global_running_sum(spark):
         want[key] = running
         running += c
     assert got == want
+
+
+def test_key_ranges_stay_even_beside_an_outlying_key(spark):
+    from courtline.operators.features import key_ranges, running_offsets
+    keys = [*range(1000), 10**15]
+    counts = spark.createDataFrame([(k, 1) for k in keys], "personId long, _c long")
+    sizes = [r["count"] for r in key_ranges(counts, "personId", 10).groupBy("_b").count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110
+    assert {r["personId"]: r["_off"] for r in running_offsets(counts, "personId", "_c", 10).collect()} == {k: n for n, k in enumerate(keys)}
