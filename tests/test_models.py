@@ -183,3 +183,15 @@ def test_classification_report_counts_each_class(spark):
         "personId": 1, "line": 20.5, "n_test": 4, "accuracy": 0.75, "over_share": 0.5, "over_accuracy": 0.5, "over_support": 2,
         "under_accuracy": 1.0, "under_support": 2, "min_confidence": 0.6, "max_confidence": 0.9, "mean_confidence": 0.75})
     assert (second.accuracy, second.under_accuracy, second.under_support) == (1.0, None, 0)
+
+
+def test_both_learners_read_the_same_stored_rows(spark, data_root, monkeypatch):
+    from courtline.plans import jobs
+    seen = []
+    for name in ("per_player_linear", "per_player_forest"):
+        def watched(rows, upcoming, fit=getattr(PP, name), **limits):
+            seen.append((set(rows.inputFiles()), set(upcoming.inputFiles())))
+            return fit(rows, upcoming, **limits)
+        monkeypatch.setattr(PP, name, watched)
+    jobs.train_player_predictions(spark, f"{data_root}/sf0.001", n_trees=3)
+    assert seen[0] == seen[1] and all("/lag-rows-" in file for file in seen[0][0]) and all("/next-games-" in file for file in seen[0][1])
