@@ -124,3 +124,13 @@ def test_only_invalid_json_is_set_aside(spark):
     bodies = ['{"id": "a"}', '{"home_team": "no id"}', "{}", "{broken", "", None]
     table = spark.createDataFrame([(n, str(n), None, body) for n, body in enumerate(bodies)], "payloadId long, eventId string, fetchedAt timestamp, body string")
     assert sorted(r.payloadId for r in M.parse_payloads(table)[1].collect()) == [3, 4, 5]
+
+
+def test_opponents_are_looked_up_once_for_all_ratings(spark):
+    from courtline.models.backtest import rated_samples
+    ratings = F.create_map(F.lit("RED"), F.array(*[F.lit(v) for v in (1.0, 2.0, 3.0)]), F.lit(""), F.array(*[F.lit(v) for v in (10.0, 20.0, 30.0)]))
+    rated = rated_samples(spark.createDataFrame([("RED", ["RED", "", "NEW"])], "opp_code string, faced array<string>"), ratings)
+    row = rated.first()
+    assert (row.next_off, row.next_def, row.next_pace, row.past_off, row.past_def, row.past_pace) == (1.0, 2.0, 3.0, 21.0, 42.0, 63.0)
+    sums = rated.select("past_off", "past_def", "past_pace")
+    assert sums._jdf.queryExecution().optimizedPlan().toString().count("transform(faced") == 1
