@@ -156,3 +156,16 @@ def test_merged_log_equals_a_rebuild_and_leaves_other_files_alone(spark, data_ro
     assert diff(spark_rows(log.read()), spark_rows(whole)) is None
     log.merge(some.limit(0))
     assert diff(spark_rows(log.read()), spark_rows(whole)) is None
+
+
+def test_box_score_state_keeps_hashes_of_versions(spark, data_root):
+    from courtline.sources.tables import SCHEMAS
+    from courtline.streaming.feeds import box_score_updates
+    columns, at = SCHEMAS["player_games"].names, dt.datetime(2026, 3, 1)
+    # Made-up versions of one row: a value that moves to the next column makes another version, a repeat does not.
+    versions = [{"points": 5.0}, {"assists": 5.0}, {"assists": 5.0}, {"points": 7.0, "win": 1}]
+    games = spark.createDataFrame([tuple({"personId": 1, "gameId": 2, "recordedAt": at, **v}.get(c) for c in columns) for v in versions], SCHEMAS["player_games"])
+    updates = box_score_updates(games)
+    (row,) = updates.collect()
+    assert (row.points, row.assists, row.recordedAt, row.versions) == (7.0, None, at, 3)
+    assert "collect_set(xxhash64(" in updates._jdf.queryExecution().optimizedPlan().toString()
