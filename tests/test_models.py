@@ -195,3 +195,9 @@ def test_both_learners_read_the_same_stored_rows(spark, data_root, monkeypatch):
         monkeypatch.setattr(PP, name, watched)
     jobs.train_player_predictions(spark, f"{data_root}/sf0.001", n_trees=3)
     assert seen[0] == seen[1] and all("/lag-rows-" in file for file in seen[0][0]) and all("/next-games-" in file for file in seen[0][1])
+
+
+def test_components_come_from_box_scores_stored_once(spark, data_root):
+    from courtline.plans import jobs
+    files = jobs.reduce_dimensions(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all("/current-box-scores-" in file for file in files)
