@@ -185,6 +185,27 @@ def test_classification_report_counts_each_class(spark):
     assert (second.accuracy, second.under_accuracy, second.under_support) == (1.0, None, 0)
 
 
+def test_training_sequences_are_stored_once(spark, data_root):
+    from courtline.plans import jobs
+    from courtline.sources.tables import Tables
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    first, again = (set(jobs.split_sequences(tables).inputFiles()) for _ in range(2))
+    assert first == again and all("/tables/sequences-" in file for file in first)
+
+
+def test_sequence_report_scores_each_row_once(spark):
+    from courtline.models import sequence as SQ
+    weights = {name: value * 0 for name, value in N.init_lstm(9, 4, 3, 3, seed=2).items()}  # so the recent mean is predicted
+    scaler = [{"position": i, "feature": f"f{i}", "mean": 1.0, "scale": 2.0} for i in range(9)]
+    model = {"kind": "lstm", "weights": weights, "scaler": scaler, "targets": {"mean": np.zeros(3), "scale": np.ones(3)}, "history": [0.5]}
+    rows = [(1, k, [[5.0] * 9] * 10, 5.0 + k, 5.0, 4.0, k == 0) for k in range(3)]
+    split = spark.createDataFrame(rows, "personId long, gameId long, seq array<array<double>>, y_pts double, y_reb double, y_ast double, is_train boolean")
+    report = SQ.sequence_report(model, split)
+    assert {r.target: (r.test_mse, r.n_test, r.epochs) for r in report.collect()} == {
+        "pts": (pytest.approx(2.5), 2, 1), "reb": (pytest.approx(0.0), 2, 1), "ast": (pytest.approx(1.0), 2, 1)}
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("MapInPandas") == 1
+
+
 def test_both_learners_read_the_same_stored_rows(spark, data_root, monkeypatch):
     from courtline.plans import jobs
     seen = []
