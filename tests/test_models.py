@@ -193,6 +193,25 @@ def test_training_sequences_are_stored_once(spark, data_root):
     assert first == again and all("/tables/sequences-" in file for file in first)
 
 
+def test_pooled_network_learns_from_stored_rows(spark, data_root, monkeypatch):
+    from courtline.models import sequence as SQ
+    from courtline.plans import scoring
+    from courtline.sources.tables import Tables
+    seen = []
+
+    class Stop(Exception):
+        pass
+
+    def stop(rows, **_):
+        seen.append(rows)
+        raise Stop
+
+    monkeypatch.setattr(SQ, "train_pooled_network", stop)
+    with pytest.raises(Stop):
+        scoring.train_pooled(Tables(spark, f"{data_root}/sf0.001"))
+    assert all("/pooled-rows-" in file for file in seen[0].inputFiles())
+
+
 def test_sequence_report_scores_each_row_once(spark):
     from courtline.models import sequence as SQ
     weights = {name: value * 0 for name, value in N.init_lstm(9, 4, 3, 3, seed=2).items()}  # so the recent mean is predicted
