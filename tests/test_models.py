@@ -189,7 +189,7 @@ def test_training_sequences_are_stored_once(spark, data_root):
     from courtline.plans import jobs
     from courtline.sources.tables import Tables
     tables = Tables(spark, f"{data_root}/sf0.001")
-    first, again = (set(jobs.split_sequences(tables).inputFiles()) for _ in range(2))
+    first, again = (set(jobs.stored_sequences(tables).inputFiles()) for _ in range(2))
     assert first == again and all("/tables/sequences-" in file for file in first)
 
 
