@@ -126,6 +126,19 @@ def test_averaged_training_learns_a_planted_relation(spark, partitions):
     assert np.abs(N.mlp_forward(weights, x)[-1] - y).max() < 0.3
 
 
+def test_rows_become_arrays_once_for_all_epochs(spark):
+    from courtline.models.gradient import train_averaged
+    rows, arrays, _, _ = _linear_rows(spark)
+    turned = spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        turned.add(len(df))
+        return arrays(df)
+
+    _, history = train_averaged(rows, N.init_mlp([3, 2], seed=0), N.mlp_loss_and_grad, counted, 5, 0.05, partitions=2)
+    assert len(history) == 5 and turned.value == rows.count()
+
+
 def test_training_keeps_the_starting_weights_when_nothing_helps(spark):
     from courtline.models.gradient import train_averaged
     rows, arrays, x, y = _linear_rows(spark)
