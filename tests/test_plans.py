@@ -37,6 +37,12 @@ def test_top_rows_per_opponent_are_limited_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_pairs_of_teammates_are_made_where_they_are_added_up(spark, data_root):
+    plan = _plan(jobs.teammate_absence_effect(spark, f"{data_root}/sf0.001"))
+    exchanges = re.findall(r"Exchange hashpartitioning\((.+)", plan)
+    assert exchanges and not any("mateId" in keys for keys in exchanges) and "Join" not in plan
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(jobs.close_projections(spark, f"{data_root}/sf0.001"))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
