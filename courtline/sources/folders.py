@@ -53,17 +53,21 @@ def player_folder(person_id: str, first: str, last: str) -> F.Column:
     return F.regexp_replace(raw, r"[^A-Za-z0-9_\-]", "")
 
 
-def write_per_player(log: DataFrame, path: str) -> DataFrame:
-    """Write each player's rows under ``path/folder=<slug>``.
-
-    Rows are shuffled by folder first, so every player's files come from one
-    task and each folder holds one file; a player's career is bounded, so no
-    task grows with the league.  The name is that of the player's latest row, as
-    spellings vary over a career.  Returns one row per player with its row count."""
+def with_folders(log: DataFrame) -> DataFrame:
+    """``log`` dealt out by player, with each row's ``folder``: the name is that of the player's latest row, as spellings vary over a career."""
     latest = F.struct("gameDate", "gameId")
     folders = log.groupBy("personId").agg(F.max_by(F.struct("firstName", "lastName"), latest).alias("named")).select(
         "personId", player_folder("personId", "named.firstName", "named.lastName").alias("folder"))
-    tagged = log.join(folders, "personId")
-    tagged.repartition("folder").write.mode("errorifexists").partitionBy("folder").parquet(path)
+    # Hashing the few names of a partition spares a sort of its rows, and they stay where they are for the write.
+    return log.repartition("personId").join(folders.hint("shuffle_hash"), "personId")
+
+
+def write_per_player(log: DataFrame, path: str) -> DataFrame:
+    """Write each player's rows under ``path/folder=<slug>``.
+
+    Rows are shuffled once, by player.  A folder's name starts with the player's id, so
+    every folder's rows come from one task and it holds one file; a player's career is bounded, so no
+    task grows with the league.  Returns one row per player with its row count."""
+    with_folders(log).write.mode("errorifexists").partitionBy("folder").parquet(path)
     written = log.sparkSession.read.parquet(path)
     return written.groupBy("personId", "folder").agg(F.count(F.lit(1)).alias("rows"))

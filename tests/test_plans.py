@@ -43,6 +43,13 @@ def test_pairs_of_teammates_are_made_where_they_are_added_up(spark, data_root):
     assert exchanges and not any("mateId" in keys for keys in exchanges) and "Join" not in plan
 
 
+def test_rows_are_dealt_out_once_for_the_players_folders(spark, data_root):
+    from courtline.sources.folders import with_folders
+    rows = with_folders(jobs.build_clean_game_log(spark, f"{data_root}/sf0.001"))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^,]+)", _plan(rows))
+    assert len(exchanges) == 2 and all(key.startswith("personId") for key in exchanges)  # the rows and the players' names
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = _plan(jobs.close_projections(spark, f"{data_root}/sf0.001"))
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
