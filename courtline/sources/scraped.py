@@ -113,12 +113,19 @@ def parse_player_index(html: str) -> list[tuple[str, str, str]]:
     return parser.rows
 
 
+def _few_pages(batches, pages: int = 50):
+    """The same pages in small pieces, so that a worker never holds the parsed rows of a whole batch."""
+    for pdf in batches:
+        for at in range(0, len(pdf), pages):
+            yield pdf.iloc[at:at + pages]
+
+
 def extract_player_index(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """One row per player listed on each index page: name, slug and last season text."""
     ship_package(pages.sparkSession)
 
     def parse(batches):
-        for pdf in batches:
+        for pdf in _few_pages(batches):
             out = [(pid, *row) for pid, html in zip(pdf[id_col], pdf[html_col]) for row in parse_player_index(html)]
             yield pd.DataFrame(out, columns=[id_col, "name", "slug", "year_max"])
 
@@ -248,7 +255,7 @@ def extract_game_tables(pages: DataFrame, id_col: str = "page_id", html_col: str
     keep = [id_col] + ([season_col] if season_col else [])
 
     def parse(batches):
-        for pdf in batches:
+        for pdf in _few_pages(batches):
             out = []
             for rec in pdf.to_dict("records"):
                 found = largest_table(rec[html_col])

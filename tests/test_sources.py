@@ -5,6 +5,7 @@ import json
 import uuid
 from collections import Counter
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from courtline.functions.columns import event_time
@@ -110,3 +111,10 @@ def test_schedule_ids_become_names(spark):
     assert (out[10]["home_name"], out[10]["home_nickname"], out[10]["away_nickname"]) == (
         "Coast Trail Blazers", "Blazers", "Hawks")
     assert (out[11]["away_name"], out[11]["away_nickname"]) == ("Unknown", "Unknown")
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    from courtline.sources.scraped import _few_pages
+    batch = pd.DataFrame({"html": [str(n) for n in range(120)]})
+    pieces = list(_few_pages([batch, batch[:1]]))
+    assert max(map(len, pieces)) <= 50 and [*pd.concat(pieces)["html"]] == [*batch["html"], "0"]
