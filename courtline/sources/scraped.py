@@ -8,6 +8,8 @@ leaves its task); game-log cleaning is native column expressions.
 
 from __future__ import annotations
 
+import functools
+import operator
 from html.parser import HTMLParser
 from pathlib import PurePosixPath
 from urllib.parse import urlsplit
@@ -156,16 +158,16 @@ def clean_scraped_log(raw: DataFrame, venue_col: str = "Unnamed: 5") -> DataFram
     for c in df.columns:
         if dict(df.dtypes)[c] == "string":
             df = df.withColumn(c, F.when(~F.col(c).isin(*DID_NOT_PLAY), F.col(c)))
-    df = df.withColumn("Date", F.coalesce(F.try_to_date(F.col("Date"), "yyyy-MM-dd"),
-                                          F.try_to_date(F.col("Date"), "MMM d, yyyy"))).filter(
+    # A text that does not fit a format costs far more than one that does, so only likely ones are tried.
+    df = df.withColumn("Date", F.coalesce(F.when(F.contains("Date", F.lit("-")), F.try_to_date("Date", "yyyy-MM-dd")),
+                                          F.when(F.contains("Date", F.lit(",")), F.try_to_date("Date", "MMM d, yyyy")))).filter(
         F.col("Date").isNotNull())
     for c in NUMERIC_COLUMNS:
         if c in df.columns:
             df = df.withColumn(c, clock_minutes(F.col(c)) if c == "MP" else F.col(c).try_cast("double"))
-    keys = [c for c in KEY_STATS if c in df.columns]
+    keys = sorted((c for c in KEY_STATS if c in df.columns), key=lambda c: c == "MP")  # the clock time, slow to read, only if all others are missing
     if keys:
-        df = df.filter(F.greatest(*[F.col(c).isNotNull() for c in keys]) if len(keys) > 1
-                       else F.col(keys[0]).isNotNull())
+        df = df.filter(functools.reduce(operator.or_, [F.col(c).isNotNull() for c in keys]))
     if "SEASON_END" in df.columns:
         df = df.withColumn("SEASON_END", F.coalesce(F.col("SEASON_END").try_cast("int"), F.lit(0)))
     if venue_col in df.columns:

@@ -118,3 +118,14 @@ def test_pages_are_parsed_a_few_at_a_time():
     batch = pd.DataFrame({"html": [str(n) for n in range(120)]})
     pieces = list(_few_pages([batch, batch[:1]]))
     assert max(map(len, pieces)) <= 50 and [*pd.concat(pieces)["html"]] == [*batch["html"], "0"]
+
+
+def test_clock_times_are_read_last_and_both_date_formats_count(spark):
+    from courtline.sources.scraped import clean_scraped_log
+    # Made-up lines of a text game log.
+    raw = spark.createDataFrame([("2026-01-02", "10:30", "5"), ("Jan 3, 2026", "12:00", None), ("2026-01-04", None, None), ("Date", "MP", "PTS"),
+                                 ("last-night, late", "9:00", "1")], "Date string, MP string, PTS string")
+    cleaned = clean_scraped_log(raw)
+    assert {(str(r.Date), r.MP, r.PTS) for r in cleaned.collect()} == {("2026-01-02", 10.5, 5.0), ("2026-01-03", 12.0, None)}
+    condition = next(line for line in cleaned._jdf.queryExecution().analyzed().toString().splitlines() if "isnotnull(MP" in line)
+    assert condition.index("isnotnull(PTS") < condition.index("isnotnull(MP") and "greatest" not in condition
