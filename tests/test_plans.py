@@ -37,6 +37,11 @@ def test_top_rows_per_opponent_are_limited_before_the_shuffle(spark, data_root):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_last_games_of_players_are_picked_before_the_shuffle(spark, data_root):
+    plan = _plan(jobs.eligible_players(spark, f"{data_root}/sf0.001"))
+    assert re.search(r"WindowGroupLimit \[personId.*Partial", plan)
+
+
 def test_pairs_of_teammates_are_made_where_they_are_added_up(spark, data_root):
     plan = _plan(jobs.teammate_absence_effect(spark, f"{data_root}/sf0.001"))
     exchanges = re.findall(r"Exchange hashpartitioning\((.+)", plan)
