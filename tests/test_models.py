@@ -32,6 +32,26 @@ def test_lstm_gradient_matches_finite_differences():
     assert _grad_check(N.lstm_loss_and_grad, params, rng.normal(size=(6, 4, 3)), rng.normal(size=(6, 2)), rng) < 1e-4
 
 
+def test_lstm_batches_share_their_working_memory():
+    import tracemalloc
+    rng = np.random.default_rng(0)
+    params = N.init_lstm(9, 64, 32, 3, seed=1)
+    x, y = rng.normal(size=(256, 10, 9)), rng.normal(size=(256, 3))
+    first, _ = N.lstm_loss_and_grad(params, x, y)
+    tracemalloc.start()
+    again, _ = N.lstm_loss_and_grad(params, x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert again == first and peak < 5_000_000
+
+
+def test_lstm_scores_do_not_depend_on_the_rows_scored_with_them():
+    rng = np.random.default_rng(0)
+    params = N.init_lstm(3, 4, 5, 2, seed=1)
+    x = rng.normal(size=(23, 4, 3))
+    assert np.allclose(N.lstm_predict(params, x, rows=5), N.lstm_forward(params, x)[0], rtol=1e-12)
+
+
 def test_mlp_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     params = N.init_mlp([5, 4, 3, 2], seed=1)
