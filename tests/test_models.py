@@ -226,6 +226,26 @@ def test_training_sequences_are_stored_once(spark, data_root):
     assert first == again and all("/tables/sequences-" in file for file in first)
 
 
+def test_boosted_trees_read_sequences_worked_out_once(spark, data_root, monkeypatch):
+    from courtline.models import boosted as B
+    from courtline.plans import scoring
+    from courtline.sources.tables import Tables
+    seen = []
+
+    class Stop(Exception):
+        pass
+
+    def stop(split, **_):
+        seen.append((split, split.storageLevel.useDisk))
+        raise Stop
+
+    monkeypatch.setattr(B, "train_boosted", stop)
+    with pytest.raises(Stop):
+        scoring.train_trees(Tables(spark, f"{data_root}/sf0.001"))
+    (split, held), = seen
+    assert held and not split.storageLevel.useDisk  # held while the trees are trained, and given back afterwards
+
+
 def test_pooled_network_learns_from_stored_rows(spark, data_root, monkeypatch):
     from courtline.models import sequence as SQ
     from courtline.plans import scoring
