@@ -146,6 +146,34 @@ def test_averaged_training_learns_a_planted_relation(spark, partitions):
     assert np.abs(N.mlp_forward(weights, x)[-1] - y).max() < 0.3
 
 
+def test_large_weights_reach_the_driver_added_up(spark, monkeypatch):
+    from courtline.models import gradient
+    rows, arrays, _, _ = _linear_rows(spark)
+    collect, sizes = type(rows).collect, []
+
+    def counted(frame):
+        found = collect(frame)
+        sizes.append(len(found))
+        return found
+
+    def train():
+        sizes.clear()
+        weights, _ = gradient.train_averaged(rows, N.init_mlp([3, 20_000, 2], seed=0), N.mlp_loss_and_grad, arrays, 2, 0.001, partitions=5)
+        return weights, set(sizes)
+
+    monkeypatch.setattr(type(rows), "collect", counted)
+    added, seen = train()
+    assert seen == {1}
+    monkeypatch.setattr(gradient, "GROUP_ROWS", 2)  # in three steps: three rows, two, one
+    stepwise, seen = train()
+    assert seen == {1}
+    monkeypatch.setattr(gradient, "DRIVER_BYTES", 10 ** 9)
+    apart, seen = train()
+    assert seen == {5}
+    for name in apart:
+        assert np.array_equal(added[name], apart[name]) and np.allclose(stepwise[name], apart[name], atol=1e-5)
+
+
 def test_rows_become_arrays_once_for_all_epochs(spark):
     from courtline.models.gradient import train_averaged
     rows, arrays, _, _ = _linear_rows(spark)
